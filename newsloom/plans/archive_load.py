@@ -93,6 +93,7 @@ def build_batch(
     order_cols: list[str] | None = None,
     bodies: DataFrame | None = None,
     materialize=_identity,
+    deduplicated: bool = False,
 ) -> Batch:
     """Form the archive rows of one load.
 
@@ -134,7 +135,7 @@ def build_batch(
     refs = with_ids.select(
         "newsgroup", "id", F.posexplode("refs").alias("_pos", "ref_msg_id")
     ).select("newsgroup", "id", (F.col("_pos") + 1).cast("int").alias("ref_pos"), "ref_msg_id")
-    body_rows = with_ids.filter(F.col("body").isNotNull() | F.lit(bodies is None)).select("newsgroup", "id", "body")
+    body_rows = with_ids.select("newsgroup", "id", "body")
     rejects = messages.filter(~F.col("accepted")).select(
         "source_kind", "source_name", "position", "newsgroup", "msg_id", "reject_reason"
     )

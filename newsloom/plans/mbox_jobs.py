@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import dedupe, dictionaries
 from newsloom.plans import archive_load
+from newsloom.plans import messages
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import publish_batch
+from newsloom.plans.publish import publish_batch, read_table, written_row_counts
+from newsloom.plans.state_jobs import after_checkpoint, mbox_progress, upsert_state
+from newsloom.session import materialize, scratch_path
+from newsloom.sinks import archive
 
 
 def _new_mbox(inputs: Inputs) -> DataFrame:
@@ -51,9 +55,31 @@ def mbox_header_ids(spark: SparkSession, root: str) -> DataFrame:
     return with_ids.select("newsgroup", "msg_id", "id")
 
 
-def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None) -> archive_load.Batch:
+def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None) -> DataFrame:
+    """Headers stored so far: the landed archive plus every batch published under ``archive_root``."""
+    base = inputs.table("archive_headers").select(*archive_load.HEADER_COLUMNS)
+    if archive_root is None or not archive.has_published(spark, archive_root):
+        return base
+    published = read_table(spark, archive_root, "headers", schema=base.schema).select(*archive_load.HEADER_COLUMNS)
+    return base.unionByName(published)
+
+
+def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None) -> DataFrame:
+    """The source state as of the latest published batch, else the landed state table."""
+    if archive_root is None or not archive.has_published(spark, archive_root):
+        return inputs.table("source_state")
+    latest = archive.read_published(spark, archive_root, "source_state")
+    newest = latest.agg(F.max("batch_id").alias("batch_id"))
+    return latest.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
+
+
+def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None,
+               headers: DataFrame | None = None, materialize=None) -> archive_load.Batch:
     msgs = inputs.mbox() if mbox is None else mbox
-    return archive_load.build_batch(msgs, inputs.table("archive_headers"), processed_at)
+    stored = inputs.table("archive_headers") if headers is None else headers
+    if materialize is None:
+        return archive_load.build_batch(msgs, stored, processed_at)
+    return archive_load.build_batch(msgs, stored, processed_at, materialize=materialize)
 
 
 def mbox_header_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -67,37 +93,47 @@ def ingest_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
 
     Writes one published batch (headers, refs, bodies, subjects, senders, rejects and the updated
     source state) to ``archive_root`` (a new folder under the checkpoint root by default) and returns
-    the header rows read back from the published batch.
+    the header rows read back from the published batch. Messages already published under
+    ``archive_root`` count as stored, so loading the same input again adds nothing.
     """
-    from newsloom.plans.state_jobs import updated_mbox_state
-
     inputs = Inputs(spark, root)
-    batch = mbox_batch(inputs, processed_at)
-    state = updated_mbox_state(inputs, processed_at)
+    headers = stored_headers(spark, inputs, archive_root)
+    batch = mbox_batch(inputs, processed_at, headers=headers, materialize=materialize)
+    state = upsert_state(current_state(spark, inputs, archive_root), mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="mbox-archive")
 
 
-def mbox_archive_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per newsgroup of the mbox input: distinct messages, senders and subjects, replies, copies
-    dropped and the posting-date range (archive not consulted)."""
-    msgs = Inputs(spark, root).mbox().filter(F.col("accepted"))
-    first = dedupe.first_copies(msgs)
-    accepted = msgs.groupBy("newsgroup").agg(F.count(F.lit(1)).alias("_accepted"))
-    summary = first.groupBy("newsgroup").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("sender").alias("senders"),
-        F.count_distinct("subject").alias("subjects"),
-        F.count_if(F.col("has_refs")).alias("replies"),
-        F.min("posted_at").alias("first_posted"),
-        F.max("posted_at").alias("last_posted"),
-    )
-    return summary.join(accepted, "newsgroup").select(
-        "newsgroup",
-        "messages",
-        "senders",
-        "subjects",
-        "replies",
-        (F.col("_accepted") - F.col("messages")).alias("duplicates"),
-        "first_posted",
-        "last_posted",
-    )
+def ingest_mbox_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The whole mbox load published as one batch; the new header rows."""
+    return ingest_mbox(spark, root)
+
+
+def resume_mbox(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
+                processed_at: dt.datetime = DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Resume an interrupted mbox load: only records past each file's saved position are loaded
+    (busy files included, so a crash never blocks a file); afterwards every file is complete."""
+    inputs = Inputs(spark, root)
+    state = current_state(spark, inputs, archive_root)
+    records = after_checkpoint(inputs.table("mbox_records"), state)
+    msgs = messages.mbox_messages(records, inputs.zones)
+    headers = stored_headers(spark, inputs, archive_root)
+    batch = mbox_batch(inputs, processed_at, mbox=msgs, headers=headers, materialize=materialize)
+    new_state = upsert_state(state, mbox_progress(inputs.table("mbox_records")), processed_at)
+    return publish_batch(spark, batch, {"source_state": new_state}, archive_root, batch_id, purpose="mbox-resume")
+
+
+def resume_mbox_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Restart an interrupted mbox load from saved progress; the new header rows."""
+    return resume_mbox(spark, root)
+
+
+def write_mbox_batch(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Publish the mbox load as one batch and report the rows written per table and newsgroup."""
+    target = archive_root or scratch_path(spark, "mbox-batch")
+    ingest_mbox(spark, root, target, batch_id)
+    return written_row_counts(spark, target, batch_id)
+
+
+def write_archive_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per archive table and newsgroup by one published mbox batch."""
+    return write_mbox_batch(spark, root)

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.errors import AnalysisException
 
 ARCHIVE_TABLES = ["headers", "refs", "bodies", "subjects", "senders"]
 MARKERS = "_published"
@@ -28,7 +30,8 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str,
     Each table is written partitioned by ``newsgroup`` when it has that column. The marker row
     ``(batch_id, attempt, tables, published_at)`` is appended only after all writes succeeded.
     """
-    attempt = uuid.uuid4().hex
+    # A letter prefix keeps partition type inference from reading the attempt as a number.
+    attempt = "a" + uuid.uuid4().hex
     for name, df in tables.items():
         tagged = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
         partitions = ["batch_id", "attempt"] + (["newsgroup"] if "newsgroup" in df.columns else [])
@@ -48,9 +51,20 @@ def published_batches(spark: SparkSession, root: str) -> DataFrame:
     return markers.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select("batch_id", "attempt")
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows of ``table`` from published batch attempts only (partition pruning on the marker join)."""
-    rows = spark.read.parquet(_table_path(root, table))
+def read_published(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of ``table`` from published batch attempts only.
+
+    The marker table has one row per batch attempt, so it is small and broadcast; the semi join on the
+    partition columns lets dynamic partition pruning skip unpublished attempts. A table that has no
+    rows yet reads as empty with ``schema`` (when given).
+    """
+    try:
+        rows = spark.read.parquet(_table_path(root, table))
+    except AnalysisException:
+        if schema is None:
+            raise
+        fields = list(schema.fields) + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
+        rows = spark.createDataFrame([], StructType(fields))
     return rows.join(F.broadcast(published_batches(spark, root)), on=["batch_id", "attempt"], how="left_semi")
 
 
