@@ -21,7 +21,7 @@ def newsgroup_from_file_name(name: Column) -> Column:
 def file_date(name: Column) -> Column:
     """The eight-digit date before '.mbox.gz' as a date; NULL when absent or not a real date."""
     digits = F.regexp_extract(name, r"\.(\d{8})\.mbox\.gz$", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def primary_newsgroup(newsgroups: Column) -> Column:

@@ -98,16 +98,17 @@ def build_batch(
     """Form the archive rows of one load.
 
     ``bodies`` (``newsgroup, msg_id, body``) replaces MIME decoding for feed loads, whose bodies come
-    from fetched lines; otherwise bodies are decoded from each stored message's content, after
+    from fetched lines, unless the messages already carry a ``body``; otherwise bodies are decoded from each stored message's content, after
     deduplication. ``materialize`` (e.g. a reliable checkpoint) is applied to the kept messages, the
-    dictionaries and the numbered messages, which several tables reuse.
+    dictionaries and the numbered messages, which several tables reuse. ``deduplicated`` says the
+    messages are already the accepted, new first copies (as ``stored_messages`` gives them).
     """
     order = order_cols or ["source_name", "position"]
-    kept = stored_messages(messages, stored_headers, order)
-    if bodies is None:
-        kept = with_body(kept)
-    else:
+    kept = messages if deduplicated else stored_messages(messages, stored_headers, order)
+    if bodies is not None:
         kept = kept.join(bodies, on=["newsgroup", "msg_id"], how="left")
+    elif "body" not in kept.columns:
+        kept = with_body(kept)
     extra = [c for c in order if c not in KEPT_COLUMNS]
     kept = materialize(kept.select(*KEPT_COLUMNS, *extra, "body"))
     subjects = materialize(

@@ -69,10 +69,10 @@ def trailing_minute_samples(ingest_log: DataFrame, every: int = SAMPLE_EVERY) ->
         "_bucket",
         F.explode(
             F.array(
-                F.floor((F.col("_t") - MINUTE_MICROS) / MINUTE_MICROS),
-                F.floor(F.col("_t") / MINUTE_MICROS),
+                F.floor((F.col("_t") - MINUTE_MICROS) / MINUTE_MICROS).cast("long"),
+                F.floor(F.col("_t") / MINUTE_MICROS).cast("long"),
             )
-        ).cast("long"),
+        ),
     )
     rows = ingest_log.select("newsgroup", micros.alias("_u"), F.floor(micros / MINUTE_MICROS).cast("long").alias("_bucket"))
     matched = probes.join(rows, ["newsgroup", "_bucket"]).filter(

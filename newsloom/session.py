@@ -28,9 +28,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Archive times are UTC without zone; pin the session clock so timestamps and months read as UTC."""
+    """Archive times are UTC without zone; pin the session clock so timestamps and months read as UTC.
+
+    Parquet timestamps written without a zone are read as plain UTC instants rather than as
+    ``TIMESTAMP_NTZ``, so time arithmetic, windows and watermarks work on them and filters on them
+    still reach the scan.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true") != "false":
+        spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
