@@ -230,3 +230,30 @@ def overview_records(spark: SparkSession, root: str) -> DataFrame:
 def ingest_feed_archive(spark: SparkSession, root: str) -> DataFrame:
     """The whole feed sync published as one batch; the new header rows."""
     return ingest_feed(spark, root)
+
+
+# Reference SQL (DuckDB dialect) stating what the overview jobs return, over the input tables
+# registered as views under their own names. Tests compare the jobs with these statements.
+
+READ_OVERVIEW_RECORDS_SQL = """
+SELECT DISTINCT 'feed' AS source_kind, newsgroup AS source_name, newsgroup, position, subject, sender, date,
+       msg_id, "references", bytes, lines, xref
+FROM overview_rows
+"""
+
+OVERVIEW_SIZE_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM overview_rows)
+SELECT newsgroup, count(*) AS articles, sum(bytes)::BIGINT AS total_bytes, avg(bytes)::DOUBLE AS mean_bytes,
+       avg(lines)::DOUBLE AS mean_lines, max(bytes) AS max_bytes,
+       CASE WHEN max(bytes) IS NULL THEN NULL
+            ELSE min(position) FILTER (WHERE bytes = (SELECT max(bytes) FROM d d2 WHERE d2.newsgroup = d.newsgroup))
+       END AS largest_position
+FROM d GROUP BY newsgroup
+"""
+
+FEED_ARTICLE_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT newsgroup, position FROM overview_rows),
+n AS (SELECT newsgroup, position, lead(position) OVER (PARTITION BY newsgroup ORDER BY position) AS q FROM p)
+SELECT newsgroup, position + 1 AS gap_start, q - 1 AS gap_end, q - position - 1 AS missing
+FROM n WHERE q - position > 1
+"""

@@ -147,3 +147,28 @@ def reference_edges(spark: SparkSession, root: str) -> DataFrame:
     return df.select("source_name", "position", "msg_id", F.posexplode("refs").alias("_pos", "ref_msg_id")).select(
         "source_name", "position", "msg_id", (F.col("_pos") + 1).cast("int").alias("ref_pos"), "ref_msg_id"
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs that read raw rows without parsing them, over the input
+# tables registered as views under their own names. Tests compare the jobs with them.
+
+# The envelope line is cut on the hex form of the record: 'From ' is 46726F6D20, LF is 0A, and the
+# alternation matches any byte pair other than 0A.
+READ_MBOX_MESSAGES_SQL = """
+SELECT 'mbox' AS source_kind, file_path AS source_name, position,
+       from_hex(regexp_replace(hex(record), '^46726F6D20(?:[1-9A-F][0-9A-F]|0[0-9B-F])*(?:0A)?', '')) AS content
+FROM mbox_records
+"""
+
+READ_SPOOL_ARTICLES_SQL = """
+SELECT 'spool' AS source_kind, path AS source_name, 1::BIGINT AS position, content
+FROM spool_files WHERE NOT contains(path, '.TARDIRPERMS_')
+"""
+
+NEWSGROUP_FROM_FILE_NAME_SQL = """
+WITH f AS (SELECT DISTINCT file_path, regexp_extract(file_path, '[^/]*$') AS file_name FROM mbox_records)
+SELECT file_path, file_name,
+       regexp_replace(regexp_replace(regexp_replace(file_name, '\\.gz$', ''), '\\.mbox$', ''), '\\.[0-9]{8}$', '')
+           AS newsgroup
+FROM f
+"""

@@ -201,3 +201,87 @@ def load_durations(ingest_log: DataFrame) -> DataFrame:
 def load_duration_by_source(spark: SparkSession, root: str) -> DataFrame:
     """How long each source's load took and its average speed."""
     return load_durations(Inputs(spark, root).table("ingest_log"))
+
+
+# Reference SQL (DuckDB dialect) stating what each metric job returns, over the input tables
+# registered as views under their own names. Tests compare the jobs with these statements.
+
+RECENT_INGEST_COUNTS_SQL = """
+SELECT newsgroup, count(*) AS n FROM ingest_log
+WHERE processed_at >= TIMESTAMP '2026-03-03 11:59:00'
+GROUP BY newsgroup
+"""
+
+FLEET_INGEST_RATE_SQL = """
+WITH latest AS (
+    SELECT source_name, arg_max(per_minute, sample_id) AS per_minute FROM rate_samples
+    WHERE sampled_at >= TIMESTAMP '2026-03-03 11:59:00' GROUP BY source_name
+)
+SELECT coalesce(sum(per_minute), 0)::BIGINT AS total_per_minute, count(*) AS sources FROM latest
+"""
+
+SAMPLE_INGEST_RATES_SQL = """
+SELECT s.source_name, s.newsgroup, s.position,
+       (SELECT count(*) FROM ingest_log r
+        WHERE r.newsgroup = s.newsgroup
+          AND r.processed_at BETWEEN s.processed_at - INTERVAL 60 SECOND AND s.processed_at) AS per_minute,
+       s.processed_at AS sampled_at
+FROM ingest_log s WHERE s.position % 1000 = 0
+"""
+
+PROJECT_INGEST_RATES_SQL = """
+SELECT sample_id, source_name, per_minute, per_minute * 60 AS per_hour, per_minute * 1440 AS per_day,
+       per_minute * 525600 AS per_year,
+       format('{:,}', per_minute) AS per_minute_text, format('{:,}', per_minute * 60) AS per_hour_text,
+       format('{:,}', per_minute * 1440) AS per_day_text, format('{:,}', per_minute * 525600) AS per_year_text
+FROM rate_samples
+"""
+
+RETAIN_LATEST_SAMPLES_SQL = """
+SELECT sample_id, source_name, per_minute, sampled_at FROM rate_samples ORDER BY sample_id DESC LIMIT 100
+"""
+
+STREAM_INGEST_RATE_SQL = """
+SELECT newsgroup, date_trunc('minute', processed_at) AS minute_start, count(*) AS n
+FROM ingest_log GROUP BY ALL
+"""
+
+PEAK_INGEST_MINUTES_SQL = """
+WITH counts AS ({counts}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY newsgroup ORDER BY n DESC, minute_start) AS r,
+           sum(n) OVER (PARTITION BY newsgroup) AS total, count(*) OVER (PARTITION BY newsgroup) AS minutes
+    FROM counts
+)
+SELECT newsgroup, minute_start, n, total::BIGINT AS total, minutes FROM ranked WHERE r = 1
+""".replace("{counts}", STREAM_INGEST_RATE_SQL)
+
+LATE_INGEST_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT source_name, newsgroup, position, processed_at FROM ingest_log),
+prior AS (
+    SELECT a.source_name, a.position, a.processed_at, max(b.processed_at) AS later
+    FROM d a JOIN d b ON a.source_name = b.source_name AND b.position < a.position
+    GROUP BY ALL
+)
+SELECT source_name, position, processed_at, (epoch_us(later) - epoch_us(processed_at)) / 1e6 AS lag_seconds
+FROM prior WHERE later > processed_at
+"""
+
+SOURCE_RATE_SUMMARY_SQL = """
+SELECT source_name, count(*) AS samples, avg(per_minute)::DOUBLE AS mean_per_minute,
+       max(per_minute) AS max_per_minute, arg_max(per_minute, sample_id) AS latest_per_minute,
+       arg_max(sampled_at, sample_id) AS latest_at
+FROM rate_samples GROUP BY source_name
+"""
+
+LOAD_DURATION_BY_SOURCE_SQL = """
+WITH agg AS (
+    SELECT source_name, min(newsgroup) AS newsgroup, count(*) AS rows, count(DISTINCT position) AS positions,
+           min(processed_at) AS started, max(processed_at) AS finished
+    FROM ingest_log GROUP BY source_name
+)
+SELECT *, (epoch_us(finished) - epoch_us(started)) / 1e6 AS seconds,
+       CASE WHEN finished = started THEN NULL
+            ELSE positions * 60.0 / ((epoch_us(finished) - epoch_us(started)) / 1e6) END::DOUBLE AS per_minute
+FROM agg
+"""

@@ -397,3 +397,30 @@ def new_group_partitions(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return new_groups_of_load(inputs.mbox_and_spool(), inputs.table("archive_headers"))
 
+
+
+# Reference SQL (DuckDB dialect) for the reports that read stored or landed tables directly, over the
+# input tables registered as views under their own names. Tests compare the jobs with them.
+
+CHARSET_MIX_SQL = """
+SELECT newsgroup, charset, count(*) AS messages,
+       count(*) / sum(count(*)) OVER (PARTITION BY newsgroup)::DOUBLE AS share
+FROM archive_headers GROUP BY newsgroup, charset
+"""
+
+MBOX_FILE_INVENTORY_SQL = """
+WITH f AS (
+    SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, count(*) AS messages,
+           min(position) AS min_position, max(position) AS max_position,
+           sum(octet_length(record))::BIGINT AS bytes
+    FROM mbox_records GROUP BY file_path
+)
+SELECT file_path,
+       regexp_replace(regexp_replace(regexp_replace(file_name, '\\.gz$', ''), '\\.mbox$', ''), '\\.[0-9]{8}$', '')
+           AS newsgroup,
+       try_strptime(nullif(regexp_extract(file_name, '\\.([0-9]{8})\\.mbox\\.gz$', 1), ''), '%Y%m%d')::DATE
+           AS file_date,
+       messages, min_position, max_position,
+       max_position - min_position + 1 = messages AND min_position = 1 AS contiguous, bytes
+FROM f
+"""

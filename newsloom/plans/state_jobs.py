@@ -187,3 +187,83 @@ def feed_sync_plan(spark: SparkSession, root: str) -> DataFrame:
     """The article range each selected feed group still needs."""
     inputs = Inputs(spark, root)
     return sync_plan(feed_groups(inputs.table("active_groups")), inputs.table("source_state"))
+
+
+# Reference SQL (DuckDB dialect) stating what each state job returns, over the input tables
+# registered as views under their own names. Tests compare the jobs with these statements.
+
+CLASSIFY_SOURCES_SQL = """
+WITH totals AS (
+    SELECT file_path AS source_name, count(*) AS live_total FROM mbox_records GROUP BY file_path
+)
+SELECT t.source_name, t.live_total, s.position AS saved_position,
+       CASE WHEN s.source_name IS NULL THEN 'pending'
+            WHEN NOT s.in_progress AND (s.position = 0 OR s.position < t.live_total) THEN 'pending'
+            WHEN s.position > 0 AND s.position >= t.live_total THEN 'complete'
+            ELSE 'busy' END AS status
+FROM totals t LEFT JOIN source_state s ON s.source_name = t.source_name
+"""
+
+RECORDS_AFTER_CHECKPOINT_SQL = """
+SELECT r.file_path, r.position
+FROM mbox_records r LEFT JOIN source_state s ON s.source_name = r.file_path
+WHERE s.source_name IS NULL OR r.position > s.position
+"""
+
+UPSERT_SOURCE_STATE_SQL = """
+WITH totals AS (
+    SELECT file_path AS source_name, count(*) AS n,
+           regexp_replace(
+               regexp_replace(regexp_replace(regexp_replace(regexp_extract(file_path, '[^/]*$'),
+                   '\\.gz$', ''), '\\.mbox$', ''), '\\.[0-9]{8}$', ''),
+               '\\s+', ' ', 'g') AS newsgroup
+    FROM mbox_records GROUP BY file_path
+)
+SELECT coalesce(s.source_name, t.source_name) AS source_name,
+       coalesce(s.newsgroup, t.newsgroup) AS newsgroup,
+       CASE WHEN t.source_name IS NULL THEN s.position ELSE t.n END AS position,
+       CASE WHEN t.source_name IS NULL THEN s.total ELSE t.n END AS total,
+       CASE WHEN t.source_name IS NULL THEN s.in_progress ELSE false END AS in_progress,
+       CASE WHEN t.source_name IS NULL THEN s.updated_at ELSE TIMESTAMP '2026-03-04 00:00:00' END AS updated_at
+FROM source_state s FULL OUTER JOIN totals t ON s.source_name = t.source_name
+"""
+
+SOURCE_PROGRESS_SQL = """
+SELECT source_name, newsgroup, position, total,
+       CASE WHEN total = 0 THEN NULL
+            ELSE sign(position) * sign(total)
+                 * ((abs(position) * 20000 // abs(total) + 1) // 2) / 100.0 END::DOUBLE AS pct,
+       CASE WHEN in_progress THEN 'busy' WHEN position = total AND total > 0 THEN 'done' ELSE 'open' END AS status
+FROM source_state
+"""
+
+STALE_BUSY_SOURCES_SQL = """
+SELECT source_name, newsgroup, position, total,
+       (epoch_us(TIMESTAMP '2026-03-04 00:00:00') - epoch_us(updated_at)) / 3.6e9 AS idle_hours
+FROM source_state
+WHERE in_progress AND (updated_at IS NULL OR updated_at < TIMESTAMP '2026-03-03 18:00:00')
+"""
+
+SELECT_FEED_GROUPS_SQL = """
+SELECT newsgroup, first, last, last - first AS span
+FROM active_groups
+WHERE (starts_with(newsgroup, 'comp.') OR starts_with(newsgroup, 'humanities.')
+       OR starts_with(newsgroup, 'microsoft.') OR starts_with(newsgroup, 'news.')
+       OR starts_with(newsgroup, 'rec.') OR starts_with(newsgroup, 'sci.')
+       OR starts_with(newsgroup, 'soc.') OR starts_with(newsgroup, 'talk.'))
+  AND last - first > 1000 AND NOT contains(newsgroup, 'binaries')
+"""
+
+FEED_SYNC_PLAN_SQL = """
+WITH selected AS ({select}),
+plan AS (
+    SELECT g.newsgroup, s.position AS saved,
+           CASE WHEN s.position IS NULL THEN g.first ELSE greatest(g.first, s.position + 1) END AS fetch_from,
+           g.last AS fetch_to
+    FROM selected g LEFT JOIN source_state s ON s.source_name = g.newsgroup
+)
+SELECT newsgroup, saved, fetch_from, fetch_to, greatest(fetch_to - fetch_from + 1, 0) AS to_fetch,
+       CASE WHEN saved IS NULL THEN 'new'
+            WHEN greatest(fetch_to - fetch_from + 1, 0) = 0 THEN 'done' ELSE 'behind' END AS status
+FROM plan
+""".replace("{select}", SELECT_FEED_GROUPS_SQL)

@@ -8,10 +8,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "newsloom") -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC clock, no web UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "newsloom", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the jobs assume: AQE on, UTC clock, no web UI.
+
+    ``checkpoint_dir`` is used only when the environment names no ``spark.checkpoint.dir`` (tests and
+    single-machine runs); a cluster's own setting always wins.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir and not SparkSession.getActiveSession():
+        from pyspark import SparkConf
+
+        if not SparkConf().get("spark.checkpoint.dir", None):
+            builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -57,9 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running archive jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="newsloom-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
