@@ -18,7 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WORD = re.compile(r"=\?([^?\s]+)\?([QqBb])\?([^?\s]*)\?=")
+# An encoded word: charset, encoding and encoded text, all printable ASCII without '?' (RFC 2047).
+_WORD = re.compile(r"=\?([\x21-\x3E\x40-\x7E]+)\?([QqBb])\?([\x21-\x3E\x40-\x7E]*)\?=")
 _QP_ESCAPE = re.compile(rb"=([0-9A-Fa-f]{2})")
 # Word charsets that name no real character set.
 _NO_CHARSET = {"unknown-8bit", "x-user-defined", "ansi", ""}
