@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.session import materialize
+
 
 def number_within_groups(
     df: DataFrame,
@@ -23,8 +25,10 @@ def number_within_groups(
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each group following ``order_cols`` (unique per group).
 
-    Only one shuffle of ``df`` (the range exchange); the block table has at most one row per
-    (group, partition) and is joined back by key, broadcast by AQE when it is small.
+    The range-partitioned, sorted rows are written once with a reliable checkpoint before their row
+    ids are used twice (block counts and the final rows): range bounds come from sampling, so two
+    separate evaluations of the exchange could place rows differently. The block table has at most
+    one row per (group, partition) and is joined back by key, broadcast by AQE when it is small.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +37,7 @@ def number_within_groups(
     ranged = ranged.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row"), 33)
     )
+    ranged = materialize(ranged)
     blocks = ranged.groupBy(*group_cols, "_part").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
