@@ -35,10 +35,19 @@ def dedupe_keys(messages: DataFrame, order_cols: list[str] | None = None) -> Dat
 
 
 def first_copies(messages: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
-    """The winning message rows (all columns) with their ``copies`` count."""
+    """The winning message rows (all columns) with their ``copies`` count.
+
+    One aggregation per ``(newsgroup, msg_id)`` whose value is the row with the smallest arrival
+    order, carried as a struct led by the order columns. Map-side partial aggregation keeps one row
+    per key and task before the shuffle, so even an id repeated millions of times stays cheap, and the
+    input is evaluated once (no join back to the parsed messages). Project the input to the columns
+    needed downstream first: every carried column travels through the shuffle.
+    """
     order = order_cols or ["source_name", "position"]
-    winners = dedupe_keys(messages, order)
-    return messages.join(winners, on=GROUP_ID + order, how="inner")
+    carried = [c for c in messages.columns if c not in GROUP_ID and c not in order]
+    first = F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first")
+    out = messages.groupBy(*GROUP_ID).agg(first, F.count(F.lit(1)).alias("copies"))
+    return out.select(*GROUP_ID, *[F.col(f"_first.{c}").alias(c) for c in order + carried], "copies")
 
 
 def new_groups(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:

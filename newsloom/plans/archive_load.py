@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import mime, text
 from newsloom.operators import dedupe, dictionaries
+from newsloom.plans import messages as msgs
 
 HEADER_COLUMNS = [
     "newsgroup",
@@ -53,16 +54,28 @@ class Batch:
 
 
 def stored_messages(messages: DataFrame, stored_headers: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
-    """Accepted messages that are new to their newsgroup, one per id (the first in arrival order)."""
+    """Accepted messages that are new to their newsgroup, one per id (the first in arrival order).
+
+    Only the columns the archive tables need (and the raw content, for late body decoding) are
+    carried through the deduplicating shuffle.
+    """
+    order = order_cols or ["source_name", "position"]
     accepted = messages.filter(F.col("accepted"))
     fresh = dedupe.new_messages(accepted, stored_headers)
-    return dedupe.first_copies(fresh, order_cols)
+    wanted = [c for c in KEPT_COLUMNS + order + CARRIED_COLUMNS if c != "copies"]
+    fresh = fresh.select(*dict.fromkeys(c for c in wanted if c in fresh.columns))
+    return dedupe.first_copies(fresh, order)
 
 
 def with_body(messages: DataFrame) -> DataFrame:
-    """Decode the plain-text body (mbox and spool messages) and make it storable."""
+    """Decode the plain-text body (mbox and spool messages) and make it storable.
+
+    The header split is recomputed from ``content`` when the frame no longer carries it.
+    """
+    parsed = messages if "fields" in messages.columns else msgs.with_fields(messages)
     body = mime.body_text(F.col("content"), F.col("_text"), F.col("_hdr_end"), F.col("fields"))
-    return messages.withColumn("body", text.sanitize(body))
+    out = parsed.withColumn("body", text.sanitize(body))
+    return out if "fields" in messages.columns else out.drop("_text", "_hdr_end", "fields")
 
 
 KEPT_COLUMNS = [
@@ -80,6 +93,13 @@ KEPT_COLUMNS = [
     "charset",
     "content_type",
 ]
+REJECT_COLUMNS = ["source_kind", "source_name", "position", "newsgroup", "msg_id", "reject_reason"]
+REJECT_SCHEMA = (
+    "source_kind string, source_name string, position long, newsgroup string, msg_id string, reject_reason string"
+)
+# Columns kept through deduplication besides the stored ones: raw bytes for late body decoding, an
+# already fetched body, and the overview id that fetched body lines are keyed by.
+CARRIED_COLUMNS = ["content", "body", "raw_msg_id"]
 
 
 def _identity(df: DataFrame) -> DataFrame:
@@ -98,10 +118,11 @@ def build_batch(
     """Form the archive rows of one load.
 
     ``bodies`` (``newsgroup, msg_id, body``) replaces MIME decoding for feed loads, whose bodies come
-    from fetched lines, unless the messages already carry a ``body``; otherwise bodies are decoded from each stored message's content, after
-    deduplication. ``materialize`` (e.g. a reliable checkpoint) is applied to the kept messages, the
-    dictionaries and the numbered messages, which several tables reuse. ``deduplicated`` says the
-    messages are already the accepted, new first copies (as ``stored_messages`` gives them).
+    from fetched lines; messages that already carry a ``body`` keep it; otherwise bodies are decoded
+    from each stored message's content, after deduplication. The numbered messages are written once
+    and every table reads that copy; ``materialize`` (e.g. a reliable checkpoint) is applied to the
+    two dictionaries. ``deduplicated`` says the messages are already the accepted, new first copies
+    (as ``stored_messages`` gives them).
     """
     order = order_cols or ["source_name", "position"]
     kept = messages if deduplicated else stored_messages(messages, stored_headers, order)
@@ -110,14 +131,15 @@ def build_batch(
     elif "body" not in kept.columns:
         kept = with_body(kept)
     extra = [c for c in order if c not in KEPT_COLUMNS]
-    kept = materialize(kept.select(*KEPT_COLUMNS, *extra, "body"))
+    kept = kept.select(*KEPT_COLUMNS, *extra, "body")
+    # Numbering writes the kept rows once (with their ids); every table below reads that copy.
+    with_ids = dictionaries.assign_ids(kept, stored_headers, order)
     subjects = materialize(
-        dictionaries.build_dictionary(kept, "subject", stored_headers, "subject_id", "subject_id", order)
+        dictionaries.build_dictionary(with_ids, "subject", stored_headers, "subject_id", "subject_id", order)
     )
     senders = materialize(
-        dictionaries.build_dictionary(kept, "sender", stored_headers, "sender_id", "sender_id", order)
+        dictionaries.build_dictionary(with_ids, "sender", stored_headers, "sender_id", "sender_id", order)
     )
-    with_ids = materialize(dictionaries.assign_ids(kept, stored_headers, order))
     joined = with_ids.join(subjects, on=["newsgroup", "subject"], how="left").join(
         senders, on=["newsgroup", "sender"], how="left"
     )
@@ -137,7 +159,8 @@ def build_batch(
         "newsgroup", "id", F.posexplode("refs").alias("_pos", "ref_msg_id")
     ).select("newsgroup", "id", (F.col("_pos") + 1).cast("int").alias("ref_pos"), "ref_msg_id")
     body_rows = with_ids.select("newsgroup", "id", "body")
-    rejects = messages.filter(~F.col("accepted")).select(
-        "source_kind", "source_name", "position", "newsgroup", "msg_id", "reject_reason"
-    )
+    if "accepted" in messages.columns:
+        rejects = messages.filter(~F.col("accepted")).select(*REJECT_COLUMNS)
+    else:
+        rejects = messages.sparkSession.createDataFrame([], REJECT_SCHEMA)
     return Batch(headers, refs, body_rows, subjects, senders, rejects, with_ids)

@@ -23,9 +23,21 @@ def kind_order() -> F.Column:
     return F.when(F.col("source_kind") == "mbox", 0).when(F.col("source_kind") == "spool", 1).otherwise(2)
 
 
+# Message columns the reports and graph jobs read; only these travel through deduplication.
+MESSAGE_SET_COLUMNS = [
+    "source_kind", "source_name", "position", "newsgroup", "msg_id", "synthetic", "subject", "sender",
+    "posted_at", "has_refs", "refs", "charset", "content_type",
+]
+
+
+def _project(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    wanted = MESSAGE_SET_COLUMNS + (extra or [])
+    return messages.select(*[c for c in wanted if c in messages.columns])
+
+
 def message_set(messages: DataFrame) -> DataFrame:
     """Accepted messages, one per ``(newsgroup, msg_id)``: the first in arrival order."""
-    return dedupe.first_copies(messages.filter(F.col("accepted")))
+    return dedupe.first_copies(_project(messages.filter(F.col("accepted"))))
 
 
 def mbox_message_set(inputs: Inputs) -> DataFrame:
@@ -189,7 +201,7 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mbox_spool_set(inputs: Inputs) -> DataFrame:
-    msgs = _kind_order(inputs.mbox_and_spool().filter(F.col("accepted")))
+    msgs = _kind_order(_project(inputs.mbox_and_spool().filter(F.col("accepted"))))
     return dedupe.first_copies(msgs, ["_kind", "source_name", "position"])
 
 

@@ -79,10 +79,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written copy.
 
-    Used where a costly frame feeds several outputs or an iteration, so it is computed once and a
-    lost executor recomputes from the written copy instead of the whole lineage.
+    Used where a costly frame feeds several outputs or an iteration, so it is computed exactly once
+    (an RDD checkpoint of an unpersisted frame would compute it twice) and a lost executor rereads
+    the written copy instead of recomputing the whole lineage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

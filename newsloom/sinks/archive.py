@@ -35,6 +35,10 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str,
     for name, df in tables.items():
         tagged = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
         partitions = ["batch_id", "attempt"] + (["newsgroup"] if "newsgroup" in df.columns else [])
+        if "newsgroup" in df.columns:
+            # Gather each group's rows into few tasks so a batch writes few files per group; AQE
+            # splits a group too large for one task and merges small ones.
+            tagged = tagged.hint("rebalance", "newsgroup")
         tagged.write.mode("append").partitionBy(*partitions).parquet(_table_path(root, name))
     marker = spark.createDataFrame(
         [(int(batch_id), attempt, ",".join(sorted(tables)), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
