@@ -11,7 +11,7 @@ from newsloom.operators import dedupe, dictionaries
 from newsloom.plans import archive_load
 from newsloom.plans import messages
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import publish_batch, read_table, written_row_counts
+from newsloom.plans.publish import publish_batch, written_row_counts
 from newsloom.plans.state_jobs import after_checkpoint, mbox_progress, upsert_state
 from newsloom.session import materialize, scratch_path
 from newsloom.sinks import archive
@@ -55,22 +55,29 @@ def mbox_header_ids(spark: SparkSession, root: str) -> DataFrame:
     return with_ids.select("newsgroup", "msg_id", "id")
 
 
-def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None) -> DataFrame:
-    """Headers stored so far: the landed archive plus every batch published under ``archive_root``."""
+def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
+    """Headers stored so far: the landed archive plus every batch published under ``archive_root``
+    except ``batch_id`` itself, so rewriting a batch replaces its rows instead of finding them stored."""
     base = inputs.table("archive_headers").select(*archive_load.HEADER_COLUMNS)
     if archive_root is None or not archive.has_published(spark, archive_root):
         return base
-    published = read_table(spark, archive_root, "headers", schema=base.schema).select(*archive_load.HEADER_COLUMNS)
-    return base.unionByName(published)
+    published = archive.read_published(spark, archive_root, "headers", base.schema)
+    if batch_id is not None:
+        published = published.filter(F.col("batch_id") != F.lit(int(batch_id)))
+    return base.unionByName(published.select(*archive_load.HEADER_COLUMNS))
 
 
-def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None) -> DataFrame:
-    """The source state as of the latest published batch, else the landed state table."""
+def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
+    """The source state of the latest published batch before ``batch_id``, else the landed table."""
     if archive_root is None or not archive.has_published(spark, archive_root):
         return inputs.table("source_state")
-    latest = archive.read_published(spark, archive_root, "source_state")
-    newest = latest.agg(F.max("batch_id").alias("batch_id"))
-    return latest.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
+    published = archive.read_published(spark, archive_root, "source_state")
+    if batch_id is not None:
+        published = published.filter(F.col("batch_id") < F.lit(int(batch_id)))
+    if published.limit(1).count() == 0:
+        return inputs.table("source_state")
+    newest = published.agg(F.max("batch_id").alias("batch_id"))
+    return published.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
 
 
 def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None,
@@ -97,9 +104,9 @@ def ingest_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     ``archive_root`` count as stored, so loading the same input again adds nothing.
     """
     inputs = Inputs(spark, root)
-    headers = stored_headers(spark, inputs, archive_root)
+    headers = stored_headers(spark, inputs, archive_root, batch_id)
     batch = mbox_batch(inputs, processed_at, headers=headers, materialize=materialize)
-    state = upsert_state(current_state(spark, inputs, archive_root), mbox_progress(inputs.table("mbox_records")), processed_at)
+    state = upsert_state(current_state(spark, inputs, archive_root, batch_id), mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="mbox-archive")
 
 
@@ -113,10 +120,10 @@ def resume_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     """Resume an interrupted mbox load: only records past each file's saved position are loaded
     (busy files included, so a crash never blocks a file); afterwards every file is complete."""
     inputs = Inputs(spark, root)
-    state = current_state(spark, inputs, archive_root)
+    state = current_state(spark, inputs, archive_root, batch_id)
     records = after_checkpoint(inputs.table("mbox_records"), state)
     msgs = messages.mbox_messages(records, inputs.zones)
-    headers = stored_headers(spark, inputs, archive_root)
+    headers = stored_headers(spark, inputs, archive_root, batch_id)
     batch = mbox_batch(inputs, processed_at, mbox=msgs, headers=headers, materialize=materialize)
     new_state = upsert_state(state, mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": new_state}, archive_root, batch_id, purpose="mbox-resume")
