@@ -103,23 +103,28 @@ def with_newsgroup(df: DataFrame) -> DataFrame:
     )
 
 
-def with_posting_time(df: DataFrame, zones: DataFrame) -> DataFrame:
+def with_posting_time(df: DataFrame, zones: DataFrame, spool: bool = True) -> DataFrame:
     """Add ``posted_at`` and ``date_from`` (the header that supplied it).
 
     mbox: Date, then NNTP-Posting-Date, the first that parses. spool: Date, NNTP-Posting-Date,
     X-Article-Creation-Date, Posted, Received; the first that parses and is not local midnight, else
-    the first that parses.
+    the first that parses. ``spool=False`` says the frame holds no spool articles, so only the two
+    mbox candidates are parsed.
     """
-    repaired = {f"rep_{h}": dates.repair_date(F.col(f"raw_{h}")) for h in SPOOL_DATE_HEADERS}
+    candidates = SPOOL_DATE_HEADERS if spool else MBOX_DATE_HEADERS
+    repaired = {f"rep_{h}": dates.repair_date(F.col(f"raw_{h}")) for h in candidates}
     df = df.withColumns(repaired)
-    df = dates.parse_dates(df, {f"rep_{h}": f"d_{h}" for h in SPOOL_DATE_HEADERS}, zones)
+    df = dates.parse_dates(df, {f"rep_{h}": f"d_{h}" for h in candidates}, zones)
     mbox_ts, mbox_idx = dates.first_parsed([f"d_{h}" for h in MBOX_DATE_HEADERS])
-    spool_ts, spool_idx = dates.first_parsed([f"d_{h}" for h in SPOOL_DATE_HEADERS], skip_midnight=True)
-    names = F.array(*[F.lit(DATE_HEADER_NAMES[h]) for h in SPOOL_DATE_HEADERS])
-    idx = F.when(is_spool(), spool_idx).otherwise(mbox_idx)
+    names = F.array(*[F.lit(DATE_HEADER_NAMES[h]) for h in candidates])
+    if spool:
+        spool_ts, spool_idx = dates.first_parsed([f"d_{h}" for h in SPOOL_DATE_HEADERS], skip_midnight=True)
+        posted, idx = F.when(is_spool(), spool_ts).otherwise(mbox_ts), F.when(is_spool(), spool_idx).otherwise(mbox_idx)
+    else:
+        posted, idx = mbox_ts, mbox_idx
     return df.withColumns(
         {
-            "posted_at": F.when(is_spool(), spool_ts).otherwise(mbox_ts),
+            "posted_at": posted,
             "date_index": idx,
             "date_from": F.when(idx.isNotNull(), F.element_at(names, idx + 1)),
         }
@@ -143,21 +148,22 @@ def with_refs(df: DataFrame) -> DataFrame:
     )
 
 
-def header_messages(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """The full message model for mbox and spool raw rows (any mix of both kinds)."""
+def header_messages(raw: DataFrame, zones: DataFrame, spool: bool = True) -> DataFrame:
+    """The full message model for mbox and spool raw rows (any mix of both kinds; ``spool=False``
+    when there are no spool articles, which skips their extra date candidates)."""
     df = with_fields(raw).withColumn("id_source", F.col("content"))
     df = with_core_headers(df)
     df = with_content_meta(df)
     df = with_decoded(df, bytes_view=True)
     df = with_clean_values(df)
     df = with_newsgroup(df)
-    df = with_posting_time(df, zones)
+    df = with_posting_time(df, zones, spool)
     df = with_rejects(df)
     return with_refs(df)
 
 
 def mbox_messages(mbox_records: DataFrame, zones: DataFrame) -> DataFrame:
-    return header_messages(read_mbox_messages(mbox_records), zones)
+    return header_messages(read_mbox_messages(mbox_records), zones, spool=False)
 
 
 def spool_messages(spool_files: DataFrame, zones: DataFrame) -> DataFrame:
