@@ -15,6 +15,7 @@ from newsloom.operators import dedupe
 from newsloom.operators.topk import top_k_per_group
 from newsloom.plans.catalog_jobs import catalog_rows
 from newsloom.plans.inputs import Inputs
+from newsloom.session import materialize
 
 
 
@@ -46,10 +47,10 @@ def mbox_message_set(inputs: Inputs) -> DataFrame:
 
 def archive_summary(mbox: DataFrame) -> DataFrame:
     """Per newsgroup: distinct messages, senders, subjects, replies, copies dropped, date range."""
-    accepted = mbox.filter(F.col("accepted"))
     first = message_set(mbox)
-    counts = accepted.groupBy("newsgroup").agg(F.count(F.lit(1)).alias("_accepted"))
+    # copies counts every accepted message of an id, so the accepted total needs no second pass.
     summary = first.groupBy("newsgroup").agg(
+        F.sum("copies").alias("_accepted"),
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("sender").alias("senders"),
         F.count_distinct("subject").alias("subjects"),
@@ -57,9 +58,9 @@ def archive_summary(mbox: DataFrame) -> DataFrame:
         F.min("posted_at").alias("first_posted"),
         F.max("posted_at").alias("last_posted"),
     )
-    return summary.join(counts, "newsgroup").select(
+    return summary.select(
         "newsgroup", "messages", "senders", "subjects", "replies",
-        (F.col("_accepted") - F.col("messages")).alias("duplicates"),
+        (F.col("_accepted") - F.col("messages")).cast("long").alias("duplicates"),
         "first_posted", "last_posted",
     )
 
@@ -75,7 +76,9 @@ def _kind_order(df: DataFrame) -> DataFrame:
 
 def load_counts(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:
     """Per newsgroup and source kind: incoming, accepted, stored (new first copies) and duplicates."""
-    with_group = messages.filter(F.col("newsgroup").isNotNull())
+    with_group = materialize(
+        messages.filter(F.col("newsgroup").isNotNull()).select("newsgroup", "source_kind", "msg_id", "accepted")
+    )
     fresh = dedupe.new_messages(with_group.filter(F.col("accepted")), stored_headers)
     firsts = fresh.select("source_kind", "newsgroup", "msg_id").distinct()
     stored = firsts.groupBy("newsgroup", "source_kind").agg(F.count(F.lit(1)).alias("stored"))
@@ -163,9 +166,10 @@ def duplicate_breakdown(mbox: DataFrame, mbox_records: DataFrame, stored_headers
         hashes, ["source_name", "position"]
     )
     archived_keys = stored_headers.select("newsgroup", "msg_id").distinct().withColumn("_archived", F.lit(True))
-    acc = acc.join(archived_keys, ["newsgroup", "msg_id"], "left").withColumn(
+    # Written once: the branches below (first copies, first records, totals) all read it.
+    acc = materialize(acc.join(archived_keys, ["newsgroup", "msg_id"], "left").withColumn(
         "_archived", F.coalesce("_archived", F.lit(False))
-    )
+    ))
     arrival = F.struct("source_name", "position")
     fresh = acc.filter(~F.col("_archived"))
     first_id = fresh.groupBy("newsgroup", "msg_id").agg(F.min(arrival).alias("_first_id"))
@@ -300,7 +304,7 @@ def crosspost_ids(spark: SparkSession, root: str) -> DataFrame:
 def top_senders(first: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` senders with most messages per newsgroup (ties by sender), with their share."""
     with_sender = first.filter(F.col("sender").isNotNull())
-    counts = with_sender.groupBy("newsgroup", "sender").agg(F.count(F.lit(1)).alias("messages"))
+    counts = materialize(with_sender.groupBy("newsgroup", "sender").agg(F.count(F.lit(1)).alias("messages")))
     totals = counts.groupBy("newsgroup").agg(F.sum("messages").alias("_total"))
     top = top_k_per_group(counts, ["newsgroup"], [F.desc("messages"), F.asc("sender")], k, "sender")
     return top.join(totals, "newsgroup").select(
@@ -341,7 +345,7 @@ def heavy_subjects(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     rows = messages.filter(F.col("accepted") & F.col("newsgroup").isNotNull()).select(
         "newsgroup", topic.alias("topic")
     ).filter(F.col("topic").isNotNull())
-    counts = rows.groupBy("newsgroup", "topic").agg(F.count(F.lit(1)).alias("est_messages"))
+    counts = materialize(rows.groupBy("newsgroup", "topic").agg(F.count(F.lit(1)).alias("est_messages")))
     totals = counts.groupBy("newsgroup").agg(F.sum("est_messages").alias("_total"))
     joined = counts.join(totals, "newsgroup")
     return joined.filter(F.col("est_messages") >= F.col("_total") * min_share).select(

@@ -175,4 +175,4 @@ def dangling(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """Per newsgroup, reply edges whose target is in neither the load nor the archive."""
     inputs = Inputs(spark, root)
-    return dangling(message_set(inputs.mbox()), inputs.table("archive_headers"))
+    return dangling(graph_nodes(message_set(inputs.mbox())), inputs.table("archive_headers"))
