@@ -440,3 +440,24 @@ SELECT file_path,
        max_position - min_position + 1 = messages AND min_position = 1 AS contiguous, bytes
 FROM f
 """
+
+CATALOG_COVERAGE_SQL = """
+WITH mbox_groups AS (
+    SELECT DISTINCT regexp_replace(regexp_replace(regexp_replace(regexp_extract(file_path, '[^/]*$'),
+               '\\.gz$', ''), '\\.mbox$', ''), '\\.[0-9]{8}$', '') AS newsgroup
+    FROM mbox_records
+),
+names AS (
+    SELECT newsgroup FROM group_catalog UNION SELECT newsgroup FROM active_groups
+    UNION SELECT newsgroup FROM archive_headers UNION SELECT newsgroup FROM mbox_groups
+)
+SELECT n.newsgroup,
+       n.newsgroup IN (SELECT newsgroup FROM group_catalog) AS in_catalog,
+       n.newsgroup IN (SELECT newsgroup FROM active_groups) AS on_server,
+       n.newsgroup IN (SELECT newsgroup FROM archive_headers) AS archived,
+       n.newsgroup IN (SELECT newsgroup FROM mbox_groups) AS in_mbox,
+       (SELECT coalesce(ends_with(trim(c.description, ' ' || chr(9)), '(Moderated)'), false)
+        FROM group_catalog c WHERE c.newsgroup = n.newsgroup) AS moderated,
+       (SELECT count(*) FROM archive_headers h WHERE h.newsgroup = n.newsgroup) AS stored
+FROM names n
+"""
