@@ -176,3 +176,29 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """Per newsgroup, reply edges whose target is in neither the load nor the archive."""
     inputs = Inputs(spark, root)
     return dangling(graph_nodes(message_set(inputs.mbox())), inputs.table("archive_headers"))
+
+
+def thread_summaries(messages: DataFrame) -> DataFrame:
+    """One row per discussion thread: its size, distinct participants, time span and opening subject.
+
+    ``messages`` carries ``newsgroup, msg_id, refs, posted_at, sender, subject``. The opening subject
+    is that of the earliest posted message of the thread (ties by msg_id; undated messages last).
+    Aggregations are keyed by thread, with partial aggregation before the shuffle, so one very large
+    thread costs a single small row per task until the final merge.
+    """
+    labels = threads(messages)
+    joined = labels.join(messages.select(*NODE, "posted_at", "sender", "subject"), NODE)
+    opening = F.min_by("subject", F.struct(F.col("posted_at").isNull(), F.col("posted_at"), F.col("msg_id")))
+    return joined.groupBy("newsgroup", "thread_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("sender").alias("participants"),
+        F.min("posted_at").alias("first_posted"),
+        F.max("posted_at").alias("last_posted"),
+        opening.alias("subject"),
+    )
+
+
+def thread_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per discussion thread of the mbox archive: messages, participants, time span and subject."""
+    msgs = message_set(Inputs(spark, root).mbox())
+    return thread_summaries(materialize(msgs.select(*NODE, "refs", "posted_at", "sender", "subject")))

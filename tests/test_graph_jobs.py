@@ -135,3 +135,24 @@ def test_dangling_references(spark):
     got = {r.newsgroup: (r.edges, r.resolved_same_group, r.resolved_other_group, r.dangling)
            for r in dangling(_frame(spark), stored).collect()}
     assert got == want
+
+
+def test_thread_summaries(spark):
+    from newsloom.plans.threads import thread_summaries
+
+    rows = [(g, m, refs, t, f"sender{i % 7}" if i % 5 else None, f"subject {m}") for i, (g, m, refs, t) in enumerate(_graph())]
+    df = spark.createDataFrame(
+        rows, "newsgroup string, msg_id string, refs array<string>, posted_at timestamp, sender string, subject string"
+    )
+    comps = _brute_threads(_graph())
+    members = {}
+    for g, m, _, t, s, subj in rows:
+        members.setdefault((g, comps[(g, m)][0]), []).append((t, m, s, subj))
+    want = {}
+    for key, items in members.items():
+        dated = [x for x in items if x[0] is not None]
+        first = min(items, key=lambda x: (x[0] is None, x[0] or BASE, x[1]))
+        want[key] = (len(items), len({x[2] for x in items if x[2] is not None}),
+                     min(x[0] for x in dated) if dated else None, max(x[0] for x in dated) if dated else None, first[3])
+    got = {(r.newsgroup, r.thread_id): tuple(r)[2:] for r in thread_summaries(df).collect()}
+    assert got == want
