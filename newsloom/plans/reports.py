@@ -461,3 +461,52 @@ SELECT n.newsgroup,
        (SELECT count(*) FROM archive_headers h WHERE h.newsgroup = n.newsgroup) AS stored
 FROM names n
 """
+
+
+def body_coverage(headers: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Per newsgroup of the stored archive: header rows, and how many have a body row, none, an empty
+    or a NULL body; body rows without a header; mean and largest body length in characters.
+
+    One full outer join on ``(newsgroup, id)``, then one aggregation per group with partial
+    aggregation before the shuffle.
+    """
+    h = headers.select("newsgroup", "id").distinct().withColumn("_h", F.lit(True))
+    b = bodies.select("newsgroup", "id", "body").dropDuplicates(["newsgroup", "id"]).withColumn("_b", F.lit(True))
+    joined = h.join(b, ["newsgroup", "id"], "full_outer")
+    has_h = F.coalesce("_h", F.lit(False))
+    has_b = F.coalesce("_b", F.lit(False))
+    length = F.when(has_h & has_b, F.length("body"))
+    return joined.groupBy("newsgroup").agg(
+        F.count_if(has_h).alias("headers"),
+        F.count_if(has_h & has_b).alias("with_body"),
+        F.count_if(has_h & ~has_b).alias("missing"),
+        F.count_if(has_h & has_b & (F.col("body") == "")).alias("empty"),
+        F.count_if(has_h & has_b & F.col("body").isNull()).alias("null_body"),
+        F.count_if(~has_h).alias("orphan_bodies"),
+        F.avg(length).cast("double").alias("mean_chars"),
+        F.max(length).cast("long").alias("max_chars"),
+    )
+
+
+def archive_body_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per newsgroup of the stored archive, how complete its bodies are: the input for a backfill."""
+    inputs = Inputs(spark, root)
+    return body_coverage(inputs.table("archive_headers"), inputs.table("archive_bodies"))
+
+
+ARCHIVE_BODY_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT newsgroup, id FROM archive_headers),
+b AS (SELECT newsgroup, id, any_value(body) AS body FROM archive_bodies GROUP BY newsgroup, id),
+j AS (
+    SELECT coalesce(h.newsgroup, b.newsgroup) AS newsgroup, h.id IS NOT NULL AS has_h, b.id IS NOT NULL AS has_b, b.body
+    FROM h FULL OUTER JOIN b ON h.newsgroup = b.newsgroup AND h.id = b.id
+)
+SELECT newsgroup, count(*) FILTER (WHERE has_h) AS headers, count(*) FILTER (WHERE has_h AND has_b) AS with_body,
+       count(*) FILTER (WHERE has_h AND NOT has_b) AS missing,
+       count(*) FILTER (WHERE has_h AND has_b AND body = '') AS empty,
+       count(*) FILTER (WHERE has_h AND has_b AND body IS NULL) AS null_body,
+       count(*) FILTER (WHERE NOT has_h) AS orphan_bodies,
+       avg(length(body)) FILTER (WHERE has_h AND has_b)::DOUBLE AS mean_chars,
+       max(length(body)) FILTER (WHERE has_h AND has_b)::BIGINT AS max_chars
+FROM j GROUP BY newsgroup
+"""

@@ -22,6 +22,7 @@ CASES = [
     (reports.charset_mix, reports.CHARSET_MIX_SQL),
     (reports.mbox_file_inventory, reports.MBOX_FILE_INVENTORY_SQL),
     (reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
+    (reports.archive_body_report, reports.ARCHIVE_BODY_REPORT_SQL),
     (state_jobs.classify_sources, state_jobs.CLASSIFY_SOURCES_SQL),
     (state_jobs.records_after_checkpoint, state_jobs.RECORDS_AFTER_CHECKPOINT_SQL),
     (state_jobs.upsert_source_state, state_jobs.UPSERT_SOURCE_STATE_SQL),
