@@ -257,3 +257,21 @@ n AS (SELECT newsgroup, position, lead(position) OVER (PARTITION BY newsgroup OR
 SELECT newsgroup, position + 1 AS gap_start, q - 1 AS gap_end, q - position - 1 AS missing
 FROM n WHERE q - position > 1
 """
+
+# A fetched body is '' exactly when the article has no lines, so emptiness needs no decoding here.
+EMPTY_BODY_GATE_SQL = """
+WITH a AS (SELECT DISTINCT newsgroup, position, msg_id, subject, sender, date, "references", bytes, lines, xref
+           FROM overview_rows WHERE msg_id IS NOT NULL),
+fetched AS (SELECT DISTINCT newsgroup, msg_id FROM body_lines),
+e AS (
+    SELECT a.newsgroup, a.position, a.msg_id, f.msg_id IS NULL AS empty
+    FROM a LEFT JOIN fetched f ON f.newsgroup = a.newsgroup AND f.msg_id = a.msg_id
+),
+c AS (
+    SELECT newsgroup, position, msg_id,
+           coalesce(sum(empty::BIGINT) OVER (PARTITION BY newsgroup ORDER BY position, msg_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS empties_before
+    FROM e
+)
+SELECT newsgroup, position, msg_id, empties_before, empties_before > 10 AS halted FROM c
+"""

@@ -17,6 +17,7 @@ CASES = [
     (feed_jobs.overview_records, feed_jobs.READ_OVERVIEW_RECORDS_SQL),
     (feed_jobs.overview_size_stats, feed_jobs.OVERVIEW_SIZE_STATS_SQL),
     (feed_jobs.feed_article_gaps, feed_jobs.FEED_ARTICLE_GAPS_SQL),
+    (feed_jobs.empty_body_gate, feed_jobs.EMPTY_BODY_GATE_SQL),
     (catalog_jobs.group_table_keys, catalog_jobs.GROUP_TABLE_KEYS_SQL),
     (catalog_jobs.load_group_catalog, catalog_jobs.LOAD_GROUP_CATALOG_SQL),
     (reports.charset_mix, reports.CHARSET_MIX_SQL),
