@@ -120,7 +120,7 @@ def backfill(spark: SparkSession, inputs: Inputs, out_path: str) -> DataFrame:
     targets = _targets(inputs)
     merged = merge_bodies(inputs.table("archive_bodies"), _fetched_for_targets(inputs, targets))
     merged.write.mode("overwrite").partitionBy("newsgroup").parquet(out_path)
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(merged.schema).parquet(out_path)
     out = targets.join(written, ["newsgroup", "id"], "left")
     return out.select("newsgroup", "id", "msg_id", "body", (F.length("body") > 0).alias("filled"))
 
