@@ -77,3 +77,43 @@ def test_stream_equals_batch(spark, sf_tiny, tmp_path):
     assert _rows(streamed) == batch
     # A restart from the same checkpoint finds nothing new and publishes the same rows.
     assert _rows(stream_mbox(spark, sf_tiny, sf_tiny, glob="mbox_records.parquet", work=work)) == batch
+
+
+def test_stream_in_several_batches_equals_batch(spark, sf_tiny, tmp_path):
+    """The records arrive as three files, newest file first, one per micro-batch."""
+    from newsloom.plans.inputs import Inputs
+
+    records = Inputs(spark, sf_tiny).table("mbox_records")
+    landing = tmp_path / "landing"
+    for i in range(3):
+        part = records.filter(F.pmod(F.xxhash64("file_path"), F.lit(3)) == 2 - i)
+        part.coalesce(1).write.parquet(str(landing / f"part{i}"))
+    for i in range(3):
+        src = next((landing / f"part{i}").glob("*.parquet"))
+        src.rename(landing / f"records-{i}.parquet")
+    batch = _rows(mbox_jobs.ingest_mbox(spark, sf_tiny, archive_root=str(tmp_path / "batch")))
+    streamed = stream_mbox(spark, sf_tiny, str(landing), glob="records-*.parquet", work=str(tmp_path / "work"),
+                           files_per_trigger=1)
+    assert _rows(streamed) == batch
+
+
+def test_stream_rate_counts_late_rows(spark, sf_small, tmp_path):
+    """The ingest log arrives in time-ordered files, one per micro-batch; every row still counts.
+
+    Rows more than ten minutes behind the newest row already seen would fall behind the watermark;
+    the landed log keeps lateness within ten minutes, and so does this split."""
+    from newsloom.plans.inputs import Inputs
+    from newsloom.plans.metrics_jobs import minute_counts
+    from newsloom.streaming.ingest import stream_rate
+
+    log = Inputs(spark, sf_small).table("ingest_log")
+    landing = tmp_path / "log"
+    hours = F.hour("processed_at") + F.dayofmonth("processed_at") * 24
+    for i, (lo, hi) in enumerate([(0, 60), (60, 66), (66, 200)]):
+        part = log.filter((hours >= lo) & (hours < hi))
+        part.coalesce(1).write.parquet(str(landing / f"p{i}"))
+        src = next((landing / f"p{i}").glob("*.parquet"))
+        src.rename(landing / f"log-{i}.parquet")
+    got = stream_rate(spark, str(landing), glob="log-*.parquet", work=str(tmp_path / "rate"), files_per_trigger=1)
+    want = minute_counts(log)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
