@@ -142,7 +142,7 @@ def _decode_udf(values: pd.Series, charsets: pd.Series, views: pd.Series) -> pd.
 def decoded(value: Column, message_charset: Column, bytes_view: bool = True) -> Column:
     """``struct<text, valid>`` of the decoded value; native pass-through unless decoding is needed."""
     route = needs_decoding(value, bytes_view)
-    python = _decode_udf(F.when(route, value), message_charset, F.lit(bytes_view))
+    python = _decode_udf(F.when(route, value), F.when(route, message_charset), F.lit(bytes_view))
     native = F.struct(value.alias("text"), F.lit(True).alias("valid"))
     return F.when(value.isNull(), F.struct(F.lit(None).cast("string").alias("text"), F.lit(True).alias("valid"))).when(
         route, python
