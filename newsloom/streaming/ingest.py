@@ -20,7 +20,8 @@ from newsloom.plans import archive_load, messages
 from newsloom.plans.feed_jobs import feed_batch
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch
-from newsloom.plans.state_jobs import mbox_progress, upsert_state
+from newsloom.functions import groups
+from newsloom.plans.state_jobs import collapse_spaces, upsert_state
 from newsloom.session import materialize, scratch_path
 
 MBOX_SCHEMA = T.StructType(
@@ -48,14 +49,19 @@ def _stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType, f
     return reader.parquet(folder)
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def _land_batches(stream: DataFrame, landed: str, checkpoint: str, on_batch=None) -> None:
     """Run ``stream`` to the end of the available input, writing each batch to
-    ``landed/batch_id=<id>`` (overwritten on replay) and calling ``on_batch(batch_id)`` after it."""
+    ``landed/batch_id=<id>`` (overwritten on replay) and calling ``on_batch(rows, batch_id)`` with the
+    landed rows of that batch after it."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(spark_of(batch).read.parquet(f"{landed}/batch_id={batch_id}"), batch_id)
 
     query = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -80,7 +86,8 @@ def stream_mbox(
     """Land mbox records arriving in ``source_folder`` and publish the archive rows of all landed
     records; returns the new header rows. ``root`` holds the stored archive and zone tables.
 
-    Each batch also publishes the source state after it (positions over everything landed so far).
+    Each batch also writes the source state after it (positions over everything landed so far); the
+    newest state is published with the archive rows.
     Running again with the same ``work`` folder resumes from the checkpoint.
     """
     inputs = Inputs(spark, root)
@@ -88,10 +95,11 @@ def stream_mbox(
     landed = f"{work}/landed"
     state_dir = f"{work}/state"
 
-    def update_state(batch_id: int) -> None:
-        records = _read_landed(spark, landed, MBOX_SCHEMA)
-        progress = mbox_progress(records.select("file_path", "position").distinct())
-        upsert_state(inputs.table("source_state"), progress, processed_at).write.mode("overwrite").parquet(
+    def update_state(rows: DataFrame, batch_id: int) -> None:
+        # The state after batch n is the state after batch n - 1 with the files of batch n advanced to
+        # the highest position landed for them; a replayed batch rewrites the same state.
+        previous = inputs.table("source_state") if batch_id == 0 else spark.read.parquet(f"{state_dir}/batch_id={batch_id - 1}")
+        upsert_state(previous, batch_progress(rows, previous), processed_at).write.mode("overwrite").parquet(
             f"{state_dir}/batch_id={batch_id}"
         )
 
@@ -99,7 +107,28 @@ def stream_mbox(
     records = _read_landed(spark, landed, MBOX_SCHEMA).dropDuplicates(["file_path", "position"])
     msgs = messages.mbox_messages(records, inputs.zones)
     batch = archive_load.build_batch(msgs, inputs.table("archive_headers"), processed_at, materialize=materialize)
-    return publish_batch(spark, batch, None, f"{work}/archive", 0)
+    return publish_batch(spark, batch, {"source_state": latest_state(spark, state_dir, inputs)}, f"{work}/archive", 0)
+
+
+def latest_state(spark: SparkSession, state_dir: str, inputs: Inputs) -> DataFrame:
+    """The source state written after the newest landed batch (the landed table before any batch)."""
+    try:
+        written = spark.read.parquet(state_dir)
+    except Exception:
+        return inputs.table("source_state")
+    newest = written.agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, "batch_id", "left_semi").drop("batch_id")
+
+
+def batch_progress(rows: DataFrame, previous: DataFrame) -> DataFrame:
+    """Progress rows for the files of one landed batch: position and total are the highest position
+    landed so far for the file (positions are contiguous from 1), never below the saved position."""
+    seen = rows.groupBy(F.col("file_path").alias("source_name")).agg(F.max("position").alias("_max"))
+    saved = previous.select("source_name", F.col("position").alias("_saved"))
+    joined = seen.join(saved, "source_name", "left")
+    reached = F.greatest(F.col("_max"), F.coalesce(F.col("_saved"), F.lit(0))).cast("long")
+    group = collapse_spaces(groups.newsgroup_from_file_name(groups.file_name(F.col("source_name"))))
+    return joined.select("source_name", group.alias("newsgroup"), reached.alias("position"), reached.alias("total"))
 
 
 def stream_ingest_mbox(spark: SparkSession, root: str) -> DataFrame:

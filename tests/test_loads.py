@@ -92,9 +92,12 @@ def test_stream_in_several_batches_equals_batch(spark, sf_tiny, tmp_path):
         src = next((landing / f"part{i}").glob("*.parquet"))
         src.rename(landing / f"records-{i}.parquet")
     batch = _rows(mbox_jobs.ingest_mbox(spark, sf_tiny, archive_root=str(tmp_path / "batch")))
-    streamed = stream_mbox(spark, sf_tiny, str(landing), glob="records-*.parquet", work=str(tmp_path / "work"),
-                           files_per_trigger=1)
+    work = str(tmp_path / "work")
+    streamed = stream_mbox(spark, sf_tiny, str(landing), glob="records-*.parquet", work=work, files_per_trigger=1)
     assert _rows(streamed) == batch
+    state = {r.source_name: (r.position, r.total, r.in_progress) for r in read_table(spark, f"{work}/archive", "source_state").collect()}
+    for r in records.groupBy("file_path").count().collect():
+        assert state[r.file_path] == (r["count"], r["count"], False)
 
 
 def test_stream_rate_counts_late_rows(spark, sf_small, tmp_path):
