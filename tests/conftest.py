@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import os
-import sys
 import time
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+from newsloom.session import build_session
 
 # Python-side datetimes from collect() follow the process zone; pin it so they read as UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from newsloom.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

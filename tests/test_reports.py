@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from newsloom.functions import text
 from newsloom.plans import merge_jobs, reports
 from newsloom.plans.inputs import Inputs
 from pyspark.sql import functions as F
