@@ -102,17 +102,12 @@ REJECT_SCHEMA = (
 CARRIED_COLUMNS = ["content", "body", "raw_msg_id"]
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
-
-
 def build_batch(
     messages: DataFrame,
     stored_headers: DataFrame,
     processed_at: dt.datetime,
     order_cols: list[str] | None = None,
     bodies: DataFrame | None = None,
-    materialize=_identity,
     deduplicated: bool = False,
 ) -> Batch:
     """Form the archive rows of one load.
@@ -120,8 +115,7 @@ def build_batch(
     ``bodies`` (``newsgroup, msg_id, body``) replaces MIME decoding for feed loads, whose bodies come
     from fetched lines; messages that already carry a ``body`` keep it; otherwise bodies are decoded
     from each stored message's content, after deduplication. The numbered messages are written once
-    and every table reads that copy; ``materialize`` (e.g. a reliable checkpoint) is applied to the
-    two dictionaries. ``deduplicated`` says the messages are already the accepted, new first copies
+    and every table, the two dictionaries included, derives from that copy. ``deduplicated`` says the messages are already the accepted, new first copies
     (as ``stored_messages`` gives them).
     """
     order = order_cols or ["source_name", "position"]
@@ -134,12 +128,8 @@ def build_batch(
     kept = kept.select(*KEPT_COLUMNS, *extra, "body")
     # Numbering writes the kept rows once (with their ids); every table below reads that copy.
     with_ids = dictionaries.assign_ids(kept, stored_headers, order)
-    subjects = materialize(
-        dictionaries.build_dictionary(with_ids, "subject", stored_headers, "subject_id", "subject_id", order)
-    )
-    senders = materialize(
-        dictionaries.build_dictionary(with_ids, "sender", stored_headers, "sender_id", "sender_id", order)
-    )
+    subjects = dictionaries.build_dictionary(with_ids, "subject", stored_headers, "subject_id", "subject_id", order)
+    senders = dictionaries.build_dictionary(with_ids, "sender", stored_headers, "sender_id", "sender_id", order)
     joined = with_ids.join(subjects, on=["newsgroup", "subject"], how="left").join(
         senders, on=["newsgroup", "sender"], how="left"
     )

@@ -13,7 +13,7 @@ from newsloom.plans import messages
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch, written_row_counts
 from newsloom.plans.state_jobs import after_checkpoint, mbox_progress, upsert_state
-from newsloom.session import materialize, scratch_path
+from newsloom.session import scratch_path
 from newsloom.sinks import archive
 
 
@@ -81,12 +81,10 @@ def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None,
 
 
 def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None,
-               headers: DataFrame | None = None, materialize=None) -> archive_load.Batch:
+               headers: DataFrame | None = None) -> archive_load.Batch:
     msgs = inputs.mbox() if mbox is None else mbox
     stored = inputs.table("archive_headers") if headers is None else headers
-    if materialize is None:
-        return archive_load.build_batch(msgs, stored, processed_at)
-    return archive_load.build_batch(msgs, stored, processed_at, materialize=materialize)
+    return archive_load.build_batch(msgs, stored, processed_at)
 
 
 def mbox_header_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +103,7 @@ def ingest_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     """
     inputs = Inputs(spark, root)
     headers = stored_headers(spark, inputs, archive_root, batch_id)
-    batch = mbox_batch(inputs, processed_at, headers=headers, materialize=materialize)
+    batch = mbox_batch(inputs, processed_at, headers=headers)
     state = upsert_state(current_state(spark, inputs, archive_root, batch_id), mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="mbox-archive")
 
@@ -124,7 +122,7 @@ def resume_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     records = after_checkpoint(inputs.table("mbox_records"), state)
     msgs = messages.mbox_messages(records, inputs.zones)
     headers = stored_headers(spark, inputs, archive_root, batch_id)
-    batch = mbox_batch(inputs, processed_at, mbox=msgs, headers=headers, materialize=materialize)
+    batch = mbox_batch(inputs, processed_at, mbox=msgs, headers=headers)
     new_state = upsert_state(state, mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": new_state}, archive_root, batch_id, purpose="mbox-resume")
 

@@ -11,7 +11,6 @@ from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch
 from newsloom.plans.state_jobs import upsert_state
-from newsloom.session import materialize
 
 
 def spool_state(spool: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def ingest_spool(spark: SparkSession, root: str, archive_root: str | None = None
     """
     inputs = Inputs(spark, root)
     spool = inputs.spool()
-    batch = archive_load.build_batch(spool, inputs.table("archive_headers"), processed_at, materialize=materialize)
+    batch = archive_load.build_batch(spool, inputs.table("archive_headers"), processed_at)
     state = upsert_state(inputs.table("source_state"), spool_state(spool), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="spool-archive")
 

@@ -22,7 +22,7 @@ from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch
 from newsloom.functions import groups
 from newsloom.plans.state_jobs import collapse_spaces, upsert_state
-from newsloom.session import materialize, scratch_path
+from newsloom.session import scratch_path
 
 MBOX_SCHEMA = T.StructType(
     [
@@ -106,7 +106,7 @@ def stream_mbox(
     _land_batches(_stream(spark, source_folder, glob, MBOX_SCHEMA, files_per_trigger), landed, f"{work}/checkpoint", update_state)
     records = _read_landed(spark, landed, MBOX_SCHEMA).dropDuplicates(["file_path", "position"])
     msgs = messages.mbox_messages(records, inputs.zones)
-    batch = archive_load.build_batch(msgs, inputs.table("archive_headers"), processed_at, materialize=materialize)
+    batch = archive_load.build_batch(msgs, inputs.table("archive_headers"), processed_at)
     return publish_batch(spark, batch, {"source_state": latest_state(spark, state_dir, inputs)}, f"{work}/archive", 0)
 
 
