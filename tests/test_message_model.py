@@ -200,3 +200,36 @@ def test_spool_group_dates_and_rejects(spark):
     assert got["vol1/net/general/5"]["reject_reason"] == "unparseable"
     sixth = got["vol1/net/general/6"]
     assert sixth["newsgroup"] == "net.a" and sixth["reject_reason"] == "no_date"
+
+
+def test_date_quality_counts_chosen_headers_repairs_and_named_zones(spark):
+    from newsloom.plans.reports import date_quality
+
+    mbox_rows = [
+        (FILE, 1, b"Message-ID: <1@x>\nDate: Mon, 11 Aug 2008 22:15:34 +0200 (CEST)\n\nx"),
+        (FILE, 2, b"Message-ID: <2@x>\nDate: garbage\nNNTP-Posting-Date: 3 Dec 1985 10:00:00 EST\n\nx"),
+        (FILE, 3, b"Message-ID: <3@x>\n\nx"),
+    ]
+    spool_rows = [
+        ("v/1", b"Newsgroups: net.a\nMessage-ID: <4@x>\nDate: 3 Dec 1985 00:00:00 GMT\nPosted: Tue Dec  3 10:30:00 1985\n\nx"),
+    ]
+    raw = read_mbox_messages(mbox_records(spark, mbox_rows)).unionByName(read_spool_articles(spool_files(spark, spool_rows)))
+    msgs = messages.header_messages(raw, zones(spark))
+    feed = messages.feed_messages(
+        spark.createDataFrame(
+            [("g", 1, "s", "a", "1 Jan 2000 10:00:00 PST", "<f@x>", None, 1, 1, None),
+             ("g", 2, "s", "a", None, "<g@x>", None, 1, 1, None)],
+            "newsgroup string, position long, subject string, sender string, date string, msg_id string, "
+            "references string, bytes long, lines long, xref string",
+        ),
+        zones(spark),
+    )
+    got = {(r.source_kind, r.chosen): (r.messages, r.repaired, r.zone_named) for r in date_quality(msgs, feed).collect()}
+    assert got == {
+        ("mbox", "Date"): (1, 1, 0),
+        ("mbox", "NNTP-Posting-Date"): (1, 0, 1),
+        ("mbox", "none"): (1, 0, 0),
+        ("spool", "Posted"): (1, 0, 0),
+        ("feed", "date"): (1, 0, 1),
+        ("feed", "none"): (1, 0, 0),
+    }
