@@ -57,14 +57,16 @@ def stored_messages(messages: DataFrame, stored_headers: DataFrame, order_cols:
     """Accepted messages that are new to their newsgroup, one per id (the first in arrival order).
 
     Only the columns the archive tables need (and the raw content, for late body decoding) are
-    carried through the deduplicating shuffle.
+    carried through the deduplicating shuffle. Copies are collapsed first, with map-side partial
+    aggregation, so an id repeated millions of times never reaches one task whole; the stored ids
+    are then removed from the unique survivors (an id is stored or not as a whole, so the order of
+    the two steps does not change the result).
     """
     order = order_cols or ["source_name", "position"]
     accepted = messages.filter(F.col("accepted"))
-    fresh = dedupe.new_messages(accepted, stored_headers)
     wanted = [c for c in KEPT_COLUMNS + order + CARRIED_COLUMNS if c != "copies"]
-    fresh = fresh.select(*dict.fromkeys(c for c in wanted if c in fresh.columns))
-    return dedupe.first_copies(fresh, order)
+    accepted = accepted.select(*dict.fromkeys(c for c in wanted if c in accepted.columns))
+    return dedupe.new_messages(dedupe.first_copies(accepted, order), stored_headers)
 
 
 def with_body(messages: DataFrame) -> DataFrame:

@@ -28,8 +28,13 @@ def new_mbox_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_mbox_copies(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (newsgroup, msg_id) of the new mbox messages: the first copy and the copy count."""
-    return dedupe.dedupe_keys(_new_mbox(Inputs(spark, root)))
+    """One row per (newsgroup, msg_id) of the new mbox messages: the first copy and the copy count.
+
+    Copies are collapsed before stored ids are removed, so a heavily repeated id is combined map-side.
+    """
+    inputs = Inputs(spark, root)
+    accepted = inputs.mbox().filter(F.col("accepted"))
+    return dedupe.new_messages(dedupe.dedupe_keys(accepted), inputs.table("archive_headers"))
 
 
 def _kept(inputs: Inputs) -> DataFrame:

@@ -20,8 +20,8 @@ def merge_sources(messages: list[DataFrame], stored_headers: DataFrame) -> DataF
     for m in messages[1:]:
         union = union.unionByName(m.select(*COLUMNS))
     union = union.filter(F.col("accepted") & F.col("newsgroup").isNotNull()).withColumn("_kind", kind_order())
-    fresh = dedupe.new_messages(union, stored_headers)
-    winners = dedupe.dedupe_keys(fresh, MERGE_ORDER)
+    # Collapse copies first (partial aggregation before the shuffle), then drop stored ids.
+    winners = dedupe.new_messages(dedupe.dedupe_keys(union, MERGE_ORDER), stored_headers)
     kinds = F.element_at(F.array(F.lit("mbox"), F.lit("spool"), F.lit("feed")), F.col("_kind") + 1)
     winners = winners.withColumn("source_kind", kinds)
     numbered = dictionaries.assign_ids(winners, stored_headers, MERGE_ORDER)

@@ -79,8 +79,8 @@ def load_counts(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:
     with_group = materialize(
         messages.filter(F.col("newsgroup").isNotNull()).select("newsgroup", "source_kind", "msg_id", "accepted")
     )
-    fresh = dedupe.new_messages(with_group.filter(F.col("accepted")), stored_headers)
-    firsts = fresh.select("source_kind", "newsgroup", "msg_id").distinct()
+    firsts = with_group.filter(F.col("accepted")).select("source_kind", "newsgroup", "msg_id").distinct()
+    firsts = dedupe.new_messages(firsts, stored_headers)
     stored = firsts.groupBy("newsgroup", "source_kind").agg(F.count(F.lit(1)).alias("stored"))
     counts = with_group.groupBy("newsgroup", "source_kind").agg(
         F.count(F.lit(1)).alias("incoming"), F.count_if(F.col("accepted")).alias("accepted")
