@@ -157,7 +157,11 @@ def duplicate_breakdown(mbox: DataFrame, mbox_records: DataFrame, stored_headers
 
     A message whose id is archived for its group counts as archived. Of the rest, the first copy of
     each id is stored; a later one whose record bytes equal an earlier record of the group (same
-    SHA-256) is verbatim; any other later copy is a repost.
+    SHA-256) is verbatim; any other later copy is a repost. Equal records share their id, so among
+    the unarchived rows of a group: stored = distinct ids, verbatim = rows - distinct records and
+    reposts = distinct records - distinct ids. One aggregation computes all of it; its distinct counts
+    are planned as aggregations on (group, id) and (group, record), partial before the shuffle, so
+    neither a large group nor a heavily repeated id lands whole in one task.
     """
     hashes = mbox_records.select(
         F.col("file_path").alias("source_name"), "position", F.sha2("record", 256).alias("_rec")
@@ -166,35 +170,20 @@ def duplicate_breakdown(mbox: DataFrame, mbox_records: DataFrame, stored_headers
         hashes, ["source_name", "position"]
     )
     archived_keys = stored_headers.select("newsgroup", "msg_id").distinct().withColumn("_archived", F.lit(True))
-    # Written once: the branches below (first copies, first records, totals) all read it.
-    acc = materialize(acc.join(archived_keys, ["newsgroup", "msg_id"], "left").withColumn(
-        "_archived", F.coalesce("_archived", F.lit(False))
-    ))
-    arrival = F.struct("source_name", "position")
-    fresh = acc.filter(~F.col("_archived"))
-    first_id = fresh.groupBy("newsgroup", "msg_id").agg(F.min(arrival).alias("_first_id"))
-    first_rec = fresh.groupBy("newsgroup", "_rec").agg(F.min(arrival).alias("_first_rec"))
-    fresh = fresh.join(first_id, ["newsgroup", "msg_id"]).join(first_rec, ["newsgroup", "_rec"])
-    me = F.struct("source_name", "position")
-    kind = (
-        F.when(me == F.col("_first_id"), "stored")
-        .when(me != F.col("_first_rec"), "verbatim")
-        .otherwise("repost")
-    )
-    fresh_counts = fresh.groupBy("newsgroup").agg(
-        F.count_if(kind == "stored").alias("stored"),
-        F.count_if(kind == "verbatim").alias("verbatim"),
-        F.count_if(kind == "repost").alias("reposts"),
-    )
-    totals = acc.groupBy("newsgroup").agg(
-        F.count(F.lit(1)).alias("accepted"), F.count_if("_archived").alias("archived")
-    )
-    out = totals.join(fresh_counts, "newsgroup", "left")
-    return out.select(
+    acc = acc.join(archived_keys, ["newsgroup", "msg_id"], "left")
+    fresh = F.col("_archived").isNull()
+    counts = acc.groupBy("newsgroup").agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(~fresh).alias("archived"),
+        F.count_if(fresh).alias("_rows"),
+        F.count_distinct(F.when(fresh, F.col("msg_id"))).alias("_ids"),
+        F.count_distinct(F.when(fresh, F.col("_rec"))).alias("_recs"),
+    )
+    return counts.select(
         "newsgroup", "accepted", "archived",
-        F.coalesce("verbatim", F.lit(0)).cast("long").alias("verbatim"),
-        F.coalesce("reposts", F.lit(0)).cast("long").alias("reposts"),
-        F.coalesce("stored", F.lit(0)).cast("long").alias("stored"),
+        (F.col("_rows") - F.col("_recs")).cast("long").alias("verbatim"),
+        (F.col("_recs") - F.col("_ids")).cast("long").alias("reposts"),
+        F.col("_ids").cast("long").alias("stored"),
     )
 
 
