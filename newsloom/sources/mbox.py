@@ -37,10 +37,16 @@ def read_mbox_messages(mbox_records: DataFrame) -> DataFrame:
 def read_mbox_files(spark: SparkSession, root: str, glob: str = "*.mbox.gz") -> DataFrame:
     """Landed mbox records ``(file_path, position, record)`` read from mbox files under ``root``.
 
-    The text source splits on ``\\nFrom `` and decompresses gzip itself (a gzip file is one task, so
-    parallelism comes from many files). The first chunk of a file keeps its ``From `` prefix and later
-    chunks lose it to the separator, so it is put back; a preamble before the first envelope line is
-    dropped. Positions are 1-based in file order, numbered by a window over one file's keys.
+    The text source splits on ``\nFrom `` and decompresses gzip itself (a gzip file is one task, so
+    parallelism comes from many files; plain files are split). The first chunk of a file keeps its
+    ``From `` prefix and later chunks lose it to the separator, so it is put back; a preamble before
+    the first envelope line is dropped.
+
+    Positions are 1-based in file order without a window over a whole file: each split of a file is
+    read in order by one task, so a chunk's rank within its split follows from its row id, and a small
+    table with one row per split supplies the offset of the earlier splits and marks a file's first
+    and last chunk. The scan is evaluated twice (splits table and rows) instead of shuffling every
+    record of a large file into one task.
     """
     chunks = (
         spark.read.option("lineSep", "\nFrom ")
@@ -54,16 +60,31 @@ def read_mbox_files(spark: SparkSession, root: str, glob: str = "*.mbox.gz") ->
             F.col("value").cast("binary").alias("_chunk"),
         )
     )
-    in_file = Window.partitionBy("file_path").orderBy("_block", "_seq")
-    chunks = chunks.withColumn("_n", F.row_number().over(in_file)).withColumn(
-        "_last", F.count(F.lit(1)).over(Window.partitionBy("file_path")) == F.col("_n")
-    )
     has_envelope = F.substring("_chunk", 1, 5) == F.lit(_FROM)
-    kept = chunks.filter((F.col("_n") > 1) | has_envelope)
-    body = F.when(F.col("_n") == 1, F.col("_chunk")).otherwise(F.concat(F.lit(_FROM), F.col("_chunk")))
-    record = F.when(F.col("_last"), body).otherwise(F.concat(body, F.lit(bytearray(b"\n"))))
-    return kept.select(
+    splits = chunks.groupBy("file_path", "_block").agg(
+        F.min("_seq").alias("_first_seq"),
+        F.max("_seq").alias("_last_seq"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(has_envelope, F.col("_seq")).alias("_opens"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("_block")
+    preamble = F.when((F.col("_block") == 0) & ~F.col("_opens"), 1).otherwise(0)
+    splits = splits.select(
         "file_path",
-        F.row_number().over(in_file).cast("long").alias("position"),
-        record.alias("record"),
+        "_block",
+        "_first_seq",
+        "_last_seq",
+        preamble.alias("_dropped"),
+        F.coalesce(F.sum(F.col("_n") - preamble).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_before"),
+        (F.lead("_block").over(in_file).isNull()).alias("_last_split"),
     )
+    # The splits table has one row per file split; AQE broadcasts it once its real size is known.
+    joined = chunks.join(splits, ["file_path", "_block"])
+    first_of_file = (F.col("_block") == 0) & (F.col("_seq") == F.col("_first_seq"))
+    last_of_file = F.col("_last_split") & (F.col("_seq") == F.col("_last_seq"))
+    kept = joined.filter(~(first_of_file & (F.col("_dropped") == 1)))
+    position = F.col("_before") + F.col("_seq") - F.col("_first_seq") + 1 - F.col("_dropped")
+    body = F.when(first_of_file, F.col("_chunk")).otherwise(F.concat(F.lit(_FROM), F.col("_chunk")))
+    record = F.when(last_of_file, body).otherwise(F.concat(body, F.lit(bytearray(b"\n"))))
+    return kept.select("file_path", position.cast("long").alias("position"), record.alias("record"))

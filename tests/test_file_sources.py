@@ -58,3 +58,17 @@ def test_overview_dumps_and_catalog_file(spark, tmp_path):
     got = {r.newsgroup: r.description for r in read_group_catalog_file(spark, str(catalog)).collect()}
     assert got["comp.lang.c"].startswith("The C language.")
     assert set(got) == {"comp.lang.c", "misc.test"}
+
+
+def test_plain_mbox_split_across_tasks_keeps_file_order(spark, tmp_path):
+    messages = [b"From n%d Mon Aug 11 22:15:34 2008\nSubject: s%d\n\n%s\n" % (i, i, b"x" * (i % 50)) for i in range(400)]
+    (tmp_path / "comp.big.mbox").write_bytes(b"leading junk\n" + b"".join(messages))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_mbox_files(spark, str(tmp_path), glob="*.mbox")
+        assert df.rdd.getNumPartitions() > 1
+        rows = {r.position: bytes(r.record) for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {i + 1: m for i, m in enumerate(messages)}
