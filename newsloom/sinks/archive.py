@@ -27,15 +27,17 @@ def _table_path(root: str, table: str) -> str:
 def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> str:
     """Write every table of one batch, then publish it. Returns the attempt id.
 
-    Each table is written partitioned by ``newsgroup`` when it has that column. The marker row
+    The five archive tables are written partitioned by ``newsgroup``; control tables written with
+    them (rejects, source state, held-back rows) are partitioned by batch only. The marker row
     ``(batch_id, attempt, tables, published_at)`` is appended only after all writes succeeded.
     """
     # A letter prefix keeps partition type inference from reading the attempt as a number.
     attempt = "a" + uuid.uuid4().hex
     for name, df in tables.items():
         tagged = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
-        partitions = ["batch_id", "attempt"] + (["newsgroup"] if "newsgroup" in df.columns else [])
-        if "newsgroup" in df.columns:
+        by_group = name in ARCHIVE_TABLES and "newsgroup" in df.columns
+        partitions = ["batch_id", "attempt"] + (["newsgroup"] if by_group else [])
+        if by_group:
             # Gather each group's rows into few tasks so a batch writes few files per group; AQE
             # splits a group too large for one task and merges small ones.
             tagged = tagged.hint("rebalance", "newsgroup")
@@ -62,13 +64,18 @@ def read_published(spark: SparkSession, root: str, table: str, schema: StructTyp
     partition columns lets dynamic partition pruning skip unpublished attempts. A table that has no
     rows yet reads as empty with ``schema`` (when given).
     """
+    full = None
+    if schema is not None:
+        extra = [StructField("batch_id", LongType()), StructField("attempt", StringType())]
+        full = StructType([f for f in schema.fields if f.name not in ("batch_id", "attempt")] + extra)
     try:
-        rows = spark.read.parquet(_table_path(root, table))
+        # With a schema, partition values (a newsgroup such as "2000") keep their declared types.
+        reader = spark.read if full is None else spark.read.schema(full)
+        rows = reader.parquet(_table_path(root, table))
     except AnalysisException:
-        if schema is None:
+        if full is None:
             raise
-        fields = list(schema.fields) + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
-        rows = spark.createDataFrame([], StructType(fields))
+        rows = spark.createDataFrame([], full)
     return rows.join(F.broadcast(published_batches(spark, root)), on=["batch_id", "attempt"], how="left_semi")
 
 
