@@ -1,4 +1,4 @@
-"""The shared tail of every load: new ids only, first copy wins, dictionaries, ids, refs and bodies.
+"""The shared tail of every load: first copy wins, new ids only, dictionaries, ids, refs and bodies.
 
 Input is the message model of ``plans.messages``. Output is one batch of the five archive tables
 plus the rejects. Bodies are decoded only for messages that survive deduplication.
@@ -117,8 +117,8 @@ def build_batch(
     ``bodies`` (``newsgroup, msg_id, body``) replaces MIME decoding for feed loads, whose bodies come
     from fetched lines; messages that already carry a ``body`` keep it; otherwise bodies are decoded
     from each stored message's content, after deduplication. The numbered messages are written once
-    and every table, the two dictionaries included, derives from that copy. ``deduplicated`` says the messages are already the accepted, new first copies
-    (as ``stored_messages`` gives them).
+    and every table, the two dictionaries included, derives from that copy. ``deduplicated`` says the
+    messages are already the accepted, new first copies (as ``stored_messages`` gives them).
     """
     order = order_cols or ["source_name", "position"]
     kept = messages if deduplicated else stored_messages(messages, stored_headers, order)
