@@ -72,3 +72,25 @@ def test_plain_mbox_split_across_tasks_keeps_file_order(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == {i + 1: m for i, m in enumerate(messages)}
+
+
+def test_group_keys_and_export_refuses_shared_keys(spark):
+    import pytest
+
+    from newsloom.plans.catalog_jobs import export_jdbc, table_keys
+
+    # Made-up group names chosen to collide once made table-safe.
+    names = spark.createDataFrame(
+        [("comp.lang.c++",), ("comp.lang.c--",), ("alt.café",), ("x" * 50,), ("Sci.Big ",), ("misc.c\bx",)],
+        "newsgroup string",
+    )
+    got = {r.newsgroup: (r.group_key, r.collides) for r in table_keys(names).collect()}
+    assert got["comp.lang.c++"] == ("comp_lang_c__", True)
+    assert got["comp.lang.c--"] == ("comp_lang_c__", True)
+    assert got["alt.café"] == ("alt_caf", False)
+    assert got["x" * 50] == ("x" * 45, False)
+    assert got["Sci.Big "] == ("sci_big", False)
+    assert got["misc.c\bx"] == ("misc_x", False)
+    headers = spark.createDataFrame([("comp.lang.c++", 1), ("comp.lang.c--", 1)], "newsgroup string, id long")
+    with pytest.raises(ValueError):
+        export_jdbc({"headers": headers}, "jdbc:unused:nowhere", {})

@@ -120,3 +120,14 @@ def test_stream_rate_counts_late_rows(spark, sf_small, tmp_path):
     got = stream_rate(spark, str(landing), glob="log-*.parquet", work=str(tmp_path / "rate"), files_per_trigger=1)
     want = minute_counts(log)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_overview_stream_equals_feed_batch(spark, sf_tiny, tmp_path):
+    """The overview dump read as a stream gives the feed sync's rows with saved progress ignored."""
+    from newsloom.plans.feed_jobs import feed_batch
+    from newsloom.plans.inputs import DEFAULT_PROCESSED_AT
+    from newsloom.streaming.ingest import stream_overview
+
+    batch, _, _ = feed_batch(Inputs(spark, sf_tiny), DEFAULT_PROCESSED_AT, resume=False)
+    streamed = stream_overview(spark, sf_tiny, sf_tiny, glob="overview_rows.parquet", work=str(tmp_path / "w"))
+    assert _rows(streamed) == _rows(batch.headers)
