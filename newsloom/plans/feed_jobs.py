@@ -13,7 +13,7 @@ from newsloom.functions import text
 from newsloom.operators.sequence import next_in_order, running_sum_before
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import publish_batch
+from newsloom.plans.publish import current_state, publish_batch, stored_headers
 from newsloom.operators.lookup import broadcast_if_small
 from newsloom.plans.state_jobs import STATE_BROADCAST_ROWS, feed_groups, upsert_state
 from newsloom.session import scratch_path
@@ -139,15 +139,21 @@ def resumed_records(feed_messages: DataFrame, selected: DataFrame, state: DataFr
     return joined.filter(F.col("_saved").isNull() | (F.col("position") > F.col("_saved"))).drop("_saved")
 
 
-def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
-    """The archive rows of one feed sync, the rows held back by the empty-body gate, and the state rows."""
+def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, headers: DataFrame | None = None,
+               state: DataFrame | None = None) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
+    """The archive rows of one feed sync, the rows held back by the empty-body gate, and the state rows.
+
+    ``headers`` and ``state`` default to the landed archive headers and source state; a sync into a
+    published archive passes what that archive already holds.
+    """
+    headers = inputs.table("archive_headers") if headers is None else headers
+    state = inputs.table("source_state") if state is None else state
     selected = feed_groups(inputs.table("active_groups"))
     msgs = inputs.feed()
     if resume:
-        msgs = resumed_records(msgs, selected, inputs.table("source_state"))
+        msgs = resumed_records(msgs, selected, state)
     else:
         msgs = msgs.join(selected.select("newsgroup"), "newsgroup", "left_semi")
-    headers = inputs.table("archive_headers")
     kept = archive_load.stored_messages(msgs, headers)
     bodies = assemble(inputs.table("body_lines"), kept.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct())
     with_body = kept.join(
@@ -165,8 +171,7 @@ def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True) -
     progress = read.join(selected.select("newsgroup", F.col("last").alias("total")), "newsgroup").select(
         F.col("newsgroup").alias("source_name"), "newsgroup", "position", "total"
     )
-    state = upsert_state(inputs.table("source_state"), progress, processed_at)
-    return batch, held, state
+    return batch, held, upsert_state(state, progress, processed_at)
 
 
 def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
@@ -175,7 +180,8 @@ def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None,
     (archive tables, held-back rows, updated state and backfilled bodies); returns the header rows."""
     inputs = Inputs(spark, root)
     target = archive_root or scratch_path(spark, "feed-archive")
-    batch, held, state = feed_batch(inputs, processed_at)
+    stored = stored_headers(spark, inputs, target, batch_id)
+    batch, held, state = feed_batch(inputs, processed_at, headers=stored, state=current_state(spark, inputs, target, batch_id))
     backfilled = backfill(spark, inputs, f"{target}/backfill-{batch_id}")
     extra = {"held_back": held, "source_state": state, "backfill": backfilled}
     return publish_batch(spark, batch, extra, target, batch_id)

@@ -11,10 +11,9 @@ from newsloom.operators import dedupe, dictionaries
 from newsloom.plans import archive_load
 from newsloom.plans import messages
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import publish_batch, written_row_counts
+from newsloom.plans.publish import current_state, publish_batch, stored_headers, written_row_counts
 from newsloom.plans.state_jobs import after_checkpoint, mbox_progress, upsert_state
 from newsloom.session import scratch_path
-from newsloom.sinks import archive
 
 
 def _new_mbox(inputs: Inputs) -> DataFrame:
@@ -60,31 +59,6 @@ def mbox_header_ids(spark: SparkSession, root: str) -> DataFrame:
     return with_ids.select("newsgroup", "msg_id", "id")
 
 
-def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
-    """Headers stored so far: the landed archive plus every batch published under ``archive_root``
-    except ``batch_id`` itself, so rewriting a batch replaces its rows instead of finding them stored."""
-    base = inputs.table("archive_headers").select(*archive_load.HEADER_COLUMNS)
-    if archive_root is None or not archive.has_published(spark, archive_root):
-        return base
-    published = archive.read_published(spark, archive_root, "headers", base.schema)
-    if batch_id is not None:
-        published = published.filter(F.col("batch_id") != F.lit(int(batch_id)))
-    return base.unionByName(published.select(*archive_load.HEADER_COLUMNS))
-
-
-def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
-    """The source state of the latest published batch before ``batch_id``, else the landed table."""
-    if archive_root is None or not archive.has_published(spark, archive_root):
-        return inputs.table("source_state")
-    published = archive.read_published(spark, archive_root, "source_state")
-    if batch_id is not None:
-        published = published.filter(F.col("batch_id") < F.lit(int(batch_id)))
-    if published.limit(1).count() == 0:
-        return inputs.table("source_state")
-    newest = published.agg(F.max("batch_id").alias("batch_id"))
-    return published.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
-
-
 def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None,
                headers: DataFrame | None = None) -> archive_load.Batch:
     msgs = inputs.mbox() if mbox is None else mbox

@@ -59,3 +59,12 @@ def test_feed_sync_matches_brute_force(spark, sf_small, tmp_path):
     out = feed_jobs.ingest_feed(spark, sf_small, archive_root=str(tmp_path / "feed"))
     got = {(r.newsgroup, r.id): tuple(r)[2:] for r in out.collect()}
     assert got == want
+
+
+def test_second_sync_into_the_same_archive_adds_nothing(spark, sf_tiny, tmp_path):
+    archive = str(tmp_path / "feed")
+    first = feed_jobs.ingest_feed(spark, sf_tiny, archive_root=archive, batch_id=0)
+    assert first.count() > 0
+    assert feed_jobs.ingest_feed(spark, sf_tiny, archive_root=archive, batch_id=1).count() == 0
+    rewritten = feed_jobs.ingest_feed(spark, sf_tiny, archive_root=archive, batch_id=0)
+    assert sorted(map(tuple, rewritten.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
