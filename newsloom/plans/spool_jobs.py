@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import publish_batch
+from newsloom.plans.publish import current_state, publish_batch, stored_headers
 from newsloom.plans.state_jobs import upsert_state
+from newsloom.session import scratch_path
 
 
 def spool_state(spool: DataFrame) -> DataFrame:
@@ -24,13 +25,15 @@ def ingest_spool(spark: SparkSession, root: str, archive_root: str | None = None
     """The whole spool load to one published batch; returns the new header rows.
 
     Arrival order is the path (every spool position is 1). Permission files are skipped by the reader;
-    unparseable articles and articles without a usable newsgroup are written as rejects.
+    unparseable articles and articles without a usable newsgroup are written as rejects. Articles
+    already stored in the landed archive or in batches published under ``archive_root`` are skipped.
     """
     inputs = Inputs(spark, root)
+    target = archive_root or scratch_path(spark, "spool-archive")
     spool = inputs.spool()
-    batch = archive_load.build_batch(spool, inputs.table("archive_headers"), processed_at)
-    state = upsert_state(inputs.table("source_state"), spool_state(spool), processed_at)
-    return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="spool-archive")
+    batch = archive_load.build_batch(spool, stored_headers(spark, inputs, target, batch_id), processed_at)
+    state = upsert_state(current_state(spark, inputs, target, batch_id), spool_state(spool), processed_at)
+    return publish_batch(spark, batch, {"source_state": state}, target, batch_id)
 
 
 def ingest_spool_archive(spark: SparkSession, root: str) -> DataFrame:

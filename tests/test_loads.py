@@ -131,3 +131,11 @@ def test_overview_stream_equals_feed_batch(spark, sf_tiny, tmp_path):
     batch, _, _ = feed_batch(Inputs(spark, sf_tiny), DEFAULT_PROCESSED_AT, resume=False)
     streamed = stream_overview(spark, sf_tiny, sf_tiny, glob="overview_rows.parquet", work=str(tmp_path / "w"))
     assert _rows(streamed) == _rows(batch.headers)
+
+
+def test_spool_reload_adds_nothing(spark, sf_tiny, tmp_path):
+    from newsloom.plans import spool_jobs
+
+    archive = str(tmp_path / "spool")
+    assert spool_jobs.ingest_spool(spark, sf_tiny, archive_root=archive, batch_id=0).count() > 0
+    assert spool_jobs.ingest_spool(spark, sf_tiny, archive_root=archive, batch_id=1).count() == 0
