@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from newsloom.plans import archive_load
 from newsloom.plans.archive_load import HEADER_COLUMNS, Batch
 from newsloom.plans.inputs import Inputs
 from newsloom.session import scratch_path
@@ -67,13 +66,13 @@ def written_row_counts(spark: SparkSession, root: str, batch_id: int) -> DataFra
 def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
     """Headers stored so far: the landed archive plus every batch published under ``archive_root``
     except ``batch_id`` itself, so rewriting a batch replaces its rows instead of finding them stored."""
-    base = inputs.table("archive_headers").select(*archive_load.HEADER_COLUMNS)
+    base = inputs.table("archive_headers").select(*HEADER_COLUMNS)
     if archive_root is None or not archive.has_published(spark, archive_root):
         return base
     published = archive.read_published(spark, archive_root, "headers", base.schema)
     if batch_id is not None:
         published = published.filter(F.col("batch_id") != F.lit(int(batch_id)))
-    return base.unionByName(published.select(*archive_load.HEADER_COLUMNS))
+    return base.unionByName(published.select(*HEADER_COLUMNS))
 
 
 def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
