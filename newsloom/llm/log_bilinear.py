@@ -9,11 +9,13 @@ needs no sample of it: noise-contrastive estimation runs on the counts, with exa
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.col("text").cast("string")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """At most ``most`` of the words in ``counts``, by descending frequency: all those above a threshold.
+
+    The threshold is chosen first, so no more than the result comes to the driver.
+    """
+    thresholds = sorted({math.ceil(1.1**k) for k in range(420)})
+    reached = counts.agg(*[F.count_if(F.col("n") >= t).alias(str(t)) for t in thresholds]).first()
+    least = next(t for t, words in zip(thresholds, reached) if words <= most)
+    return counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def shared_class(word: bytes) -> int:
     """The class, counted from 0, of a word that has none of its own."""
     return zlib.crc32(word[-2:]) % SHARED_CLASSES
@@ -173,7 +186,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     training = chosen.filter(~F.col("held_out")).select("text")
     counts = materialize(word_counts(training))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    known = most_frequent(counts, KNOWN_WORDS)
     model = ClassModel([bytes(w) for w in known["word"]], known["n"].to_numpy(np.int64))
     model.table = train(class_counts(training, model)).ravel()
 

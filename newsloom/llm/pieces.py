@@ -6,12 +6,16 @@ long as the Python worker process and is emptied when it is full, so its size ne
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 # Entries a worker keeps, about 200 bytes each, and the longest piece worth keeping.
 MOST_PIECES = 600_000
 LONGEST_KEPT = 64
+# Pieces that are encoded in one call.
+PIECES_AT_ONCE = 1 << 15
 # Characters of text that are cut into pieces at a time.
 BLOCK_CHARS = 2_000_000
 
@@ -46,6 +50,18 @@ def blocks(texts: list[str], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
         yield block
 
 
+@contextmanager
+def cycle_search_paused():
+    """Keeps Python from searching for reference cycles: lists of pieces have none, and are long."""
+    searching = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searching:
+            gc.enable()
+
+
 class PieceMemory:
     """What a function makes of pieces of text, remembered between calls.
 
@@ -59,12 +75,18 @@ class PieceMemory:
 
     def encode(self, texts: list[list]) -> list[bytes]:
         """For each text, given as its pieces, the joined bytes of all its pieces."""
+        with cycle_search_paused():
+            return self._encode(texts)
+
+    def _encode(self, texts: list[list]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known.clear()
         found = [list(map(self.known.get, pieces)) for pieces in texts]
         open_texts = [at for at, values in enumerate(found) if None in values]
         fresh = list({piece for at in open_texts for piece, value in zip(texts[at], found[at]) if value is None})
-        self.known.update(zip(fresh, self.encode_many(fresh) if fresh else []))
+        for start in range(0, len(fresh), PIECES_AT_ONCE):
+            some = fresh[start : start + PIECES_AT_ONCE]
+            self.known.update(zip(some, self.encode_many(some)))
         for at in open_texts:
             found[at] = map(self.known.__getitem__, texts[at])
         joined = [b"".join(values) for values in found]

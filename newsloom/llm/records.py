@@ -79,7 +79,7 @@ class LibraryEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._pieces.encode([cut_at_spaces(text, self.special) for text in texts])
