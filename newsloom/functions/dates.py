@@ -30,7 +30,7 @@ _LAYOUTS = [
     # ctime: Mon d hh:mm:ss yyyy [zone]
     (rf"(?i)^\s*{_WEEKDAY}{_MONTH}\s+(\d{{1,2}})\s+{_TIME}\s+(\d{{4}}){_ZONE}\s*$", "$6|$1|$2|$3|$4|$5|$7"),
     # ISO 8601: yyyy-mm-dd[ T]hh:mm[:ss][zone]
-    (rf"(?i)^\s*(\d{{4}})-(\d{{2}})-(\d{{2}})(?:\s+|t){_TIME}{_ZONE}\s*$", "$1|$2|$3|$4|$5|$6|$7"),
+    (rf"(?i)^\s*{_WEEKDAY}(\d{{4}})-(\d{{2}})-(\d{{2}})(?:\s+|t){_TIME}{_ZONE}\s*$", "$1|$2|$3|$4|$5|$6|$7"),
 ]
 _MARK = "\u0001"
 _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"

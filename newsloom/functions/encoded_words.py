@@ -38,7 +38,7 @@ def _known(charset: str | None) -> str | None:
         return None
     try:
         codecs.lookup(name)
-    except LookupError:
+    except (ValueError, LookupError):
         return None
     return name
 
@@ -49,7 +49,7 @@ def _decode_bytes(data: bytes, charsets: list[str | None]) -> str:
             continue
         try:
             return data.decode(cs)
-        except (UnicodeDecodeError, LookupError):
+        except (ValueError, LookupError):
             continue
     return data.decode("iso-8859-1")
 
@@ -113,7 +113,11 @@ def decode_value(value: str | None, message_charset: str | None, bytes_view: boo
     text, ok = _plain(value[pos:], bytes_view)
     out.append(text)
     valid &= ok
-    return "".join(out), valid
+    decoded_text = "".join(out)
+    if any("\ud800" <= ch <= "\udfff" for ch in decoded_text):
+        # Half a surrogate pair is no text and can't be stored.
+        return "".join(ch for ch in decoded_text if ord(ch) < 128), False
+    return decoded_text, valid
 
 
 def needs_decoding(value: Column, bytes_view: bool = True) -> Column:

@@ -63,7 +63,9 @@ def split_header_fields(block: Column) -> Column:
     removed and the indent kept. Other lines split at the first colon: name trimmed, value without
     leading blanks and trailing CR. Lines without a colon are ignored.
     """
-    unfolded = F.regexp_replace(block, r"\r?\n([ \t])", "$1")
+    # Lines that are neither a field nor a continuation go first, so nothing is joined to them.
+    known = F.regexp_replace(block, r"(?dm)^[^ \t:\n][^:\n]*(?:\n|\z)", "")
+    unfolded = F.regexp_replace(known, r"\r?\n([ \t])", "$1")
     lines = F.split(unfolded, "\n")
     fields = F.filter(lines, lambda line: (F.instr(line, ":") > 0) & ~line.rlike(r"^[ \t]"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from newsloom.functions.headers import charset_param, field_count, last_field, payload_bytes
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FIELD_LINE = re.compile(rb"^[^ \t][^:\n]*:")
 _UTF8_NAMES = ["", "us-ascii", "ascii", "utf-8", "utf8", "x-user-defined", "unknown-8bit"]
@@ -35,7 +36,7 @@ def _decode_text(data: bytes, declared: str | None) -> str:
             continue
         try:
             return data.decode(cs)
-        except (UnicodeDecodeError, LookupError):
+        except (ValueError, LookupError):  # bytes that don't fit, an unknown name, or one with a NUL
             continue
     return data.decode("iso-8859-1")
 
@@ -76,6 +77,9 @@ def extract_body(content: bytes | None) -> str | None:
         body = _decode_text(data, part.get_content_charset())
     if body is None:
         return None
+    if _SURROGATE.search(body):
+        # Half a surrogate pair is no text and can't be stored, so only plain ASCII is kept.
+        body = "".join(ch for ch in body if ord(ch) < 128)
     return body.replace("\r\n", "\n").replace("\x00", "")
 
 

@@ -24,13 +24,16 @@ def build_dictionary(
     stored_id_col: str,
     id_col: str,
     order_cols: list[str] | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """New dictionary rows ``(newsgroup, <id_col>, <value_col>)`` for exact, case-sensitive values.
 
     Ids continue after the group's highest stored id, ranked by the arrival of each value's first
-    message. NULL values get no row.
+    message. NULL values get no row, nor do those that ``known`` (``newsgroup``, ``<value_col>``) holds.
     """
     order = order_cols or ["source_name", "position"]
+    if known is not None:
+        messages = messages.join(known, ["newsgroup", value_col], "left_anti")
     firsts = (
         messages.filter(F.col(value_col).isNotNull())
         .groupBy("newsgroup", value_col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import mime, text
 from newsloom.operators import dedupe, dictionaries
 from newsloom.plans import messages as msgs
+from newsloom.session import materialize
 
 HEADER_COLUMNS = [
     "newsgroup",
@@ -111,6 +112,7 @@ def build_batch(
     order_cols: list[str] | None = None,
     bodies: DataFrame | None = None,
     deduplicated: bool = False,
+    known: dict[str, DataFrame] | None = None,
 ) -> Batch:
     """Form the archive rows of one load.
 
@@ -118,22 +120,35 @@ def build_batch(
     from fetched lines; messages that already carry a ``body`` keep it; otherwise bodies are decoded
     from each stored message's content, after deduplication. The numbered messages are written once
     and every table, the two dictionaries included, derives from that copy. ``deduplicated`` says the
-    messages are already the accepted, new first copies (as ``stored_messages`` gives them).
+    messages are already the accepted, new first copies (as ``stored_messages`` gives them). ``known`` has
+    the ``subjects`` and ``senders`` that earlier batches stored, whose texts keep their ids.
     """
     order = order_cols or ["source_name", "position"]
     kept = messages if deduplicated else stored_messages(messages, stored_headers, order)
+    # Only keys are sorted for numbering. Bodies are decoded once, in the pass that writes the rows that
+    # every table below reads.
+    kept = materialize(kept)
+    key = ["newsgroup", "msg_id"]
+    numbered = dictionaries.assign_ids(kept.select(*dict.fromkeys(key + order)), stored_headers, order).select(*key, "id")
+    kept = kept.join(numbered.hint("shuffle_hash"), key)
     if bodies is not None:
-        kept = kept.join(bodies, on=["newsgroup", "msg_id"], how="left")
+        kept = kept.join(bodies, on=key, how="left")
     elif "body" not in kept.columns:
         kept = with_body(kept)
     extra = [c for c in order if c not in KEPT_COLUMNS]
-    kept = kept.select(*KEPT_COLUMNS, *extra, "body")
-    # Numbering writes the kept rows once (with their ids); every table below reads that copy.
-    with_ids = dictionaries.assign_ids(kept, stored_headers, order)
-    subjects = dictionaries.build_dictionary(with_ids, "subject", stored_headers, "subject_id", "subject_id", order)
-    senders = dictionaries.build_dictionary(with_ids, "sender", stored_headers, "sender_id", "sender_id", order)
-    joined = with_ids.join(subjects, on=["newsgroup", "subject"], how="left").join(
-        senders, on=["newsgroup", "sender"], how="left"
+    with_ids = materialize(kept.select(*KEPT_COLUMNS, *extra, "id", "body"))
+
+    def dictionary(value: str) -> tuple[DataFrame, DataFrame]:
+        """New rows for the column ``value``, and all rows that its texts can have."""
+        columns = ["newsgroup", f"{value}_id", value]
+        stored = known[f"{value}s"].select(*columns) if known else None
+        texts = stored.select("newsgroup", value) if known else None
+        new = dictionaries.build_dictionary(with_ids, value, stored_headers, f"{value}_id", f"{value}_id", order, texts)
+        return new, new.unionByName(stored) if known else new
+
+    (subjects, all_subjects), (senders, all_senders) = dictionary("subject"), dictionary("sender")
+    joined = with_ids.join(all_subjects, on=["newsgroup", "subject"], how="left").join(
+        all_senders, on=["newsgroup", "sender"], how="left"
     )
     headers = joined.select(
         "newsgroup",

@@ -14,7 +14,7 @@ from newsloom.operators.lookup import broadcast_if_small
 from newsloom.operators.sequence import next_in_order, running_sum_before
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_headers
+from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers
 from newsloom.plans.state_jobs import STATE_BROADCAST_ROWS, feed_groups, upsert_state
 from newsloom.session import scratch_path
 from newsloom.sources.overview import read_overview_records
@@ -122,7 +122,7 @@ def backfill(spark: SparkSession, inputs: Inputs, out_path: str) -> DataFrame:
     merged.write.mode("overwrite").partitionBy("newsgroup").parquet(out_path)
     written = spark.read.schema(merged.schema).parquet(out_path)
     out = targets.join(written, ["newsgroup", "id"], "left")
-    return out.select("newsgroup", "id", "msg_id", "body", (F.length("body") > 0).alias("filled"))
+    return out.select("newsgroup", "id", "msg_id", "body", F.coalesce(F.length("body") > 0, F.lit(False)).alias("filled"))
 
 
 def backfill_feed_bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -140,11 +140,11 @@ def resumed_records(feed_messages: DataFrame, selected: DataFrame, state: DataFr
 
 
 def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, headers: DataFrame | None = None,
-               state: DataFrame | None = None) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
+               state: DataFrame | None = None, known: dict[str, DataFrame] | None = None) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
     """The archive rows of one feed sync, the rows held back by the empty-body gate, and the state rows.
 
     ``headers`` and ``state`` default to the landed archive headers and source state; a sync into a
-    published archive passes what that archive already holds.
+    published archive passes what that archive already holds, with its subjects and senders as ``known``.
     """
     headers = inputs.table("archive_headers") if headers is None else headers
     state = inputs.table("source_state") if state is None else state
@@ -162,7 +162,7 @@ def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, h
     gated = gate(with_body)
     held = gated.filter("halted").select("newsgroup", "position", "msg_id", "empties_before")
     passing = gated.filter(~F.col("halted")).drop("empties_before", "halted")
-    batch = archive_load.build_batch(passing, headers, processed_at, deduplicated=True)
+    batch = archive_load.build_batch(passing, headers, processed_at, deduplicated=True, known=known)
     batch.bodies = batch.bodies.filter(F.col("body") != "")
     batch.rejects = msgs.filter(~F.col("accepted")).select(
         "source_kind", "source_name", "position", "newsgroup", "msg_id", "reject_reason"
@@ -181,7 +181,10 @@ def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None,
     inputs = Inputs(spark, root)
     target = archive_root or scratch_path(spark, "feed-archive")
     stored = stored_headers(spark, inputs, target, batch_id)
-    batch, held, state = feed_batch(inputs, processed_at, headers=stored, state=current_state(spark, inputs, target, batch_id))
+    batch, held, state = feed_batch(
+        inputs, processed_at, headers=stored, state=current_state(spark, inputs, target, batch_id),
+        known=stored_dictionaries(spark, target, batch_id),
+    )
     backfilled = backfill(spark, inputs, f"{target}/backfill-{batch_id}")
     extra = {"held_back": held, "source_state": state, "backfill": backfilled}
     return publish_batch(spark, batch, extra, target, batch_id)

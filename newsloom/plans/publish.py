@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from newsloom.plans.archive_load import HEADER_COLUMNS, Batch
@@ -75,14 +74,27 @@ def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None
     return base.unionByName(published.select(*HEADER_COLUMNS))
 
 
+def stored_dictionaries(spark: SparkSession, archive_root: str | None, batch_id: int | None = None) -> dict[str, DataFrame] | None:
+    """The ``subjects`` and ``senders`` published under ``archive_root`` except by ``batch_id`` itself; None
+    if nothing is published."""
+    if archive_root is None or not archive.has_published(spark, archive_root):
+        return None
+    found = {}
+    for name in ("subjects", "senders"):
+        value = name.removesuffix("s")
+        schema = StructType.fromDDL(f"newsgroup string, {value}_id long, {value} string")
+        rows = archive.read_published(spark, archive_root, name, schema)
+        found[name] = rows if batch_id is None else rows.filter(F.col("batch_id") != F.lit(int(batch_id)))
+    return found
+
+
 def current_state(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
     """The source state of the latest published batch before ``batch_id``, else the landed table."""
     if archive_root is None or not archive.has_published(spark, archive_root):
         return inputs.table("source_state")
-    try:
-        published = archive.read_published(spark, archive_root, "source_state")
-    except AnalysisException:
+    if not archive.has_table(spark, archive_root, "source_state"):
         return inputs.table("source_state")
+    published = archive.read_published(spark, archive_root, "source_state")
     if batch_id is not None:
         published = published.filter(F.col("batch_id") < F.lit(int(batch_id)))
     if published.limit(1).count() == 0:

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_headers
+from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers
 from newsloom.plans.state_jobs import upsert_state
 from newsloom.session import scratch_path
 
 
 def spool_state(spool: DataFrame) -> DataFrame:
-    """One progress row per newsgroup: the number of articles filed under it."""
+    """One progress row per newsgroup: the number of articles filed under it.
+
+    Sources are named ``spool:<newsgroup>``, since a feed keeps its article numbers under the plain name.
+    """
     counts = spool.filter(F.col("newsgroup").isNotNull()).groupBy("newsgroup").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.col("newsgroup").alias("source_name"), "newsgroup", F.col("n").alias("position"), F.col("n").alias("total"))
+    return counts.select(F.concat(F.lit("spool:"), "newsgroup").alias("source_name"), "newsgroup", F.col("n").alias("position"), F.col("n").alias("total"))
 
 
 def ingest_spool(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
@@ -31,7 +34,8 @@ def ingest_spool(spark: SparkSession, root: str, archive_root: str | None = None
     inputs = Inputs(spark, root)
     target = archive_root or scratch_path(spark, "spool-archive")
     spool = inputs.spool()
-    batch = archive_load.build_batch(spool, stored_headers(spark, inputs, target, batch_id), processed_at)
+    batch = archive_load.build_batch(spool, stored_headers(spark, inputs, target, batch_id), processed_at,
+                                     known=stored_dictionaries(spark, target, batch_id))
     state = upsert_state(current_state(spark, inputs, target, batch_id), spool_state(spool), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, target, batch_id)
 

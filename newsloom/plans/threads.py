@@ -16,7 +16,6 @@ from newsloom.plans.reports import message_set
 from newsloom.session import materialize
 
 NODE = ["newsgroup", "msg_id"]
-MAX_ROUNDS = 200
 
 
 def graph_nodes(messages: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     und = und.filter(F.col("a") != F.col("b")).distinct()
     und = materialize(und)
     labels = nodes.select(*NODE).distinct().select("newsgroup", F.col("msg_id").alias("a"), F.col("msg_id").alias("label"))
-    for round_no in range(1, MAX_ROUNDS + 1):
+    while True:
         via = und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "_nl"), ["newsgroup", "b"])
         best = via.groupBy("newsgroup", "a").agg(F.min("_nl").alias("_best"))
         step = labels.join(best, ["newsgroup", "a"], "left").select(
@@ -98,7 +97,7 @@ def depths(parent_rows: DataFrame) -> DataFrame:
     )
     state = materialize(state)
     pending_before = None
-    for round_no in range(1, MAX_ROUNDS + 1):
+    while True:
         targets = state.select(
             "newsgroup", F.col("msg_id").alias("_anc"), F.col("_anc").alias("_anc2"),
             F.col("_dist").alias("_dist2"), F.col("_done").alias("_done2"),

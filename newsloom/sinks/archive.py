@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
+
+from newsloom.session import path_exists
 
 ARCHIVE_TABLES = ["headers", "refs", "bodies", "subjects", "senders"]
 MARKERS = "_published"
@@ -60,28 +61,26 @@ def published_batches(spark: SparkSession, root: str) -> DataFrame:
 def read_published(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
     """Rows of ``table`` from published batch attempts only.
 
-    The marker table has one row per batch attempt, so it is small and broadcast; the semi join on the
-    partition columns lets dynamic partition pruning skip unpublished attempts. A table that has no
+    The marker table has one row per batch attempt; the semi join on the partition columns lets dynamic partition pruning skip unpublished attempts. A table that has no
     rows yet reads as empty with ``schema`` (when given).
     """
     full = None
     if schema is not None:
         extra = [StructField("batch_id", LongType()), StructField("attempt", StringType())]
         full = StructType([f for f in schema.fields if f.name not in ("batch_id", "attempt")] + extra)
-    try:
+    if full is not None and not path_exists(spark, _table_path(root, table)):
+        rows = spark.createDataFrame([], full)
+    else:
         # With a schema, partition values (a newsgroup such as "2000") keep their declared types.
         reader = spark.read if full is None else spark.read.schema(full)
         rows = reader.parquet(_table_path(root, table))
-    except AnalysisException:
-        if full is None:
-            raise
-        rows = spark.createDataFrame([], full)
-    return rows.join(F.broadcast(published_batches(spark, root)), on=["batch_id", "attempt"], how="left_semi")
+    return rows.join(published_batches(spark, root), on=["batch_id", "attempt"], how="left_semi")
 
 
 def has_published(spark: SparkSession, root: str) -> bool:
-    try:
-        spark.read.parquet(_table_path(root, MARKERS)).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return path_exists(spark, _table_path(root, MARKERS))
+
+
+def has_table(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether any batch has written ``table``."""
+    return path_exists(spark, _table_path(root, table))

@@ -22,7 +22,7 @@ from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch
 from newsloom.functions import groups
 from newsloom.plans.state_jobs import collapse_spaces, upsert_state
-from newsloom.session import scratch_path
+from newsloom.session import path_exists, scratch_path
 
 MBOX_SCHEMA = T.StructType(
     [
@@ -68,10 +68,17 @@ def _land_batches(stream: DataFrame, landed: str, checkpoint: str, on_batch=None
 
 
 def _read_landed(spark: SparkSession, landed: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(landed)
-    except Exception:
+    if not path_exists(spark, landed):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(landed)
+
+
+def _table_pattern(root: str, name: str) -> str:
+    """Where a stream finds a table that is one file or a folder of part files.
+
+    It is a pattern because a stream takes the path of a single file only in that form.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_mbox(
@@ -112,10 +119,9 @@ def stream_mbox(
 
 def latest_state(spark: SparkSession, state_dir: str, inputs: Inputs) -> DataFrame:
     """The source state written after the newest landed batch (the landed table before any batch)."""
-    try:
-        written = spark.read.parquet(state_dir)
-    except Exception:
+    if not path_exists(spark, state_dir):
         return inputs.table("source_state")
+    written = spark.read.parquet(state_dir)
     newest = written.agg(F.max("batch_id").alias("batch_id"))
     return written.join(newest, "batch_id", "left_semi").drop("batch_id")
 
@@ -133,7 +139,7 @@ def batch_progress(rows: DataFrame, previous: DataFrame) -> DataFrame:
 
 def stream_ingest_mbox(spark: SparkSession, root: str) -> DataFrame:
     """The mbox table read as a stream and appended to the archive exactly once."""
-    return stream_mbox(spark, root, root, glob="mbox_records.parquet")
+    return stream_mbox(spark, root, _table_pattern(root, "mbox_records"))
 
 
 def stream_overview(
@@ -164,7 +170,7 @@ def stream_overview(
 
 def stream_ingest_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview dumps read as a stream and loaded once per newsgroup and message id."""
-    return stream_overview(spark, root, root, glob="overview_rows.parquet")
+    return stream_overview(spark, root, _table_pattern(root, "overview_rows"))
 
 
 def stream_rate(
@@ -216,4 +222,4 @@ def stream_rate(
 
 def stream_ingest_rate(spark: SparkSession, root: str) -> DataFrame:
     """Messages handled per newsgroup per calendar minute, from the ingest log read as a stream."""
-    return stream_rate(spark, root, glob="ingest_log.parquet")
+    return stream_rate(spark, _table_pattern(root, "ingest_log"))
