@@ -81,15 +81,11 @@ class PieceMemory:
     def _encode(self, texts: list[list]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known.clear()
-        found = [list(map(self.known.get, pieces)) for pieces in texts]
-        open_texts = [at for at, values in enumerate(found) if None in values]
-        fresh = list({piece for at in open_texts for piece, value in zip(texts[at], found[at]) if value is None})
+        fresh = list(set().union(*texts).difference(self.known))
         for start in range(0, len(fresh), PIECES_AT_ONCE):
             some = fresh[start : start + PIECES_AT_ONCE]
             self.known.update(zip(some, self.encode_many(some)))
-        for at in open_texts:
-            found[at] = map(self.known.__getitem__, texts[at])
-        joined = [b"".join(values) for values in found]
+        joined = [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
         for piece in fresh:
             if len(piece) > LONGEST_KEPT:
                 del self.known[piece]
