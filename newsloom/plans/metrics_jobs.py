@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators.sequence import prefix_max_before
+from newsloom.operators.sequence import prefix_max_before, running_sum_before
 from newsloom.plans.inputs import Inputs
 from newsloom.session import scratch_path
 
@@ -56,29 +56,26 @@ def trailing_minute_samples(ingest_log: DataFrame, every: int = SAMPLE_EVERY) ->
     """A sample at each row whose position is divisible by ``every``: the group's row count with
     ``processed_at`` in ``[t - 60 s, t]``.
 
-    Instead of a window over a whole newsgroup, rows are keyed by ``(newsgroup, minute bucket)``. A
-    probe time ``t`` needs only the buckets of ``t - 60 s`` and ``t``, so each probe joins two small
-    buckets and the count is exact at microsecond precision.
+    The count is the difference of two running counts of the group: up to and with ``t``, and before
+    ``t - 60 s``. Rows of one instant are counted together first, so the cost grows with the log, not with
+    samples times rows.
     """
-    micros = F.unix_micros(F.col("processed_at"))
     samples = ingest_log.filter(F.col("position") % every == 0).select(
         "source_name", "newsgroup", "position", F.col("processed_at").alias("sampled_at")
     )
     probes = samples.select("newsgroup", F.unix_micros("sampled_at").alias("_t")).distinct()
-    probes = probes.withColumn(
-        "_bucket",
-        F.explode(
-            F.array(
-                F.floor((F.col("_t") - MINUTE_MICROS) / MINUTE_MICROS).cast("long"),
-                F.floor(F.col("_t") / MINUTE_MICROS).cast("long"),
-            )
-        ),
+    arrivals = ingest_log.groupBy("newsgroup", F.unix_micros("processed_at").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    # At one instant the start of a minute comes before the arrivals and its end after them.
+    none, start, end = F.lit(None).cast("long"), F.lit(0), F.lit(2)
+    edges = F.explode(F.array(
+        F.struct((F.col("_t") - MINUTE_MICROS).alias("_at"), start.alias("_turn")), F.struct(F.col("_t").alias("_at"), end.alias("_turn"))
+    )).alias("_edge")
+    events = arrivals.select("newsgroup", "_at", F.lit(1).alias("_turn"), "_n", none.alias("_t")).unionByName(
+        probes.select("newsgroup", "_t", edges).select("newsgroup", "_edge.*", F.lit(0).cast("long").alias("_n"), "_t")
     )
-    rows = ingest_log.select("newsgroup", micros.alias("_u"), F.floor(micros / MINUTE_MICROS).cast("long").alias("_bucket"))
-    matched = probes.join(rows, ["newsgroup", "_bucket"]).filter(
-        (F.col("_u") >= F.col("_t") - MINUTE_MICROS) & (F.col("_u") <= F.col("_t"))
-    )
-    counts = matched.groupBy("newsgroup", "_t").agg(F.count(F.lit(1)).alias("per_minute"))
+    running = running_sum_before(events, ["newsgroup"], "_at", ["_turn"], "_n", "_before", block_size=MINUTE_MICROS)
+    signed = F.when(F.col("_turn") == end, F.col("_before")).otherwise(-F.col("_before"))
+    counts = running.filter(F.col("_t").isNotNull()).groupBy("newsgroup", "_t").agg(F.sum(signed).alias("per_minute"))
     out = samples.withColumn("_t", F.unix_micros("sampled_at")).join(counts, ["newsgroup", "_t"], "left")
     return out.select(
         "source_name", "newsgroup", "position", F.coalesce("per_minute", F.lit(0)).cast("long").alias("per_minute"),

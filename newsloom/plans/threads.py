@@ -37,13 +37,14 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(newsgroup, msg_id, thread_id)``: the smallest msg_id of each node's connected component.
 
     Min-label propagation with shortcutting: every round each node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label. Edges are undirected pairs.
+    itself and its neighbours, then jumps to its label's label. Edges are undirected pairs. Nodes
+    without edges are their own component and take no part in the rounds.
     """
     pairs = edges.select("newsgroup", F.col("msg_id").alias("a"), F.col("ref_msg_id").alias("b"))
     und = pairs.unionByName(pairs.select("newsgroup", F.col("b").alias("a"), F.col("a").alias("b")))
     und = und.filter(F.col("a") != F.col("b")).distinct()
     und = materialize(und)
-    labels = nodes.select(*NODE).distinct().select("newsgroup", F.col("msg_id").alias("a"), F.col("msg_id").alias("label"))
+    labels = und.select("newsgroup", "a").distinct().withColumn("label", F.col("a"))
     while True:
         via = und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "_nl"), ["newsgroup", "b"])
         best = via.groupBy("newsgroup", "a").agg(F.min("_nl").alias("_best"))
@@ -59,7 +60,9 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = step.drop("_old")
         if changed == 0:
             break
-    return labels.select("newsgroup", F.col("a").alias("msg_id"), F.col("label").alias("thread_id"))
+    linked = labels.select("newsgroup", F.col("a").alias("msg_id"), F.col("label").alias("_label"))
+    found = nodes.select(*NODE).distinct().join(linked, NODE, "left")
+    return found.select(*NODE, F.coalesce("_label", "msg_id").alias("thread_id"))
 
 
 def threads(messages: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def depths(parent_rows: DataFrame) -> DataFrame:
 
     Each round doubles the distance covered: a node's ancestor becomes its ancestor's ancestor and the
     distances add. Nodes whose chain reaches a root stop changing; nodes on or below a cycle never
-    reach one, and get NULL once a round resolves no further node.
+    reach one, and get NULL once a round resolves no further node. Only unfinished nodes are written anew.
     """
     state = parent_rows.select(
         *NODE,
@@ -96,26 +99,24 @@ def depths(parent_rows: DataFrame) -> DataFrame:
         F.col("parent_id").isNull().alias("_done"),
     )
     state = materialize(state)
+    finished, moving = state.filter("_done"), state.filter(~F.col("_done"))
     pending_before = None
     while True:
-        targets = state.select(
+        targets = finished.unionByName(moving).select(
             "newsgroup", F.col("msg_id").alias("_anc"), F.col("_anc").alias("_anc2"),
             F.col("_dist").alias("_dist2"), F.col("_done").alias("_done2"),
         )
-        joined = state.join(targets, ["newsgroup", "_anc"], "left")
-        moving = ~F.col("_done")
-        state = joined.select(
-            *NODE,
-            "parent_id",
-            F.when(moving, F.col("_anc2")).otherwise(F.col("_anc")).alias("_anc"),
-            F.when(moving, F.col("_dist") + F.col("_dist2")).otherwise(F.col("_dist")).alias("_dist"),
-            (F.col("_done") | F.coalesce(F.col("_done2"), F.lit(False))).alias("_done"),
+        step = moving.join(targets, ["newsgroup", "_anc"]).select(
+            *NODE, "parent_id", F.col("_anc2").alias("_anc"), (F.col("_dist") + F.col("_dist2")).alias("_dist"),
+            F.col("_done2").alias("_done"),
         )
-        state = materialize(state)
-        pending = state.filter(~F.col("_done")).count()
+        step = materialize(step)
+        finished, moving = finished.unionByName(step.filter("_done")), step.filter(~F.col("_done"))
+        pending = moving.count()
         if pending == 0 or pending == pending_before:
             break
         pending_before = pending
+    state = finished.unionByName(moving)
     return state.select(
         *NODE, "parent_id",
         F.when(F.col("_done"), F.col("_dist")).alias("depth"),
