@@ -28,6 +28,7 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 # Bands are twice as wide as the usual fence for far outliers, so that unusual but clean prose stays.
 BAND_WIDTH = 6.0
 LEAST_GROUP = 100
+GROUP_PARTS = 64
 ROUNDING = 1e-9
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
@@ -155,7 +156,11 @@ def judge_documents(measured: DataFrame) -> DataFrame:
         low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
         reach = BAND_WIDTH * (high - low) + ROUNDING
         outside = outside | F.coalesce(~F.col(measure).between(low - reach, high + reach), F.lit(False))
-    joined = judged.join(bands.filter(F.col("group_size") >= LEAST_GROUP), ["band_lang", "band_length"], "left")
+    # Most texts may share one language and length, so each group is dealt out in parts that get its bands.
+    part = F.pmod(F.xxhash64("doc_id", "n_tokens", "word_chars"), F.lit(GROUP_PARTS)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("band_part")
+    bands = bands.filter(F.col("group_size") >= LEAST_GROUP).select("*", copies)
+    joined = judged.withColumn("band_part", part).join(bands, ["band_lang", "band_length", "band_part"], "left")
     return joined.select(*measured.columns, "base_failed", (~F.col("base_failed") & ~outside).alias("kept"))
 
 
