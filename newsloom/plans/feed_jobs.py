@@ -14,9 +14,9 @@ from newsloom.operators.lookup import broadcast_if_small
 from newsloom.operators.sequence import next_in_order, running_sum_before
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers
+from newsloom.plans.publish import current_state, publish_batch, stored_bodies, stored_dictionaries, stored_headers
 from newsloom.plans.state_jobs import STATE_BROADCAST_ROWS, feed_groups, upsert_state
-from newsloom.session import scratch_path
+from newsloom.session import materialize, scratch_path
 from newsloom.sources.overview import read_overview_records
 
 # A group's run stops storing articles once it has seen more than this many empty bodies.
@@ -58,10 +58,17 @@ def assemble_feed_bodies(spark: SparkSession, root: str) -> DataFrame:
     return assemble(inputs.table("body_lines"), overview_articles(inputs.table("overview_rows")))
 
 
-def gate(articles: DataFrame, limit: int = EMPTY_BODY_LIMIT) -> DataFrame:
-    """Add ``empties_before`` (earlier articles of the group, by position then id, with body '') and
-    ``halted`` (more than ``limit`` of them)."""
-    flagged = articles.withColumn("_empty", (F.col("body") == "").cast("long"))
+def with_fetched(articles: DataFrame, body_lines: DataFrame) -> DataFrame:
+    """Add ``fetched``: whether any line was fetched for ``raw_msg_id``. Without lines a body is empty."""
+    found = body_lines.select("newsgroup", F.col("msg_id").alias("raw_msg_id")).distinct().withColumn("fetched", F.lit(True))
+    joined = articles.join(found, ["newsgroup", "raw_msg_id"], "left")
+    return joined.withColumn("fetched", F.coalesce("fetched", F.lit(False)))
+
+
+def gate(articles: DataFrame, limit: int = EMPTY_BODY_LIMIT, empty: F.Column | None = None) -> DataFrame:
+    """Add ``empties_before`` (earlier articles of the group, by position then id, for which ``empty``
+    holds, by default those with body '') and ``halted`` (more than ``limit`` of them)."""
+    flagged = articles.withColumn("_empty", (F.col("body") == "" if empty is None else empty).cast("long"))
     counted = running_sum_before(flagged, ["newsgroup"], "position", ["msg_id"], "_empty", "empties_before")
     return counted.withColumn("halted", F.col("empties_before") > limit).drop("_empty")
 
@@ -70,9 +77,9 @@ def empty_body_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per newsgroup, which overview articles the empty-body limit holds back."""
     inputs = Inputs(spark, root)
     records = read_overview_records(inputs.table("overview_rows")).filter(F.col("msg_id").isNotNull())
-    bodies = assemble(inputs.table("body_lines"), overview_articles(inputs.table("overview_rows")))
-    articles = records.select("newsgroup", "position", "msg_id").join(bodies, ARTICLE, "left")
-    return gate(articles).select("newsgroup", "position", "msg_id", "empties_before", "halted")
+    articles = records.select("newsgroup", "position", "msg_id", F.col("msg_id").alias("raw_msg_id"))
+    gated = gate(with_fetched(articles, inputs.table("body_lines")), empty=~F.col("fetched"))
+    return gated.select("newsgroup", "position", "msg_id", "empties_before", "halted")
 
 
 def incoming_ids(feed_messages: DataFrame) -> DataFrame:
@@ -80,16 +87,23 @@ def incoming_ids(feed_messages: DataFrame) -> DataFrame:
     return feed_messages.filter(~F.col("synthetic")).select(*ARTICLE).distinct()
 
 
-def _targets(inputs: Inputs) -> DataFrame:
-    headers = inputs.table("archive_headers")
-    bodies = inputs.table("archive_bodies")
-    stored = headers.select("newsgroup", "id", "msg_id").join(incoming_ids(inputs.feed()), ARTICLE, "left_semi")
-    body_rows = bodies.select("newsgroup", "id", F.lit(True).alias("_has_row"), F.col("body").alias("_stored")).distinct()
-    joined = stored.join(body_rows, ["newsgroup", "id"], "left")
-    reason = F.when(F.col("_has_row").isNull(), "missing").when(F.col("_stored") == "", "empty")
+def backfill_targets(headers: DataFrame, bodies: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored articles among ``incoming`` (``newsgroup, msg_id``) without a body row or with an empty body.
+
+    ``bodies`` may hold several versions of a body; each is reduced to a flag before the shuffle.
+    """
+    stored = headers.select("newsgroup", "id", "msg_id").distinct().join(incoming, ARTICLE, "left_semi")
+    empty = F.coalesce(F.col("body") == "", F.lit(False))
+    flags = bodies.select("newsgroup", "id", empty.alias("_empty")).groupBy("newsgroup", "id").agg(F.min("_empty").alias("_empty"))
+    reason = F.when(F.col("_empty").isNull(), "missing").when(F.col("_empty"), "empty")
+    joined = stored.join(flags, ["newsgroup", "id"], "left")
     return joined.select("newsgroup", "id", "msg_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def _targets(inputs: Inputs) -> DataFrame:
+    return backfill_targets(inputs.table("archive_headers"), inputs.table("archive_bodies"), incoming_ids(inputs.feed()))
+
+
 def bodies_to_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Stored feed articles whose body is missing or empty."""
     return _targets(Inputs(spark, root))
@@ -105,10 +119,21 @@ def merge_bodies(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def _fetched_for_targets(inputs: Inputs, targets: DataFrame) -> DataFrame:
-    bodies = assemble(inputs.table("body_lines"), targets.select(*ARTICLE).distinct())
+    ids = targets.select(*ARTICLE).distinct()
+    bodies = assemble(inputs.table("body_lines").join(ids, ARTICLE, "left_semi"), ids)
     return targets.join(bodies, ARTICLE, "inner").select("newsgroup", "id", text.sanitize(F.col("body")).alias("body"))
 
 
+def refetched_bodies(inputs: Inputs, headers: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bodies that a backfill adds to an archive with these ``headers`` and ``bodies``, and a report with
+    every article that lacked one: ``newsgroup, id, msg_id, reason, filled``."""
+    targets = materialize(backfill_targets(headers, bodies, incoming_ids(inputs.feed())))
+    added = materialize(_fetched_for_targets(inputs, targets).filter(F.col("body") != ""))
+    filled = added.select("newsgroup", "id", F.lit(True).alias("filled"))
+    report = targets.join(filled, ["newsgroup", "id"], "left").withColumn("filled", F.coalesce("filled", F.lit(False)))
+    return added, report.select("newsgroup", "id", "msg_id", "reason", "filled")
+
+
 def upsert_bodies(spark: SparkSession, root: str) -> DataFrame:
     """The whole stored bodies table after merging freshly fetched backfill bodies."""
     inputs = Inputs(spark, root)
@@ -154,14 +179,17 @@ def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, h
         msgs = resumed_records(msgs, selected, state)
     else:
         msgs = msgs.join(selected.select("newsgroup"), "newsgroup", "left_semi")
-    kept = archive_load.stored_messages(msgs, headers)
-    bodies = assemble(inputs.table("body_lines"), kept.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct())
-    with_body = kept.join(
+    kept = materialize(archive_load.stored_messages(msgs, headers))
+    lines = inputs.table("body_lines")
+    keys = with_fetched(kept.select("newsgroup", "position", "msg_id", "raw_msg_id"), lines)
+    gated = materialize(gate(keys, empty=~F.col("fetched")))
+    held = gated.filter("halted").select("newsgroup", "position", "msg_id", "empties_before")
+    passing = gated.filter(~F.col("halted"))
+    fetched = passing.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct()
+    bodies = assemble(lines.join(fetched, ARTICLE, "left_semi"), fetched)
+    passing = kept.join(passing.select(*ARTICLE), ARTICLE, "left_semi").join(
         bodies.select("newsgroup", F.col("msg_id").alias("raw_msg_id"), "body"), ["newsgroup", "raw_msg_id"], "left"
     ).withColumn("body", F.coalesce(text.sanitize(F.col("body")), F.lit("")))
-    gated = gate(with_body)
-    held = gated.filter("halted").select("newsgroup", "position", "msg_id", "empties_before")
-    passing = gated.filter(~F.col("halted")).drop("empties_before", "halted")
     batch = archive_load.build_batch(passing, headers, processed_at, deduplicated=True, known=known)
     batch.bodies = batch.bodies.filter(F.col("body") != "")
     batch.rejects = msgs.filter(~F.col("accepted")).select(
@@ -177,7 +205,11 @@ def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, h
 def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
                 processed_at: dt.datetime = DEFAULT_PROCESSED_AT) -> DataFrame:
     """The whole feed sync: selected groups past their saved article numbers to a published batch
-    (archive tables, held-back rows, updated state and backfilled bodies); returns the header rows."""
+    (archive tables, held-back rows and updated state); returns the header rows.
+
+    Articles of earlier batches whose body is missing or empty get the fetched one in the same ``bodies``
+    table, and the table ``backfill`` reports them. Bodies that did not change are not written again.
+    """
     inputs = Inputs(spark, root)
     target = archive_root or scratch_path(spark, "feed-archive")
     stored = stored_headers(spark, inputs, target, batch_id)
@@ -185,8 +217,9 @@ def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None,
         inputs, processed_at, headers=stored, state=current_state(spark, inputs, target, batch_id),
         known=stored_dictionaries(spark, target, batch_id),
     )
-    backfilled = backfill(spark, inputs, f"{target}/backfill-{batch_id}")
-    extra = {"held_back": held, "source_state": state, "backfill": backfilled}
+    added, report = refetched_bodies(inputs, stored, stored_bodies(spark, inputs, target, batch_id))
+    batch.bodies = batch.bodies.unionByName(added)
+    extra = {"held_back": held, "source_state": state, "backfill": report}
     return publish_batch(spark, batch, extra, target, batch_id)
 
 

@@ -74,6 +74,18 @@ def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None
     return base.unionByName(published.select(*HEADER_COLUMNS))
 
 
+def stored_bodies(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
+    """``newsgroup, id, body`` of every version of every body stored so far, in the landed archive or by
+    any batch published under ``archive_root`` except ``batch_id`` itself."""
+    base = inputs.table("archive_bodies").select("newsgroup", "id", "body")
+    if archive_root is None or not archive.has_published(spark, archive_root):
+        return base
+    published = archive.read_published(spark, archive_root, "bodies", StructType.fromDDL(archive.SCHEMAS["bodies"]))
+    if batch_id is not None:
+        published = published.filter(F.col("batch_id") != F.lit(int(batch_id)))
+    return base.unionByName(published.select("newsgroup", "id", "body"))
+
+
 def stored_dictionaries(spark: SparkSession, archive_root: str | None, batch_id: int | None = None) -> dict[str, DataFrame] | None:
     """The ``subjects`` and ``senders`` published under ``archive_root`` except by ``batch_id`` itself; None
     if nothing is published."""
@@ -81,9 +93,7 @@ def stored_dictionaries(spark: SparkSession, archive_root: str | None, batch_id:
         return None
     found = {}
     for name in ("subjects", "senders"):
-        value = name.removesuffix("s")
-        schema = StructType.fromDDL(f"newsgroup string, {value}_id long, {value} string")
-        rows = archive.read_published(spark, archive_root, name, schema)
+        rows = archive.read_published(spark, archive_root, name, StructType.fromDDL(archive.SCHEMAS[name]))
         found[name] = rows if batch_id is None else rows.filter(F.col("batch_id") != F.lit(int(batch_id)))
     return found
 
