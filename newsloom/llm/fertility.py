@@ -1,18 +1,19 @@
 """Document quality by how a public vocabulary splits the text.
 
 Junk breaks into more and rarer tokens than prose of its language, or into the same few again and again.
-Characters per token, the share of byte tokens and the entropy of the tokens are compared with bands that
-the whole corpus sets for each language.
+Characters per token, the share of byte tokens and the entropy of the tokens are compared with stated
+limits for any text, and with narrower bands that the corpus sets for each language with enough texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from functools import lru_cache
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.pieces import PieceMemory, blocks
@@ -28,13 +29,17 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 # Bands are twice as wide as the usual fence for far outliers, so that unusual but clean prose stays.
 BAND_WIDTH = 6.0
 LEAST_GROUP = 100
+# Most symbols to a word, and most words equal to the one before, in clean text; one more is always allowed.
+MOST_SYMBOLS, MOST_SAME_WORDS = 0.2, 0.2
 GROUP_PARTS = 64
 ROUNDING = 1e-9
+# First bytes of UTF-8 letters from Greek on. Vocabularies have few pieces for many of these scripts.
+OTHER_SCRIPTS = bytes([*range(0xCE, 0xE2), *range(0xE3, 0xEE)])
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 MEASURE_SCHEMA = (
     "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " n_tokens long, chars_per_token double, byte_share double, entropy double"
+    " word_bytes long, n_other_script long, n_same_words long, n_tokens long, chars_per_token double, byte_share double, entropy double"
 )
 
 
@@ -124,24 +129,42 @@ def measure_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
                 words = [d.split() for d in data]
                 for d, w, ids in zip(data, words, vocab.encode(words)):
                     counts = text_counts(d, w)
-                    rows.append((*counts, len(ids), *token_measures(ids, counts[1], vocab.is_byte)))
-            columns = [pa.array(c, pa.int64() if k < 6 else pa.float64()) for k, c in enumerate(zip(*rows))]
+                    other = len(d) - len(d.translate(None, OTHER_SCRIPTS))
+                    rows.append((*counts, sum(map(len, w)), other, sum(map(eq, w, w[1:])), len(ids), *token_measures(ids, counts[1], vocab.is_byte)))
+            columns = [pa.array(c, pa.int64() if k < 9 else pa.float64()) for k, c in enumerate(zip(*rows))]
             if rows:
                 names = [part.split()[0] for part in MEASURE_SCHEMA.split(",")]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *columns], names)
+                yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "lang")), *columns], names)
 
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    text = F.col("text").cast("string")
+    chosen = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.col("lang").cast("string"))
     return chosen.mapInArrow(measure, MEASURE_SCHEMA)
 
 
+def stated_limits() -> dict[str, tuple[Column, Column]]:
+    """Least and greatest value of each measure in clean text of any language, wider for short texts.
+
+    Prose in Latin letters has more than 1.5 bytes to a token, numbers and random characters have fewer. In
+    other scripts a letter may take a token for each of its bytes. Entropy is limited in nats, since its
+    share of the possible falls with length.
+    """
+    n, log_n = F.greatest("n_tokens", F.lit(2)), F.log(F.greatest("n_tokens", F.lit(2)))
+    other = 2 * F.col("n_other_script") > F.col("word_chars")
+    latin_least = (1.5 - 4 / F.sqrt(n)) * F.col("word_chars") / F.greatest("word_bytes", F.lit(1))
+    return {
+        "chars_per_token": (F.when(other, 0.2).otherwise(latin_least), F.lit(float("inf"))),
+        "byte_share": (F.lit(0.0), F.when(other, 1.0).otherwise(0.2 + 8 / n)),
+        "entropy": (F.least(F.lit(0.5), 2.2 / log_n), 8 / log_n),
+    }
+
+
 def judge_documents(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
-    ``base_failed`` marks texts that are too short or repeat themselves. The others form groups of one
-    language and similar length, as short texts vary more. In each group a measure's band reaches
-    BAND_WIDTH times the distance of its quartiles beyond them, and a document outside any band is not
-    kept. A group of fewer than LEAST_GROUP documents has no bands, since its quartiles say too little.
-    Documents without a language are a language of their own.
+    ``base_failed`` marks texts that are too short or repeat themselves. Any other document must lie within
+    the stated limits, also of symbols and of words said twice in a row. Those of one language and similar length also form a group, as short texts vary more.
+    If a group has LEAST_GROUP texts or more, each measure has a band that reaches BAND_WIDTH times
+    the distance of its quartiles beyond them, and a document outside any band is not kept. Documents without a language are a language of their own.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumns({
@@ -151,11 +174,13 @@ def judge_documents(measured: DataFrame) -> DataFrame:
     })
     quartiles = [F.percentile_approx(m, [0.25, 0.75]).alias(f"{m}_quartiles") for m in MEASURES]
     bands = judged.filter(~F.col("base_failed")).groupBy("band_lang", "band_length").agg(F.count("*").alias("group_size"), *quartiles)
-    outside = F.lit(False)
+    outside = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words") + 1) | (F.col("n_same_words") > MOST_SAME_WORDS * F.col("n_words") + 1)
+    limits = stated_limits()
     for measure in MEASURES:
         low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
         reach = BAND_WIDTH * (high - low) + ROUNDING
-        outside = outside | F.coalesce(~F.col(measure).between(low - reach, high + reach), F.lit(False))
+        for least, most in (limits[measure], (low - reach, high + reach)):
+            outside = outside | F.coalesce(~F.col(measure).between(least, most), F.lit(False))
     # Most texts may share one language and length, so each group is dealt out in parts that get its bands.
     part = F.pmod(F.xxhash64("doc_id", "n_tokens", "word_chars"), F.lit(GROUP_PARTS)).cast("int")
     copies = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("band_part")

@@ -127,6 +127,34 @@ def test_bands_reject_junk_and_keep_prose(spark):
     assert fertility.good_documents(docs.limit(0)).count() == 0
 
 
+def invented_prose(rng, n_words=100):
+    syllables = ["the", "in", "er", "on", "and", "re", "sta", "ti"]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n_words))
+
+
+def kept_ids(spark, texts):
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    return {r.doc_id for r in fertility.good_documents(docs).collect()}
+
+
+def test_junk_is_rejected_at_any_table_size(spark):
+    rng = random.Random(9)
+    # Junk made up for the test: random signs, digits, pictures, menus and doubled words.
+    alphabets = ["#$%&*{}~^", "0123456789abcdef", [chr(c) for c in range(0x1F300, 0x1F600)]]
+    junk = [" ".join("".join(rng.choices(signs, k=9)) for _ in range(60)) for signs in alphabets]
+    words = invented_prose(rng).split()
+    junk += [" | ".join(words), "*** ".join(words), " ".join(w for w in words for _ in range(2))]
+    clean = [
+        "The old house at the end of the street had been empty for years and nobody knew who owned it.",
+        "Старый дом в конце улицы пустовал много лет, и никто в деревне не знал, кому он принадлежит.",
+        "በመንገዱ መጨረሻ ያለው አሮጌ ቤት ለብዙ ዓመታት ባዶ ነበር እና በመንደሩ ውስጥ ማንም ባለቤቱን አያውቅም ነበር",
+        "Ngôi nhà cũ ở cuối phố đã bỏ trống nhiều năm và không ai trong làng biết nó thuộc về ai",
+    ]
+    assert kept_ids(spark, [*junk, *clean]) == {6, 7, 8, 9}
+    prose = [invented_prose(rng, 150) for _ in range(300)]
+    assert kept_ids(spark, [*junk, *prose]) == set(range(6, 306))
+
+
 def test_scores_equal_counts_and_model_beats_them(spark, monkeypatch):
     rng = random.Random(6)
     rows = []
