@@ -32,13 +32,12 @@ LEAST_GROUP = 100
 # Most symbols to a word, and most words equal to the one before, in clean text; one more is always allowed.
 MOST_SYMBOLS, MOST_SAME_WORDS = 0.2, 0.2
 GROUP_PARTS = 64
-ROUNDING = 1e-9
 # First bytes of UTF-8 letters from Greek on. Vocabularies have few pieces for many of these scripts.
 OTHER_SCRIPTS = bytes([*range(0xCE, 0xE2), *range(0xE3, 0xEE)])
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 MEASURE_SCHEMA = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+    "doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " word_bytes long, n_other_script long, n_same_words long, n_tokens long, chars_per_token double, byte_share double, entropy double"
 )
 
@@ -134,10 +133,10 @@ def measure_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
             columns = [pa.array(c, pa.int64() if k < 9 else pa.float64()) for k, c in enumerate(zip(*rows))]
             if rows:
                 names = [part.split()[0] for part in MEASURE_SCHEMA.split(",")]
-                yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "lang")), *columns], names)
+                yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "lang", "text_hash")), *columns], names)
 
     text = F.col("text").cast("string")
-    chosen = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.col("lang").cast("string"))
+    chosen = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.col("lang").cast("string"), F.xxhash64(text).alias("text_hash"))
     return chosen.mapInArrow(measure, MEASURE_SCHEMA)
 
 
@@ -158,13 +157,25 @@ def stated_limits() -> dict[str, tuple[Column, Column]]:
     }
 
 
+def least_reach() -> dict[str, Column]:
+    """How far a band reaches beyond its quartiles at least, so that many like texts don't narrow it to
+    nothing and a few characters without a piece of their own, of up to four bytes each, don't decide."""
+    n = F.greatest("n_tokens", F.lit(1))
+    return {
+        "chars_per_token": 0.4 * F.col("chars_per_token_quartiles")[0] + 3 / F.sqrt(n),
+        "byte_share": 0.1 + 8 / n,
+        "entropy": 0.15 + 1 / F.sqrt(n),
+    }
+
+
 def judge_documents(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts that are too short or repeat themselves. Any other document must lie within
     the stated limits, also of symbols and of words said twice in a row. Those of one language and similar length also form a group, as short texts vary more.
-    If a group has LEAST_GROUP texts or more, each measure has a band that reaches BAND_WIDTH times
-    the distance of its quartiles beyond them, and a document outside any band is not kept. Documents without a language are a language of their own.
+    If a group has LEAST_GROUP distinct texts or more, each measure has a band that reaches BAND_WIDTH times
+    the distance of its quartiles beyond them, and a document outside any band is not kept. Copies of a text
+    count once in the quartiles. Documents without a language are a language of their own.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumns({
@@ -173,12 +184,13 @@ def judge_documents(measured: DataFrame) -> DataFrame:
         "band_length": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
     })
     quartiles = [F.percentile_approx(m, [0.25, 0.75]).alias(f"{m}_quartiles") for m in MEASURES]
-    bands = judged.filter(~F.col("base_failed")).groupBy("band_lang", "band_length").agg(F.count("*").alias("group_size"), *quartiles)
+    texts = judged.filter(~F.col("base_failed")).dropDuplicates(["band_lang", "band_length", "text_hash"])
+    bands = texts.groupBy("band_lang", "band_length").agg(F.count("*").alias("group_size"), *quartiles)
     outside = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words") + 1) | (F.col("n_same_words") > MOST_SAME_WORDS * F.col("n_words") + 1)
-    limits = stated_limits()
+    limits, reaches = stated_limits(), least_reach()
     for measure in MEASURES:
         low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
-        reach = BAND_WIDTH * (high - low) + ROUNDING
+        reach = F.greatest(BAND_WIDTH * (high - low), reaches[measure])
         for least, most in (limits[measure], (low - reach, high + reach)):
             outside = outside | F.coalesce(~F.col(measure).between(least, most), F.lit(False))
     # Most texts may share one language and length, so each group is dealt out in parts that get its bands.

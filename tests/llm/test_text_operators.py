@@ -137,6 +137,15 @@ def kept_ids(spark, texts):
     return {r.doc_id for r in fertility.good_documents(docs).collect()}
 
 
+def test_copies_and_one_rare_character_reject_no_prose(spark):
+    rng = random.Random(8)
+    prose = [invented_prose(rng) for _ in range(150)]
+    near_copies = [f"{prose[0]} {k}" for k in range(100, 400)]
+    marked = [f"{invented_prose(rng)} \u260e", f"{invented_prose(rng)} \u0175"]
+    texts = [*prose, *[prose[0]] * 400, *near_copies, *marked]
+    assert kept_ids(spark, texts) == set(range(len(texts)))
+
+
 def test_junk_is_rejected_at_any_table_size(spark):
     rng = random.Random(9)
     # Junk made up for the test: random signs, digits, pictures, menus and doubled words.
