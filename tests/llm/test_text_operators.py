@@ -46,6 +46,16 @@ def test_checksums_and_context_decide():
     assert not pii.find_spans("part 123-45-6789") and pii.find_spans("SSN 123-45-6789")[0].kind == "national_id"
 
 
+def test_account_numbers_of_all_countries_are_found_side_by_side():
+    # Made-up numbers in the published example formats.
+    numbers = [
+        "DE89370400440532013000", "GB29NWBK60161331926819", "UA213223130000026007233566001", "SA0380000000608010167519",
+        "AE070331234567890123456", "IL620108000000099999999", "BR1800360305000010009795493C1", "RS35260005601001611379",
+    ]
+    text = " ".join(["DE88370400440532013000", *numbers])
+    assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"] == numbers
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "write a@b.co now", 16), (2, None, 0), (2, "", 0)], "doc_id long, text string, n_chars long")
     assert sorted(map(tuple, pii.redacted(docs).collect()), key=repr) == sorted([(1, "write [EMAIL] now", 17), (2, None, None), (2, "", 0)], key=repr)
