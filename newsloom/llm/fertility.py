@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from newsloom.llm.pieces import PieceMemory, blocks
 from newsloom.llm.vocabularies import PIECE_BPE, vocabulary_file
@@ -114,10 +115,13 @@ def token_measures(ids: np.ndarray, n_chars: int, is_byte: np.ndarray) -> tuple[
     return n_chars / len(ids), float(is_byte[ids].mean()), float(-(share * np.log(share)).sum() / np.log(len(ids)))
 
 
-def measure_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def measure_documents(docs: DataFrame, path: str | None = None, carry: bool = False) -> DataFrame:
     """Counts and token measures of every row of ``docs`` (``doc_id``, ``text``, ``lang``); a null text
-    counts as empty."""
+    counts as empty. With ``carry`` the column ``document`` holds the whole row."""
     path = vocabulary_file(path, PIECE_BPE)
+    schema = StructType.fromDDL(MEASURE_SCHEMA)
+    names = schema.fieldNames()
+    carried = ["document"] if carry else []
 
     def measure(batches):
         vocab = vocabulary(path)
@@ -132,12 +136,15 @@ def measure_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
                     rows.append((*counts, sum(map(len, w)), other, sum(map(eq, w, w[1:])), len(ids), *token_measures(ids, counts[1], vocab.is_byte)))
             columns = [pa.array(c, pa.int64() if k < 9 else pa.float64()) for k, c in enumerate(zip(*rows))]
             if rows:
-                names = [part.split()[0] for part in MEASURE_SCHEMA.split(",")]
-                yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "lang", "text_hash")), *columns], names)
+                columns = [*map(batch.column, names[:3]), *columns, *map(batch.column, carried)]
+                yield pa.RecordBatch.from_arrays(columns, names + carried)
 
     text = F.col("text").cast("string")
-    chosen = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.col("lang").cast("string"), F.xxhash64(text).alias("text_hash"))
-    return chosen.mapInArrow(measure, MEASURE_SCHEMA)
+    chosen = [F.col("doc_id").cast("long"), text.alias("text"), F.col("lang").cast("string"), F.xxhash64(text).alias("text_hash")]
+    if carry:
+        chosen.append(F.struct(*docs.columns).alias("document"))
+        schema = StructType([*schema.fields, StructField("document", docs.schema)])
+    return docs.select(*chosen).mapInArrow(measure, schema)
 
 
 def stated_limits() -> dict[str, tuple[Column, Column]]:
@@ -209,8 +216,5 @@ def document_quality(spark: SparkSession, root: str, path: str | None = None) ->
 
 
 def good_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """The rows of ``docs`` that are kept. A row without an id can't be looked up and is dropped; rows that
-    share an id stay if all of them are kept."""
-    judged = judge_documents(materialize(measure_documents(docs, path)))
-    kept = judged.groupBy("doc_id").agg(F.bool_and("kept").alias("kept")).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` that are kept, each by its own verdict, whatever ids it has or shares."""
+    return judge_documents(materialize(measure_documents(docs, path, carry=True))).filter("kept").select("document.*")

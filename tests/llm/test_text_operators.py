@@ -156,6 +156,13 @@ def test_copies_and_one_rare_character_reject_no_prose(spark):
     assert kept_ids(spark, texts) == set(range(len(texts)))
 
 
+def test_each_row_is_kept_by_its_own_verdict(spark):
+    text = "The old house at the end of the street had been empty for years and nobody knew who owned it."
+    rows = [(None, text, "en", 1), (5, text, "en", 2), (5, "too short", "en", 3), (None, None, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int")
+    assert sorted(map(tuple, fertility.good_documents(docs).collect()), key=lambda r: r[3]) == rows[:2]
+
+
 def test_junk_is_rejected_at_any_table_size(spark):
     rng = random.Random(9)
     # Junk made up for the test: random signs, digits, pictures, menus and doubled words.
