@@ -25,13 +25,13 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to two passes, so that the largest weighs less."""
-    return mixing.mixed_documents(docs)
+    """Repeat documents of small sources, up to two passes, so that the largest weighs less, and place them in blocks."""
+    return mixing.placed_documents(docs)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs)
+    """Token ids of every document, in training order. Written files are not read back in order, so it is made last."""
+    return bpe.encode_documents(mixing.in_training_order(docs))
 
 
 STAGES = [

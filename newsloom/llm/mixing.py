@@ -118,12 +118,22 @@ def word_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", words.cast("long").alias("n_tokens"))
 
 
+def placed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mixture reads it, once at least, and its ``mix_block`` and
+    ``mix_place`` in the training order."""
+    order = training_order(word_tokens(docs)).select(F.col("doc_id").alias("mix_id"), F.col("block").alias("mix_block"), F.col("place").alias("mix_place"))
+    return docs.join(order, docs["doc_id"].eqNullSafe(order["mix_id"])).drop("mix_id")
+
+
+def in_training_order(placed: DataFrame) -> DataFrame:
+    """Rows of :func:`placed_documents` sorted over all partitions, without their places."""
+    places = ["mix_block", "mix_place"]
+    return placed.repartitionByRange(*places).sortWithinPartitions(*places).drop(*places)
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mixture reads it, once at least."""
-    order = training_order(word_tokens(docs)).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    joined = docs.alias("d").join(order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")))
-    repeated = joined.select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), F.col("o.copies"))))
-    return repeated.select("row.*")
+    """``docs`` with each row as often as the mixture reads it, in training order."""
+    return in_training_order(placed_documents(docs))
 
 
 def document_training_order(spark: SparkSession, root: str) -> DataFrame:

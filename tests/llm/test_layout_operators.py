@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from newsloom.llm import chat, impact_search, mixing, sharding
 
 
@@ -88,6 +89,15 @@ def test_mixing_keeps_every_row(spark):
     assert mixed.columns == docs.columns and {r.copies for r in mixed.collect()} == {1, 2, 3, 4}
 
 
+def test_corpus_is_written_in_training_order(spark):
+    docs = spark.range(600).select(
+        F.col("id").alias("doc_id"), F.lit("some words here").alias("text"), F.when(F.col("id") < 500, "large").otherwise("small").alias("source")
+    )
+    order = mixing.training_order(mixing.word_tokens(docs)).orderBy("block", "place").collect()
+    encoded = corpus_pipeline.encode_text(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
+    assert [r.doc_id for r in encoded.collect()] == [r.doc_id for r in order]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(8)
     vectors = [(k, [rng.choice([rng.gauss(0, 1), 0.5]) for _ in range(12)]) for k in range(600)]
