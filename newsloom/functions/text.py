@@ -48,11 +48,11 @@ def normalize_sender(decoded: Column, decoded_valid: Column, raw: Column) -> Col
 
 def sender_address(sender: Column) -> Column:
     """A sender's identity: text inside the last ``<...>``, else the first blank-free token with '@';
-    lower-cased; NULL when neither exists."""
+    lower-cased; NULL when neither exists or the brackets are empty."""
     bracketed = F.regexp_extract(sender, r"^.*<([^<>]*)>", 1)
     token = F.regexp_extract(sender, r"(?:^|\s)([^\s]*@[^\s]*)", 1)
-    chosen = F.when(bracketed != "", bracketed).when(token != "", token)
-    return F.lower(chosen)
+    chosen = F.when(sender.rlike(r"<[^<>]*>"), bracketed).otherwise(token)
+    return F.lower(F.when(chosen != "", chosen))
 
 
 def subject_topic(subject: Column) -> Column:

@@ -1,7 +1,9 @@
-"""Who posts where and when, and which words they use, across the mbox, spool and feed sources."""
+"""Who posts where and when, who answers whom, and which words they use, across the archive's sources."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from newsloom.plans.archive_load import with_body
 from newsloom.plans.feed_jobs import assemble
 from newsloom.plans.inputs import Inputs
 from newsloom.plans.merge_jobs import MERGE_ORDER
-from newsloom.plans.reports import kind_order
+from newsloom.plans.reports import kind_order, mbox_message_set
+from newsloom.plans.threads import NODE, parents
 from newsloom.session import materialize
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+# The share of a person's weight that goes on to the people they answer, and how far a score may be off.
+PASSED_ON = 0.85
+SCORE_ERROR = 1e-5
 
 
 def merged_messages(inputs: Inputs, columns: list[str]) -> DataFrame:
@@ -95,3 +101,59 @@ def newsgroup_overlap(spark: SparkSession, root: str) -> DataFrame:
     mbox = inputs.mbox().filter("accepted").select("newsgroup", "sender")
     feed = inputs.feed().select("newsgroup", F.col("dec_sender.text").alias("sender"))
     return shared_people(mbox.unionByName(feed).select("newsgroup", text.sender_address(F.col("sender")).alias("address")))
+
+
+def answers(messages: DataFrame) -> DataFrame:
+    """``author``, ``answered`` and ``replies``: how often each person replied to each other one.
+
+    ``messages`` has ``newsgroup, msg_id, refs, address``. Replies to oneself, and those from or to a message
+    without an address, don't count.
+    """
+    wrote = messages.select(*NODE, F.col("address").alias("author"))
+    asked = messages.select("newsgroup", F.col("msg_id").alias("parent_id"), F.col("address").alias("answered"))
+    replies = parents(messages).filter(F.col("parent_id").isNotNull()).join(wrote, NODE).join(asked, ["newsgroup", "parent_id"])
+    return replies.filter(F.col("author") != F.col("answered")).groupBy("author", "answered").agg(F.count(F.lit(1)).alias("replies"))
+
+
+def influence(people: DataFrame, replies: DataFrame, error: float = SCORE_ERROR) -> DataFrame:
+    """``address`` and ``score`` of ``people`` (distinct ``address``) from ``replies`` (as ``answers`` gives them).
+
+    Everybody starts with the same weight and passes 85% of what they receive on to those they answer, in
+    proportion to the replies. The score is a person's share of all weight that ever arrived; what people
+    who answer nobody would pass on goes to all alike, which leaves the shares as they are.
+
+    What arrives in a round is written, as each round is a join over the whole network. Once nobody
+    receives more than ``error`` times the starting weight, all later rounds together can add no more
+    than that part to anybody's score.
+    """
+    given = replies.groupBy("author").agg(F.sum("replies").alias("given"))
+    shares = replies.join(given, "author").select("author", "answered", (PASSED_ON * F.col("replies") / F.col("given")).alias("share"))
+    shares = materialize(shares)
+    rounds = [people.select("address", F.lit(1.0).alias("weight"))]
+    while True:
+        arriving = rounds[-1].join(shares, F.col("address") == F.col("author")).groupBy(F.col("answered").alias("address"))
+        rounds.append(materialize(arriving.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))))
+        most = rounds[-1].agg(F.max("weight")).first()[0]
+        if most is None or most <= error:
+            break
+    received = materialize(reduce(DataFrame.unionByName, rounds).groupBy("address").agg(F.sum("weight").alias("weight")))
+    total = received.agg(F.sum("weight")).first()[0]
+    return received.select("address", (F.col("weight") / F.lit(total)).alias("score"))
+
+
+def ranked_people(messages: DataFrame) -> DataFrame:
+    """One row per address of ``messages`` (``newsgroup, msg_id, refs, address``): replies given and received,
+    and the influence score."""
+    people = materialize(messages.filter(F.col("address").isNotNull()).select("address").distinct())
+    replies = materialize(answers(messages))
+    scored = influence(people, replies)
+    for name, side in (("replies_given", "author"), ("replies_received", "answered")):
+        counted = replies.groupBy(F.col(side).alias("address")).agg(F.sum("replies").alias(name))
+        scored = scored.join(counted, "address", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+    return scored.select("address", "replies_given", "replies_received", "score")
+
+
+def sender_influence(spark: SparkSession, root: str) -> DataFrame:
+    """The people of the mbox archive by how much others answer them, over all newsgroups."""
+    messages = mbox_message_set(Inputs(spark, root))
+    return ranked_people(materialize(messages.select(*NODE, "refs", text.sender_address(F.col("sender")).alias("address"))))
