@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ID = ["newsgroup", "msg_id"]
+# A load that touches at most so many newsgroups names them when it reads what is stored.
+MOST_NAMED_GROUPS = 1000
 
 
 def new_messages(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:
@@ -17,6 +19,18 @@ def new_messages(messages: DataFrame, stored_headers: DataFrame) -> DataFrame:
     return messages.join(stored, on=GROUP_ID, how="left_anti")
 
 
+def stored_in_groups_of(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``stored`` in the newsgroups of ``messages`` (written already, as they are looked through).
+
+    Stored tables are partitioned by newsgroup, so a load of a few files or groups opens only their
+    partitions. A load of very many newsgroups gets ``stored`` whole.
+    """
+    names = [row.newsgroup for row in messages.select("newsgroup").distinct().limit(MOST_NAMED_GROUPS + 1).collect()]
+    if len(names) > MOST_NAMED_GROUPS:
+        return stored
+    return stored.filter(F.col("newsgroup").isin([name for name in names if name is not None]))
+
+
 def arrival(*cols: str) -> F.Column:
     """Struct of arrival-order columns; struct ordering compares field by field."""
     return F.struct(*[F.col(c) for c in cols])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.plans.archive_load import HEADER_COLUMNS
+from newsloom.plans.archive_load import HEADER_COLUMNS, highest_ids
 from newsloom.plans.feed_jobs import refetched_bodies
 from newsloom.plans.inputs import Inputs
 from newsloom.plans.mbox_jobs import ingest_mbox
@@ -27,7 +27,7 @@ def adopt_landed_archive(spark: SparkSession, root: str, archive_root: str, batc
     inputs = Inputs(spark, root)
     headers = inputs.table("archive_headers").select(*HEADER_COLUMNS).dropDuplicates(MESSAGE)
     bodies = inputs.table("archive_bodies").select(*MESSAGE, "body").dropDuplicates(MESSAGE)
-    archive.write_batch(spark, archive_root, batch_id, {"headers": headers, "bodies": bodies})
+    archive.write_batch(spark, archive_root, batch_id, {"headers": headers, "bodies": bodies, "marks": highest_ids(headers, from_batch=True)})
 
 
 def fill_bodies(spark: SparkSession, root: str, archive_root: str, batch_id: int) -> None:

@@ -14,14 +14,17 @@ from newsloom.operators.lookup import broadcast_if_small
 from newsloom.operators.sequence import next_in_order, running_sum_before
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_bodies, stored_dictionaries, stored_headers
+from newsloom.plans.publish import current_state, publish_batch, stored_bodies, stored_dictionaries, stored_headers, stored_marks
 from newsloom.plans.state_jobs import STATE_BROADCAST_ROWS, feed_groups, upsert_state
 from newsloom.session import materialize, scratch_path
+from newsloom.sinks.archive import SCHEMAS
 from newsloom.sources.overview import read_overview_records
 
 # A group's run stops storing articles once it has seen more than this many empty bodies.
 EMPTY_BODY_LIMIT = 10
 ARTICLE = ["newsgroup", "msg_id"]
+# The load time stamped on rows of repeated syncs, unless the caller gives another.
+SECOND_SYNC_AT = dt.datetime(2026, 3, 5)
 
 
 def line_text(line) -> F.Column:
@@ -83,8 +86,8 @@ def empty_body_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incoming_ids(feed_messages: DataFrame) -> DataFrame:
-    """Distinct cleaned, non-synthetic ids of overview records per newsgroup."""
-    return feed_messages.filter(~F.col("synthetic")).select(*ARTICLE).distinct()
+    """Distinct ids of overview records per newsgroup, cleaned and as the overview gives them, without made-up ones."""
+    return feed_messages.filter(~F.col("synthetic")).select(*ARTICLE, "raw_msg_id").distinct()
 
 
 def backfill_targets(headers: DataFrame, bodies: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -100,13 +103,14 @@ def backfill_targets(headers: DataFrame, bodies: DataFrame, incoming: DataFrame)
     return joined.select("newsgroup", "id", "msg_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _targets(inputs: Inputs) -> DataFrame:
-    return backfill_targets(inputs.table("archive_headers"), inputs.table("archive_bodies"), incoming_ids(inputs.feed()))
+def _targets(inputs: Inputs, incoming: DataFrame) -> DataFrame:
+    return backfill_targets(inputs.table("archive_headers"), inputs.table("archive_bodies"), incoming)
 
 
 def bodies_to_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Stored feed articles whose body is missing or empty."""
-    return _targets(Inputs(spark, root))
+    inputs = Inputs(spark, root)
+    return _targets(inputs, incoming_ids(inputs.feed()))
 
 
 def merge_bodies(stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -118,32 +122,47 @@ def merge_bodies(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return joined.select("newsgroup", "id", F.coalesce("_new", "_old").alias("body"))
 
 
-def _fetched_for_targets(inputs: Inputs, targets: DataFrame) -> DataFrame:
-    ids = targets.select(*ARTICLE).distinct()
-    bodies = assemble(inputs.table("body_lines").join(ids, ARTICLE, "left_semi"), ids)
-    return targets.join(bodies, ARTICLE, "inner").select("newsgroup", "id", text.sanitize(F.col("body")).alias("body"))
+def fetched_bodies(body_lines: DataFrame, targets: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``newsgroup, id, body`` of ``targets`` from their fetched lines, '' without any.
+
+    Lines are stored under the id as the overview gives it, which ``incoming`` maps to the cleaned one. If
+    several such ids mean one article, the first that has lines counts.
+    """
+    named = incoming.join(targets.select(*ARTICLE).distinct(), ARTICLE, "left_semi")
+    raw = named.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct()
+    bodies = assemble(body_lines.join(raw, ARTICLE, "left_semi"), raw).withColumnRenamed("msg_id", "raw_msg_id")
+    best = F.min_by("body", F.struct(F.col("body") == "", F.col("raw_msg_id")))
+    found = named.join(bodies, ["newsgroup", "raw_msg_id"]).groupBy(*ARTICLE).agg(best.alias("body"))
+    return targets.join(found, ARTICLE).select("newsgroup", "id", text.sanitize(F.col("body")).alias("body"))
 
 
-def refetched_bodies(inputs: Inputs, headers: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+def refetched_bodies(inputs: Inputs, headers: DataFrame, bodies: DataFrame, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The bodies that a backfill adds to an archive with these ``headers`` and ``bodies``, and a report with
-    every article that lacked one: ``newsgroup, id, msg_id, reason, filled``."""
-    targets = materialize(backfill_targets(headers, bodies, incoming_ids(inputs.feed())))
-    added = materialize(_fetched_for_targets(inputs, targets).filter(F.col("body") != ""))
+    every article that lacked one: ``newsgroup, id, msg_id, reason, filled``. ``records`` are the parsed
+    overview records, if there are any yet."""
+    incoming = materialize(incoming_ids(inputs.feed() if records is None else records))
+    targets = materialize(backfill_targets(headers, bodies, incoming))
+    added = materialize(fetched_bodies(inputs.table("body_lines"), targets, incoming).filter(F.col("body") != ""))
     filled = added.select("newsgroup", "id", F.lit(True).alias("filled"))
     report = targets.join(filled, ["newsgroup", "id"], "left").withColumn("filled", F.coalesce("filled", F.lit(False)))
     return added, report.select("newsgroup", "id", "msg_id", "reason", "filled")
 
 
+def _merged(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The articles that lack a body, and the whole bodies table after fetched ones are merged in."""
+    incoming = materialize(incoming_ids(inputs.feed()))
+    targets = materialize(_targets(inputs, incoming))
+    return targets, merge_bodies(inputs.table("archive_bodies"), fetched_bodies(inputs.table("body_lines"), targets, incoming))
+
+
 def upsert_bodies(spark: SparkSession, root: str) -> DataFrame:
     """The whole stored bodies table after merging freshly fetched backfill bodies."""
-    inputs = Inputs(spark, root)
-    return merge_bodies(inputs.table("archive_bodies"), _fetched_for_targets(inputs, _targets(inputs)))
+    return _merged(Inputs(spark, root))[1]
 
 
 def backfill(spark: SparkSession, inputs: Inputs, out_path: str) -> DataFrame:
     """Run the backfill: write the merged bodies table to ``out_path`` and report each target's body."""
-    targets = _targets(inputs)
-    merged = merge_bodies(inputs.table("archive_bodies"), _fetched_for_targets(inputs, targets))
+    targets, merged = _merged(inputs)
     merged.write.mode("overwrite").partitionBy("newsgroup").parquet(out_path)
     written = spark.read.schema(merged.schema).parquet(out_path)
     out = targets.join(written, ["newsgroup", "id"], "left")
@@ -164,63 +183,115 @@ def resumed_records(feed_messages: DataFrame, selected: DataFrame, state: DataFr
     return joined.filter(F.col("_saved").isNull() | (F.col("position") > F.col("_saved"))).drop("_saved")
 
 
+def saved_positions(read: DataFrame, held: DataFrame) -> DataFrame:
+    """``newsgroup, position``: where the next sync goes on after one that ``read`` these records.
+
+    That is the highest article number read, or the highest below the first article of ``held``, so that
+    articles held back are read again. A group whose first article is held back has no row.
+    """
+    first = held.groupBy("newsgroup").agg(F.min("position").alias("_held"))
+    joined = read.groupBy("newsgroup", "position").agg(F.lit(1)).join(first, "newsgroup", "left")
+    passed = joined.filter(F.col("_held").isNull() | (F.col("position") < F.col("_held")))
+    return passed.groupBy("newsgroup").agg(F.max("position").alias("position"))
+
+
 def feed_batch(inputs: Inputs, processed_at: dt.datetime, resume: bool = True, headers: DataFrame | None = None,
-               state: DataFrame | None = None, known: dict[str, DataFrame] | None = None) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
+               state: DataFrame | None = None, known: dict[str, DataFrame] | None = None, bases: DataFrame | None = None,
+               records: DataFrame | None = None, revisit_held: bool = False) -> tuple[archive_load.Batch, DataFrame, DataFrame]:
     """The archive rows of one feed sync, the rows held back by the empty-body gate, and the state rows.
 
     ``headers`` and ``state`` default to the landed archive headers and source state; a sync into a
-    published archive passes what that archive already holds, with its subjects and senders as ``known``.
+    published archive passes what that archive already holds, with its subjects and senders as ``known`` and
+    its highest ids as ``bases``. ``records`` are the parsed overview records, if they are written already.
+    With ``revisit_held`` the saved article numbers let the next sync read held-back articles again.
     """
     headers = inputs.table("archive_headers") if headers is None else headers
     state = inputs.table("source_state") if state is None else state
+    records = parsed_records(inputs) if records is None else records
     selected = feed_groups(inputs.table("active_groups"))
-    msgs = inputs.feed()
     if resume:
-        msgs = resumed_records(msgs, selected, state)
+        msgs = resumed_records(records, selected, state)
     else:
-        msgs = msgs.join(selected.select("newsgroup"), "newsgroup", "left_semi")
-    kept = materialize(archive_load.stored_messages(msgs, headers))
+        msgs = records.join(selected.select("newsgroup"), "newsgroup", "left_semi")
+    kept = archive_load.stored_messages(msgs, headers)
+    # An article without a usable id has no fetched lines that could be told to be its own.
+    kept = materialize(kept.withColumn("raw_msg_id", F.when(~F.col("synthetic"), F.col("raw_msg_id"))))
     lines = inputs.table("body_lines")
     keys = with_fetched(kept.select("newsgroup", "position", "msg_id", "raw_msg_id"), lines)
     gated = materialize(gate(keys, empty=~F.col("fetched")))
     held = gated.filter("halted").select("newsgroup", "position", "msg_id", "empties_before")
     passing = gated.filter(~F.col("halted"))
-    fetched = passing.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct()
+    fetched = passing.filter("fetched").select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct()
     bodies = assemble(lines.join(fetched, ARTICLE, "left_semi"), fetched)
     passing = kept.join(passing.select(*ARTICLE), ARTICLE, "left_semi").join(
         bodies.select("newsgroup", F.col("msg_id").alias("raw_msg_id"), "body"), ["newsgroup", "raw_msg_id"], "left"
     ).withColumn("body", F.coalesce(text.sanitize(F.col("body")), F.lit("")))
-    batch = archive_load.build_batch(passing, headers, processed_at, deduplicated=True, known=known)
+    batch = archive_load.build_batch(passing, headers, processed_at, deduplicated=True, known=known, bases=bases)
     batch.bodies = batch.bodies.filter(F.col("body") != "")
     batch.rejects = msgs.filter(~F.col("accepted")).select(
         "source_kind", "source_name", "position", "newsgroup", "msg_id", "reject_reason"
     )
-    read = msgs.groupBy("newsgroup").agg(F.max("position").alias("position"))
+    read = saved_positions(msgs, held if revisit_held else held.limit(0))
     progress = read.join(selected.select("newsgroup", F.col("last").alias("total")), "newsgroup").select(
         F.col("newsgroup").alias("source_name"), "newsgroup", "position", "total"
     )
     return batch, held, upsert_state(state, progress, processed_at)
 
 
-def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
-                processed_at: dt.datetime = DEFAULT_PROCESSED_AT) -> DataFrame:
-    """The whole feed sync: selected groups past their saved article numbers to a published batch
-    (archive tables, held-back rows and updated state); returns the header rows.
+def parsed_records(inputs: Inputs) -> DataFrame:
+    """The overview records, parsed once and written."""
+    return materialize(archive_load.parse_once(inputs.feed()))
+
+
+def sync_feed(spark: SparkSession, inputs: Inputs, archive_root: str, batch_id: int, processed_at: dt.datetime,
+              revisit_held: bool = False) -> tuple[DataFrame, archive_load.Batch]:
+    """One feed sync into ``archive_root``: the published header rows, and the batch they come from.
 
     Articles of earlier batches whose body is missing or empty get the fetched one in the same ``bodies``
     table, and the table ``backfill`` reports them. Bodies that did not change are not written again.
     """
-    inputs = Inputs(spark, root)
-    target = archive_root or scratch_path(spark, "feed-archive")
-    stored = stored_headers(spark, inputs, target, batch_id)
+    stored = stored_headers(spark, inputs, archive_root, batch_id)
+    records = parsed_records(inputs)
     batch, held, state = feed_batch(
-        inputs, processed_at, headers=stored, state=current_state(spark, inputs, target, batch_id),
-        known=stored_dictionaries(spark, target, batch_id),
+        inputs, processed_at, headers=stored, state=current_state(spark, inputs, archive_root, batch_id),
+        known=stored_dictionaries(spark, archive_root, batch_id), bases=stored_marks(spark, inputs, archive_root, batch_id),
+        records=records, revisit_held=revisit_held,
     )
-    added, report = refetched_bodies(inputs, stored, stored_bodies(spark, inputs, target, batch_id))
+    added, report = refetched_bodies(inputs, stored, stored_bodies(spark, inputs, archive_root, batch_id), records)
     batch.bodies = batch.bodies.unionByName(added)
     extra = {"held_back": held, "source_state": state, "backfill": report}
-    return publish_batch(spark, batch, extra, target, batch_id)
+    return publish_batch(spark, batch, extra, archive_root, batch_id), batch
+
+
+def ingest_feed(spark: SparkSession, root: str, archive_root: str | None = None, batch_id: int = 0,
+                processed_at: dt.datetime = DEFAULT_PROCESSED_AT) -> DataFrame:
+    """The whole feed sync: selected groups past their saved article numbers to a published batch
+    (archive tables, held-back rows and updated state); returns the header rows."""
+    target = archive_root or scratch_path(spark, "feed-archive")
+    return sync_feed(spark, Inputs(spark, root), target, batch_id, processed_at)[0]
+
+
+def resume_feed(spark: SparkSession, syncs: list[Inputs], archive_root: str,
+                processed_at: dt.datetime = SECOND_SYNC_AT) -> DataFrame:
+    """Sync the feed into ``archive_root`` once for each of ``syncs``; the header rows that the last one adds.
+
+    A sync starts after the article numbers that the one before saved, at the beginning without any. It reads
+    articles that were held back again. ``msg_id`` is NULL for an article without a usable id.
+    """
+    nothing = syncs[0].spark.createDataFrame([], SCHEMAS["source_state"])
+    for number, inputs in enumerate(syncs):
+        inputs.tables["source_state"] = nothing
+        headers, batch = sync_feed(spark, inputs, archive_root, number, processed_at, revisit_held=True)
+    made_up = batch.stored.filter("synthetic").select("newsgroup", "id", F.lit(True).alias("_made_up"))
+    msg_id = F.when(F.col("_made_up").isNull(), F.col("msg_id"))
+    return headers.join(made_up, ["newsgroup", "id"], "left").withColumn("msg_id", msg_id).select(*headers.columns)
+
+
+def resume_feed_sync(spark: SparkSession, root: str) -> DataFrame:
+    """A first sync, and a second one after more records and bodies landed; the header rows of the second."""
+    first = Inputs(spark, root)
+    landed = {name: first.table(name).unionByName(first.table(f"later_{name}")) for name in ("overview_rows", "body_lines")}
+    return resume_feed(spark, [first, Inputs(spark, root, landed)], scratch_path(spark, "feed-syncs"))
 
 
 def size_stats(overview_rows: DataFrame) -> DataFrame:

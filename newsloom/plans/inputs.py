@@ -16,15 +16,19 @@ DEFAULT_PROCESSED_AT = dt.datetime(2026, 3, 4, 0, 0, 0)
 
 
 class Inputs:
-    """The tables under one folder: raw inputs, state and metric tables, and the stored archive."""
+    """The tables under one folder: raw inputs, state and metric tables, and the stored archive.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` gives frames that take the place of the files of that name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.root = root
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.root, name)
 
     @cached_property
     def zones(self) -> DataFrame:

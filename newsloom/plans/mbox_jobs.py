@@ -11,7 +11,7 @@ from newsloom.operators import dedupe, dictionaries
 from newsloom.plans import archive_load
 from newsloom.plans import messages
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers, written_row_counts
+from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers, stored_marks, written_row_counts
 from newsloom.plans.state_jobs import after_checkpoint, mbox_progress, upsert_state
 from newsloom.session import scratch_path
 
@@ -60,10 +60,11 @@ def mbox_header_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mbox_batch(inputs: Inputs, processed_at: dt.datetime = DEFAULT_PROCESSED_AT, mbox: DataFrame | None = None,
-               headers: DataFrame | None = None, known: dict[str, DataFrame] | None = None) -> archive_load.Batch:
+               headers: DataFrame | None = None, known: dict[str, DataFrame] | None = None,
+               bases: DataFrame | None = None) -> archive_load.Batch:
     msgs = inputs.mbox() if mbox is None else mbox
     stored = inputs.table("archive_headers") if headers is None else headers
-    return archive_load.build_batch(msgs, stored, processed_at, known=known)
+    return archive_load.build_batch(msgs, stored, processed_at, known=known, bases=bases)
 
 
 def mbox_header_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +83,8 @@ def ingest_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     """
     inputs = Inputs(spark, root)
     headers = stored_headers(spark, inputs, archive_root, batch_id)
-    batch = mbox_batch(inputs, processed_at, headers=headers, known=stored_dictionaries(spark, archive_root, batch_id))
+    batch = mbox_batch(inputs, processed_at, headers=headers, known=stored_dictionaries(spark, archive_root, batch_id),
+                       bases=stored_marks(spark, inputs, archive_root, batch_id))
     state = upsert_state(current_state(spark, inputs, archive_root, batch_id), mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, archive_root, batch_id, purpose="mbox-archive")
 
@@ -101,7 +103,8 @@ def resume_mbox(spark: SparkSession, root: str, archive_root: str | None = None,
     records = after_checkpoint(inputs.table("mbox_records"), state)
     msgs = messages.mbox_messages(records, inputs.zones)
     headers = stored_headers(spark, inputs, archive_root, batch_id)
-    batch = mbox_batch(inputs, processed_at, msgs, headers, stored_dictionaries(spark, archive_root, batch_id))
+    batch = mbox_batch(inputs, processed_at, msgs, headers, stored_dictionaries(spark, archive_root, batch_id),
+                       stored_marks(spark, inputs, archive_root, batch_id))
     new_state = upsert_state(state, mbox_progress(inputs.table("mbox_records")), processed_at)
     return publish_batch(spark, batch, {"source_state": new_state}, archive_root, batch_id, purpose="mbox-resume")
 

@@ -177,9 +177,10 @@ def mbox_and_spool_messages(mbox_records: DataFrame, spool_files: DataFrame, zon
 
 def overview_source_bytes() -> Column:
     """The raw overview record (tab-joined fields in overview order) that stands for a feed message's
-    bytes when a synthetic id is needed."""
+    bytes when a synthetic id is needed. An empty field reads as a NUL, a missing one as nothing, so two
+    records that differ only in that stay two."""
     parts = [F.col(c).cast("string") for c in ["position", "subject", "sender", "date", "msg_id", "references", "bytes", "lines", "xref"]]
-    return F.encode(F.concat_ws("\t", *[F.coalesce(p, F.lit("")) for p in parts]), "UTF-8")
+    return F.encode(F.concat_ws("\t", *[F.when(p == "", "\0").otherwise(F.coalesce(p, F.lit(""))) for p in parts]), "UTF-8")
 
 
 def feed_messages(overview_rows: DataFrame, zones: DataFrame) -> DataFrame:

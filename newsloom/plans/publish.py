@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.plans.archive_load import HEADER_COLUMNS, Batch
+from newsloom.plans.archive_load import HEADER_COLUMNS, Batch, highest_ids
 from newsloom.plans.inputs import Inputs
 from newsloom.session import scratch_path
 from newsloom.sinks import archive
@@ -43,6 +43,8 @@ def read_table(
     spark: SparkSession, root: str, table: str, batch_id: int | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Published rows of one archive table without the batch bookkeeping columns."""
+    if schema is None and table in archive.SCHEMAS:
+        schema = StructType.fromDDL(archive.SCHEMAS[table])
     rows = archive.read_published(spark, root, table, schema)
     if batch_id is not None:
         rows = rows.filter(F.col("batch_id") == F.lit(int(batch_id)))
@@ -74,6 +76,26 @@ def stored_headers(spark: SparkSession, inputs: Inputs, archive_root: str | None
     return base.unionByName(published.select(*HEADER_COLUMNS))
 
 
+def stored_marks(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
+    """The highest ids in use: ``newsgroup, id, subject_id, sender_id, from_batch``, several rows per newsgroup.
+
+    Every load publishes them with its batch, so a later one reads a row per newsgroup and batch instead of
+    all stored headers. Headers are read only before the first load, or if a batch has them without such a
+    table. The batch list, one short row per load, comes to the driver.
+    """
+    landed = highest_ids(inputs.table("archive_headers"), from_batch=False)
+    if archive_root is None or not archive.has_published(spark, archive_root):
+        return landed
+    tables = [set(row.tables.split(",")) for row in archive.published_batches(spark, archive_root).collect() if row.batch_id != batch_id]
+    name = "marks" if any("marks" in t for t in tables) and all("marks" in t for t in tables if "headers" in t) else "headers"
+    rows = archive.read_published(spark, archive_root, name, StructType.fromDDL(archive.SCHEMAS[name]))
+    if batch_id is not None:
+        rows = rows.filter(F.col("batch_id") != F.lit(int(batch_id)))
+    if name == "marks":
+        return rows.drop("batch_id", "attempt")
+    return landed.unionByName(highest_ids(rows, from_batch=True))
+
+
 def stored_bodies(spark: SparkSession, inputs: Inputs, archive_root: str | None, batch_id: int | None = None) -> DataFrame:
     """``newsgroup, id, body`` of every version of every body stored so far, in the landed archive or by
     any batch published under ``archive_root`` except ``batch_id`` itself."""

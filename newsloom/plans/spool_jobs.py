@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.plans import archive_load
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
-from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers
+from newsloom.plans.publish import current_state, publish_batch, stored_dictionaries, stored_headers, stored_marks
 from newsloom.plans.state_jobs import upsert_state
 from newsloom.session import scratch_path
 
@@ -33,10 +33,10 @@ def ingest_spool(spark: SparkSession, root: str, archive_root: str | None = None
     """
     inputs = Inputs(spark, root)
     target = archive_root or scratch_path(spark, "spool-archive")
-    spool = inputs.spool()
-    batch = archive_load.build_batch(spool, stored_headers(spark, inputs, target, batch_id), processed_at,
-                                     known=stored_dictionaries(spark, target, batch_id))
-    state = upsert_state(current_state(spark, inputs, target, batch_id), spool_state(spool), processed_at)
+    batch = archive_load.build_batch(inputs.spool(), stored_headers(spark, inputs, target, batch_id), processed_at,
+                                     known=stored_dictionaries(spark, target, batch_id),
+                                     bases=stored_marks(spark, inputs, target, batch_id))
+    state = upsert_state(current_state(spark, inputs, target, batch_id), spool_state(batch.parsed), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, target, batch_id)
 
 

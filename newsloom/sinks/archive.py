@@ -35,6 +35,7 @@ SCHEMAS |= {
     "source_state": "source_name string, newsgroup string, position long, total long, in_progress boolean, updated_at timestamp",
     "held_back": "newsgroup string, position long, msg_id string, empties_before long",
     "backfill": "newsgroup string, id long, msg_id string, reason string, filled boolean",
+    "marks": "newsgroup string, id long, subject_id long, sender_id long, from_batch boolean",
 }
 MARKERS = "_published"
 MARKER_SCHEMA = "batch_id long, attempt string, tables string, published_at timestamp, replaces array<string>"
@@ -137,6 +138,8 @@ def compact(spark: SparkSession, root: str) -> None:
         rows = read_published(spark, root, name, schema, batches)
         if name == "bodies":
             rows = latest_bodies(rows)
+        elif name == "marks":
+            rows = rows.groupBy("newsgroup", "from_batch").agg(*[F.max(c).alias(c) for c in ("id", "subject_id", "sender_id")])
         elif name == "source_state":
             # Every load writes the whole state.
             rows = rows.filter(F.col("batch_id") == max(r.batch_id for r in merged if name in r.tables.split(",")))

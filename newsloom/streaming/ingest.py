@@ -1,25 +1,31 @@
-"""Continuous loads with Structured Streaming: mbox records, overview dumps and the ingest rate.
+"""Continuous loads with Structured Streaming: mbox records, spool articles, overview dumps and the ingest rate.
 
 Archives arrive decades out of order, so no watermark on posting dates is used: a message is never
-too late. Each micro-batch lands its rows under its batch id with an overwrite, so a replayed batch
-replaces its own rows; the checkpoint makes a restart continue after the last committed batch.
-Header ids follow arrival order ``(source_name, position)``, which a stream delivered in any split
-cannot know early, so they are assigned when the landed rows are published: the published archive
-is the same whatever the batch split, and landed rows are keyed so a row landed twice counts once.
+too late. Each micro-batch is parsed once, when it arrives, and written under its batch id with an overwrite,
+so a replayed batch replaces its own rows; the checkpoint makes a restart continue after the last committed
+batch.
+
+Of all messages with one id in a newsgroup the first in arrival order is stored, whichever batch brings it. A
+table of winners keeps, with their decoded bodies, the messages of each batch that come before every one that
+landed earlier. Header ids follow arrival order too, which a stream delivered in any split cannot know early,
+so they are assigned when the winners are published: the archive is the same whatever the batch split.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsloom.operators.dedupe import GROUP_ID, arrival, stored_in_groups_of
 from newsloom.plans import archive_load, messages
 from newsloom.plans.feed_jobs import feed_batch
 from newsloom.plans.inputs import DEFAULT_PROCESSED_AT, Inputs
 from newsloom.plans.publish import publish_batch
+from newsloom.plans.spool_jobs import spool_state
 from newsloom.functions import groups
 from newsloom.plans.state_jobs import collapse_spaces, upsert_state
 from newsloom.session import path_exists, scratch_path
@@ -31,6 +37,7 @@ MBOX_SCHEMA = T.StructType(
         T.StructField("record", T.BinaryType()),
     ]
 )
+SPOOL_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
 INGEST_LOG_SCHEMA = T.StructType(
     [
         T.StructField("newsgroup", T.StringType()),
@@ -49,22 +56,58 @@ def _stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType, f
     return reader.parquet(folder)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def _run_batches(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Run ``stream`` to the end of the available input, calling ``on_batch(rows, batch_id)`` for each batch."""
+    query = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def _land_batches(stream: DataFrame, landed: str, checkpoint: str, on_batch=None) -> None:
-    """Run ``stream`` to the end of the available input, writing each batch to
-    ``landed/batch_id=<id>`` (overwritten on replay) and calling ``on_batch(rows, batch_id)`` with the
-    landed rows of that batch after it."""
+ORDER = ["source_name", "position"]
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
-        if on_batch is not None:
-            on_batch(spark_of(batch).read.parquet(f"{landed}/batch_id={batch_id}"), batch_id)
 
-    query = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+class Landing:
+    """The messages that a stream has landed under ``work``: all of them parsed, and those that win.
+
+    A winner is the first message with its id in its newsgroup among all that landed up to its batch. A
+    later batch can hold one that comes before it, which then takes its place.
+    """
+
+    def __init__(self, inputs: Inputs, work: str, parse: Callable[[DataFrame], DataFrame]):
+        self.spark = inputs.spark
+        self.stored = inputs.table("archive_headers")
+        self.work = work
+        self.parse = parse
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        folder = f"{self.work}/{table}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Parse and write one batch and the winners it brings; returns its parsed messages."""
+        parsed = self._write(archive_load.parse_once(self.parse(batch)), "parsed", batch_id)
+        first = archive_load.stored_messages(parsed, stored_in_groups_of(self.stored, parsed))
+        if batch_id > 0:
+            # Only ids and places of earlier winners are read here.
+            earlier = self.all("winners").filter(F.col("batch_id") < batch_id).groupBy(*GROUP_ID).agg(F.min(arrival(*ORDER)).alias("_earlier"))
+            first = first.join(earlier, GROUP_ID, "left").filter(F.col("_earlier").isNull() | (arrival(*ORDER) < F.col("_earlier"))).drop("_earlier")
+        self._write(archive_load.with_content_body(first, parsed).drop("_row"), "winners", batch_id)
+        return parsed
+
+    def all(self, table: str) -> DataFrame:
+        """All rows of ``parsed`` or ``winners`` with their ``batch_id``."""
+        return self.spark.read.parquet(f"{self.work}/{table}")
+
+    def archive_batch(self, processed_at: dt.datetime) -> archive_load.Batch:
+        """The archive rows of everything landed so far."""
+        winners = self.all("winners").drop("batch_id")
+        last = winners.groupBy(*GROUP_ID).agg(F.min(arrival(*ORDER)).alias("_at"))
+        last = last.select(*GROUP_ID, *[F.col(f"_at.{c}").alias(c) for c in ORDER])
+        batch = archive_load.build_batch(winners.join(last, [*GROUP_ID, *ORDER], "left_semi"), self.stored, processed_at, deduplicated=True)
+        # A message that landed twice is rejected once.
+        batch.parsed = self.all("parsed").dropDuplicates(ORDER)
+        batch.rejects = batch.parsed.filter(~F.col("accepted")).select(*archive_load.REJECT_COLUMNS)
+        return batch
 
 
 def _read_landed(spark: SparkSession, landed: str, schema: T.StructType) -> DataFrame:
@@ -90,7 +133,7 @@ def stream_mbox(
     files_per_trigger: int | None = None,
     processed_at: dt.datetime = DEFAULT_PROCESSED_AT,
 ) -> DataFrame:
-    """Land mbox records arriving in ``source_folder`` and publish the archive rows of all landed
+    """Load mbox records arriving in ``source_folder`` and publish the archive rows of all landed
     records; returns the new header rows. ``root`` holds the stored archive and zone tables.
 
     Each batch also writes the source state after it (positions over everything landed so far); the
@@ -99,22 +142,21 @@ def stream_mbox(
     """
     inputs = Inputs(spark, root)
     work = work or scratch_path(spark, "mbox-stream")
-    landed = f"{work}/landed"
     state_dir = f"{work}/state"
+    landing = Landing(inputs, work, lambda rows: messages.mbox_messages(rows, inputs.zones))
 
-    def update_state(rows: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         # The state after batch n is the state after batch n - 1 with the files of batch n advanced to
         # the highest position landed for them; a replayed batch rewrites the same state.
+        parsed = landing.add(batch, batch_id)
         previous = inputs.table("source_state") if batch_id == 0 else spark.read.parquet(f"{state_dir}/batch_id={batch_id - 1}")
-        upsert_state(previous, batch_progress(rows, previous), processed_at).write.mode("overwrite").parquet(
+        upsert_state(previous, batch_progress(parsed, previous), processed_at).write.mode("overwrite").parquet(
             f"{state_dir}/batch_id={batch_id}"
         )
 
-    _land_batches(_stream(spark, source_folder, glob, MBOX_SCHEMA, files_per_trigger), landed, f"{work}/checkpoint", update_state)
-    records = _read_landed(spark, landed, MBOX_SCHEMA).dropDuplicates(["file_path", "position"])
-    msgs = messages.mbox_messages(records, inputs.zones)
-    batch = archive_load.build_batch(msgs, inputs.table("archive_headers"), processed_at)
-    return publish_batch(spark, batch, {"source_state": latest_state(spark, state_dir, inputs)}, f"{work}/archive", 0)
+    _run_batches(_stream(spark, source_folder, glob, MBOX_SCHEMA, files_per_trigger), f"{work}/checkpoint", land)
+    state = latest_state(spark, state_dir, inputs)
+    return publish_batch(spark, landing.archive_batch(processed_at), {"source_state": state}, f"{work}/archive", 0)
 
 
 def latest_state(spark: SparkSession, state_dir: str, inputs: Inputs) -> DataFrame:
@@ -129,7 +171,7 @@ def latest_state(spark: SparkSession, state_dir: str, inputs: Inputs) -> DataFra
 def batch_progress(rows: DataFrame, previous: DataFrame) -> DataFrame:
     """Progress rows for the files of one landed batch: position and total are the highest position
     landed so far for the file (positions are contiguous from 1), never below the saved position."""
-    seen = rows.groupBy(F.col("file_path").alias("source_name")).agg(F.max("position").alias("_max"))
+    seen = rows.groupBy("source_name").agg(F.max("position").alias("_max"))
     saved = previous.select("source_name", F.col("position").alias("_saved"))
     joined = seen.join(saved, "source_name", "left")
     reached = F.greatest(F.col("_max"), F.coalesce(F.col("_saved"), F.lit(0))).cast("long")
@@ -142,6 +184,37 @@ def stream_ingest_mbox(spark: SparkSession, root: str) -> DataFrame:
     return stream_mbox(spark, root, _table_pattern(root, "mbox_records"))
 
 
+def stream_spool(
+    spark: SparkSession,
+    root: str,
+    source_folder: str,
+    glob: str = "*.parquet",
+    work: str | None = None,
+    files_per_trigger: int | None = None,
+    processed_at: dt.datetime = DEFAULT_PROCESSED_AT,
+) -> DataFrame:
+    """Load spool articles (``path``, ``content``) arriving in ``source_folder`` in any order and publish the
+    archive rows of all landed articles; returns the new header rows. ``root`` holds the stored archive and
+    zone tables.
+
+    Of two articles with one id in a newsgroup the one with the lesser path is stored, even if it lands later.
+    Rejected articles are published with their reason, and the source state counts the articles of each
+    newsgroup. Running again with the same ``work`` folder resumes from the checkpoint.
+    """
+    inputs = Inputs(spark, root)
+    work = work or scratch_path(spark, "spool-stream")
+    landing = Landing(inputs, work, lambda rows: messages.spool_messages(rows, inputs.zones))
+    _run_batches(_stream(spark, source_folder, glob, SPOOL_SCHEMA, files_per_trigger), f"{work}/checkpoint", landing.add)
+    batch = landing.archive_batch(processed_at)
+    state = upsert_state(inputs.table("source_state"), spool_state(batch.parsed), processed_at)
+    return publish_batch(spark, batch, {"source_state": state}, f"{work}/archive", 0)
+
+
+def stream_ingest_spool(spark: SparkSession, root: str) -> DataFrame:
+    """The spool table read as a stream, each article stored once per newsgroup and id."""
+    return stream_spool(spark, root, _table_pattern(root, "spool_files"))
+
+
 def stream_overview(
     spark: SparkSession,
     root: str,
@@ -151,20 +224,20 @@ def stream_overview(
     files_per_trigger: int | None = None,
     processed_at: dt.datetime = DEFAULT_PROCESSED_AT,
 ) -> DataFrame:
-    """Land overview rows arriving in ``source_folder`` and publish the feed archive rows of all
+    """Parse overview rows arriving in ``source_folder`` and publish the feed archive rows of all
     landed rows (saved progress ignored; rows landed twice count once); returns the new header rows."""
     inputs = Inputs(spark, root)
     schema = inputs.table("overview_rows").schema
     work = work or scratch_path(spark, "overview-stream")
-    landed = f"{work}/landed"
-    _land_batches(_stream(spark, source_folder, glob, schema, files_per_trigger), landed, f"{work}/checkpoint")
-    rows = _read_landed(spark, landed, schema).select(*schema.names)
 
-    class LandedInputs(Inputs):
-        def table(self, name: str) -> DataFrame:
-            return rows if name == "overview_rows" else super().table(name)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        parsed = archive_load.parse_once(messages.feed_messages(batch, inputs.zones))
+        parsed.write.mode("overwrite").parquet(f"{work}/parsed/batch_id={batch_id}")
 
-    batch, held, _ = feed_batch(LandedInputs(spark, root), processed_at, resume=False)
+    _run_batches(_stream(spark, source_folder, glob, schema, files_per_trigger), f"{work}/checkpoint", land)
+    records = spark.read.parquet(f"{work}/parsed").drop("batch_id")
+    batch, held, _ = feed_batch(inputs, processed_at, resume=False, records=records)
+    batch.rejects = batch.rejects.distinct()
     return publish_batch(spark, batch, {"held_back": held}, f"{work}/archive", 0)
 
 

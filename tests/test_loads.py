@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from newsloom.plans import mbox_jobs
-from newsloom.plans.archive_load import HEADER_COLUMNS
+from newsloom.plans.archive_load import HEADER_COLUMNS, highest_ids
 from newsloom.plans.inputs import Inputs
-from newsloom.plans.publish import read_table
+from newsloom.plans.publish import read_table, stored_headers, stored_marks
+from newsloom.sinks.archive import compact
 from newsloom.streaming.ingest import stream_mbox
 
 
@@ -139,3 +140,21 @@ def test_spool_reload_adds_nothing(spark, sf_tiny, tmp_path):
     archive = str(tmp_path / "spool")
     assert spool_jobs.ingest_spool(spark, sf_tiny, archive_root=archive, batch_id=0).count() > 0
     assert spool_jobs.ingest_spool(spark, sf_tiny, archive_root=archive, batch_id=1).count() == 0
+
+
+def test_a_reload_reads_its_numbers_from_the_published_marks(spark, sf_tiny, tmp_path):
+    """Ids go on after the highest in use without a look at stored headers, also after batches are merged."""
+    root, inputs = str(tmp_path / "archive"), Inputs(spark, sf_tiny)
+    landed = highest_ids(inputs.table("archive_headers"), from_batch=False)
+    mbox_jobs.ingest_mbox(spark, sf_tiny, archive_root=root, batch_id=0)
+    expected = highest_ids(stored_headers(spark, inputs, root), from_batch=True)
+
+    def highest(marks):
+        return {tuple(r) for r in highest_ids(marks, from_batch=True).collect()}
+
+    for _ in range(2):
+        # The landed headers are gone, so only the marks can tell.
+        marks = stored_marks(spark, Inputs(spark, sf_tiny, {"archive_headers": inputs.table("archive_headers").limit(0)}), root)
+        assert highest(marks) == highest(expected)
+        compact(spark, root)
+    assert highest(stored_marks(spark, inputs, str(tmp_path / "none"))) == highest(landed)

@@ -134,3 +134,15 @@ def test_fleet_rate_example(spark):
     assert tuple(fleet_rate(df, at).collect()[0]) == (35, 2)
     assert tuple(fleet_rate(df.limit(0), at).collect()[0]) == (0, 0)
     assert [r.sample_id for r in latest_samples(df, 3).collect()] == [4, 3, 2]
+
+
+def test_a_load_of_few_groups_reads_only_their_partitions(spark, tmp_path):
+    rows = [(f"g{k % 5}", f"m{k}") for k in range(20)]
+    folder = str(tmp_path / "headers")
+    spark.createDataFrame(rows, "newsgroup string, msg_id string").write.partitionBy("newsgroup").parquet(folder)
+    stored = spark.read.parquet(folder)
+    incoming = spark.createDataFrame([("g1", "m1"), ("g1", "m2"), (None, "m3"), ("new", "m4")], "newsgroup string, msg_id string")
+    seen = dedupe.stored_in_groups_of(stored, incoming)
+    assert {r.newsgroup for r in seen.collect()} == {"g1"} and len(seen.inputFiles()) >= 1
+    assert "PartitionFilters: [newsgroup" in seen._jdf.queryExecution().toString()
+    assert {r.msg_id for r in dedupe.new_messages(incoming, seen).collect()} == {r.msg_id for r in dedupe.new_messages(incoming, stored).collect()}
