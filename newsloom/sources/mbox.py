@@ -34,13 +34,30 @@ def read_mbox_messages(mbox_records: DataFrame) -> DataFrame:
     )
 
 
+def mbox_chunks(reader, root: str, glob: str = "*.mbox.gz") -> DataFrame:
+    """Mbox files under ``root`` cut before every envelope line: ``file_path, _block, _chunk``.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. The text source splits on ``\nFrom `` and decompresses
+    gzip itself (a gzip file is one task, so parallelism comes from many files; plain files are split).
+    """
+    text = reader.option("lineSep", "\nFrom ").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").cast("binary").alias("_chunk"),
+    )
+
+
 def read_mbox_files(spark: SparkSession, root: str, glob: str = "*.mbox.gz") -> DataFrame:
-    """Landed mbox records ``(file_path, position, record)`` read from mbox files under ``root``.
+    """Landed mbox records ``(file_path, position, record)`` read from mbox files under ``root``."""
+    return numbered_records(mbox_chunks(spark.read, root, glob).withColumn("_seq", F.monotonically_increasing_id()))
+
 
-    The text source splits on ``\nFrom `` and decompresses gzip itself (a gzip file is one task, so
-    parallelism comes from many files; plain files are split). The first chunk of a file keeps its
-    ``From `` prefix and later chunks lose it to the separator, so it is put back; a preamble before
-    the first envelope line is dropped.
+def numbered_records(chunks: DataFrame) -> DataFrame:
+    """The records of whole mbox files from their ``chunks``, which ``_seq`` puts in order within a split.
+
+    The first chunk of a file keeps its ``From `` prefix and later chunks lose it to the separator, so it is
+    put back; a preamble before the first envelope line is dropped.
 
     Positions are 1-based in file order without a window over a whole file: each split of a file is
     read in order by one task, so a chunk's rank within its split follows from its row id, and a small
@@ -48,18 +65,6 @@ def read_mbox_files(spark: SparkSession, root: str, glob: str = "*.mbox.gz") ->
     and last chunk. The scan is evaluated twice (splits table and rows) instead of shuffling every
     record of a large file into one task.
     """
-    chunks = (
-        spark.read.option("lineSep", "\nFrom ")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
-            F.col("value").cast("binary").alias("_chunk"),
-        )
-    )
     has_envelope = F.substring("_chunk", 1, 5) == F.lit(_FROM)
     splits = chunks.groupBy("file_path", "_block").agg(
         F.min("_seq").alias("_first_seq"),

@@ -49,14 +49,15 @@ INGEST_LOG_SCHEMA = T.StructType(
 LATE_TOLERANCE = "10 minutes"
 
 
-def _stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+def open_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
-def _run_batches(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Run ``stream`` to the end of the available input, calling ``on_batch(rows, batch_id)`` for each batch."""
     query = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -116,7 +117,7 @@ def _read_landed(spark: SparkSession, landed: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(landed)
 
 
-def _table_pattern(root: str, name: str) -> str:
+def table_pattern(root: str, name: str) -> str:
     """Where a stream finds a table that is one file or a folder of part files.
 
     It is a pattern because a stream takes the path of a single file only in that form.
@@ -154,7 +155,7 @@ def stream_mbox(
             f"{state_dir}/batch_id={batch_id}"
         )
 
-    _run_batches(_stream(spark, source_folder, glob, MBOX_SCHEMA, files_per_trigger), f"{work}/checkpoint", land)
+    run_batches(open_stream(spark, source_folder, glob, MBOX_SCHEMA, files_per_trigger), f"{work}/checkpoint", land)
     state = latest_state(spark, state_dir, inputs)
     return publish_batch(spark, landing.archive_batch(processed_at), {"source_state": state}, f"{work}/archive", 0)
 
@@ -181,7 +182,7 @@ def batch_progress(rows: DataFrame, previous: DataFrame) -> DataFrame:
 
 def stream_ingest_mbox(spark: SparkSession, root: str) -> DataFrame:
     """The mbox table read as a stream and appended to the archive exactly once."""
-    return stream_mbox(spark, root, _table_pattern(root, "mbox_records"))
+    return stream_mbox(spark, root, table_pattern(root, "mbox_records"))
 
 
 def stream_spool(
@@ -204,7 +205,7 @@ def stream_spool(
     inputs = Inputs(spark, root)
     work = work or scratch_path(spark, "spool-stream")
     landing = Landing(inputs, work, lambda rows: messages.spool_messages(rows, inputs.zones))
-    _run_batches(_stream(spark, source_folder, glob, SPOOL_SCHEMA, files_per_trigger), f"{work}/checkpoint", landing.add)
+    run_batches(open_stream(spark, source_folder, glob, SPOOL_SCHEMA, files_per_trigger), f"{work}/checkpoint", landing.add)
     batch = landing.archive_batch(processed_at)
     state = upsert_state(inputs.table("source_state"), spool_state(batch.parsed), processed_at)
     return publish_batch(spark, batch, {"source_state": state}, f"{work}/archive", 0)
@@ -212,7 +213,7 @@ def stream_spool(
 
 def stream_ingest_spool(spark: SparkSession, root: str) -> DataFrame:
     """The spool table read as a stream, each article stored once per newsgroup and id."""
-    return stream_spool(spark, root, _table_pattern(root, "spool_files"))
+    return stream_spool(spark, root, table_pattern(root, "spool_files"))
 
 
 def stream_overview(
@@ -234,7 +235,7 @@ def stream_overview(
         parsed = archive_load.parse_once(messages.feed_messages(batch, inputs.zones))
         parsed.write.mode("overwrite").parquet(f"{work}/parsed/batch_id={batch_id}")
 
-    _run_batches(_stream(spark, source_folder, glob, schema, files_per_trigger), f"{work}/checkpoint", land)
+    run_batches(open_stream(spark, source_folder, glob, schema, files_per_trigger), f"{work}/checkpoint", land)
     records = spark.read.parquet(f"{work}/parsed").drop("batch_id")
     batch, held, _ = feed_batch(inputs, processed_at, resume=False, records=records)
     batch.rejects = batch.rejects.distinct()
@@ -243,7 +244,7 @@ def stream_overview(
 
 def stream_ingest_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview dumps read as a stream and loaded once per newsgroup and message id."""
-    return stream_overview(spark, root, _table_pattern(root, "overview_rows"))
+    return stream_overview(spark, root, table_pattern(root, "overview_rows"))
 
 
 def stream_rate(
@@ -261,7 +262,7 @@ def stream_rate(
     """
     work = work or scratch_path(spark, "ingest-rate")
     updates = f"{work}/updates"
-    stream = _stream(spark, source_folder, glob, INGEST_LOG_SCHEMA, files_per_trigger)
+    stream = open_stream(spark, source_folder, glob, INGEST_LOG_SCHEMA, files_per_trigger)
     counts = (
         stream.withWatermark("processed_at", LATE_TOLERANCE)
         .groupBy("newsgroup", F.window("processed_at", "1 minute"))
@@ -295,4 +296,4 @@ def stream_rate(
 
 def stream_ingest_rate(spark: SparkSession, root: str) -> DataFrame:
     """Messages handled per newsgroup per calendar minute, from the ingest log read as a stream."""
-    return stream_rate(spark, _table_pattern(root, "ingest_log"))
+    return stream_rate(spark, table_pattern(root, "ingest_log"))
