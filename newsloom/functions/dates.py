@@ -21,14 +21,15 @@ _MONTH = (
 )
 _ZONE = r"(?:\s*([+-]\d{4}|[a-z]+))?"
 _TIME = r"(\d{1,2}):(\d{2})(?::(\d{2}))?"
+_FULL_TIME = r"(\d{1,2}):(\d{2}):(\d{2})"
 # Each pattern is rewritten to "\u0001year|month|day|hour|minute|second|zone".
 _LAYOUTS = [
     # RFC 2822: d Mon yyyy hh:mm[:ss] zone
     (rf"(?i)^\s*{_WEEKDAY}(\d{{1,2}})\s+{_MONTH}\s+(\d{{4}}|\d{{2}})\s+{_TIME}{_ZONE}\s*$", "$3|$2|$1|$4|$5|$6|$7"),
     # RFC 850: dd-Mon-yy hh:mm:ss zone
-    (rf"(?i)^\s*{_WEEKDAY}(\d{{1,2}})-{_MONTH}-(\d{{4}}|\d{{2}})\s+{_TIME}{_ZONE}\s*$", "$3|$2|$1|$4|$5|$6|$7"),
+    (rf"(?i)^\s*{_WEEKDAY}(\d{{1,2}})-{_MONTH}-(\d{{2}})\s+{_FULL_TIME}{_ZONE}\s*$", "$3|$2|$1|$4|$5|$6|$7"),
     # ctime: Mon d hh:mm:ss yyyy [zone]
-    (rf"(?i)^\s*{_WEEKDAY}{_MONTH}\s+(\d{{1,2}})\s+{_TIME}\s+(\d{{4}}){_ZONE}\s*$", "$6|$1|$2|$3|$4|$5|$7"),
+    (rf"(?i)^\s*{_WEEKDAY}{_MONTH}\s+(\d{{1,2}})\s+{_FULL_TIME}\s+(\d{{4}}){_ZONE}\s*$", "$6|$1|$2|$3|$4|$5|$7"),
     # ISO 8601: yyyy-mm-dd[ T]hh:mm[:ss][zone]
     (rf"(?i)^\s*{_WEEKDAY}(\d{{4}})-(\d{{2}})-(\d{{2}})(?:\s+|t){_TIME}{_ZONE}\s*$", "$1|$2|$3|$4|$5|$6|$7"),
 ]

@@ -40,7 +40,7 @@ def build_dictionary(
         .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
         .select("newsgroup", value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order])
     )
-    ranked = number_within_groups(firsts, ["newsgroup"], [f"_first_{c}" for c in order], "_rank")
+    ranked = number_within_groups(firsts, ["newsgroup"], [*[f"_first_{c}" for c in order], value_col], "_rank")
     based = with_base(ranked, group_bases(stored_headers, stored_id_col))
     return based.select("newsgroup", (F.col("_base") + F.col("_rank")).alias(id_col), value_col)
 

@@ -165,7 +165,8 @@ def build_batch(
     # Only keys are sorted for numbering. Bodies are decoded once, in the pass that writes the rows that
     # every table below reads.
     key = ["newsgroup", "msg_id"]
-    numbered = dictionaries.assign_ids(kept.select(*dict.fromkeys(key + order)), bases, order).select(*key, "id")
+    # Two messages can share a place in a feed; their ids tell them apart, the same on every run.
+    numbered = dictionaries.assign_ids(kept.select(*dict.fromkeys(key + order)), bases, [*order, "msg_id"]).select(*key, "id")
     kept = kept.join(numbered.hint("shuffle_hash"), key)
     if "body" not in kept.columns:
         kept = with_content_body(kept, parsed)

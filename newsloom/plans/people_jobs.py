@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -26,7 +26,7 @@ SCORE_ERROR = 1e-5
 def merged_messages(inputs: Inputs, columns: list[str]) -> DataFrame:
     """Accepted messages of all sources with ``columns``, one per newsgroup and id: the first to arrive,
     mbox before spool before feed. A column that a source lacks is NULL for its messages."""
-    wanted = ["source_kind", "source_name", "position", "newsgroup", "msg_id", "accepted", *columns]
+    wanted = dict.fromkeys(["source_kind", "source_name", "position", "newsgroup", "msg_id", "accepted", *columns])
     sources = [rows.select(*[c for c in wanted if c in rows.columns]) for rows in (inputs.mbox_and_spool(), inputs.feed())]
     union = sources[0].unionByName(sources[1], allowMissingColumns=True)
     accepted = union.filter(F.col("accepted") & F.col("newsgroup").isNotNull()).drop("accepted")
@@ -47,6 +47,11 @@ def sender_activity_timeline(spark: SparkSession, root: str) -> DataFrame:
     return activity(merged_messages(Inputs(spark, root), ["sender", "posted_at"]))
 
 
+def words_of(value: Column) -> Column:
+    """All words of a text in lower case, repeats kept."""
+    return F.transform(F.regexp_extract_all(value, F.lit(WORD), F.lit(0)), F.lower)
+
+
 def word_use(bodies: DataFrame) -> DataFrame:
     """Per word and year of ``bodies`` (``posted_at``, ``body``): the messages that hold the word, and their
     share of all messages of the year.
@@ -54,24 +59,27 @@ def word_use(bodies: DataFrame) -> DataFrame:
     A word is a run of letters, combining marks and digits, in lower case.
     """
     dated = bodies.select(F.year("posted_at").alias("year"), "body")
-    words = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(WORD), 0), F.lower))
+    words = F.array_distinct(words_of(F.col("body")))
     uses = dated.select("year", F.explode(words).alias("word")).groupBy("word", "year").agg(F.count(F.lit(1)).alias("messages"))
     totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("_all"))
     return uses.join(totals, "year").select("word", "year", "messages", (F.col("messages") / F.col("_all")).alias("share"))
 
 
-def message_texts(inputs: Inputs) -> DataFrame:
-    """``posted_at`` and ``body`` of every message of all sources; bodies are decoded after copies are dropped."""
-    kept = materialize(merged_messages(inputs, ["posted_at", "content", "raw_msg_id"]))
-    mailed = with_body(kept.filter(F.col("source_kind") != "feed")).select("posted_at", "body")
-    fed = kept.filter(F.col("source_kind") == "feed").select("newsgroup", F.col("raw_msg_id").alias("msg_id"), "posted_at")
-    fetched = assemble(inputs.table("body_lines"), fed.select("newsgroup", "msg_id").distinct())
-    return mailed.unionByName(fed.join(fetched, ["newsgroup", "msg_id"], "left").select("posted_at", "body"))
+def message_texts(inputs: Inputs, columns: list[str]) -> DataFrame:
+    """``newsgroup, msg_id, body`` and ``columns`` of every message of all sources; bodies are decoded after copies
+    are dropped."""
+    kept = materialize(merged_messages(inputs, [*columns, "content", "raw_msg_id"]))
+    wanted = [*NODE, *columns, "body"]
+    mailed = with_body(kept.filter(F.col("source_kind") != "feed")).select(*wanted)
+    fed = kept.filter(F.col("source_kind") == "feed")
+    named = fed.select("newsgroup", F.col("raw_msg_id").alias("msg_id")).distinct()
+    fetched = assemble(inputs.table("body_lines"), named).withColumnRenamed("msg_id", "raw_msg_id")
+    return mailed.unionByName(fed.join(fetched, ["newsgroup", "raw_msg_id"], "left").select(*wanted))
 
 
 def word_use_by_year(spark: SparkSession, root: str) -> DataFrame:
     """How many messages use each word per posting year, over all sources."""
-    return word_use(materialize(message_texts(Inputs(spark, root))))
+    return word_use(materialize(message_texts(Inputs(spark, root), ["posted_at"]).select("posted_at", "body")))
 
 
 def shared_people(people: DataFrame) -> DataFrame:
@@ -79,13 +87,14 @@ def shared_people(people: DataFrame) -> DataFrame:
     two circles are: those in both divided by those in either.
 
     People with the same set of newsgroups are counted together before pairs are formed, so the many who
-    read the same few groups cost one set. A set is no longer than the list of newsgroups.
+    read the same few groups cost one set. A set is no longer than the list of newsgroups, and its pairs are
+    formed in as many tasks as it has members.
     """
     known = people.filter((F.col("address") != "") & F.col("newsgroup").isNotNull())
     circles = known.groupBy("address").agg(F.array_sort(F.collect_set("newsgroup")).alias("_groups"))
     sets = materialize(circles.groupBy("_groups").agg(F.count(F.lit(1)).alias("_n")))
     sizes = sets.select(F.explode("_groups").alias("newsgroup"), "_n").groupBy("newsgroup").agg(F.sum("_n").alias("_size"))
-    firsts = sets.select("_groups", "_n", F.posexplode("_groups").alias("_at", "group_a"))
+    firsts = sets.select("_groups", "_n", F.posexplode("_groups").alias("_at", "group_a")).repartition("_groups", "_at")
     later = F.slice("_groups", F.col("_at") + 2, F.size("_groups"))
     pairs = firsts.select("group_a", F.explode(later).alias("group_b"), "_n")
     shared = pairs.groupBy("group_a", "group_b").agg(F.sum("_n").alias("shared"))

@@ -12,6 +12,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.functions import dates
 from newsloom.plans import archive_load, messages
 from newsloom.sources.mbox import read_mbox_messages
 from newsloom.sources.spool import read_spool_articles
@@ -233,3 +234,12 @@ def test_date_quality_counts_chosen_headers_repairs_and_named_zones(spark):
         ("feed", "date"): (1, 0, 1),
         ("feed", "none"): (1, 0, 0),
     }
+
+
+def test_dates_of_other_layouts_are_none(spark):
+    """Two-digit years and seconds belong to the layout with dashes; ctime has seconds too."""
+    good = ["Tue, 3-Dec-85 10:00:00 EST", "Dec 3 10:00:00 1985", "3 Dec 1985 10:00"]
+    bad = ["3-Dec-1985 10:00:00", "3-Dec-85 10:00", "Dec 3 10:00 1985"]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "repaired string")
+    found = {r.repaired: r.d_ts for r in dates.parse_dates(rows, {"repaired": "d"}, zones(spark)).collect()}
+    assert all(found[text] for text in good) and not any(found[text] for text in bad)
