@@ -82,8 +82,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run's written tables."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path for one run's written tables.
+
+    All those of a Spark application lie in one folder under the checkpoint root, named by the application's
+    id, which can be removed once its results have been used.
+    """
+    return f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
