@@ -4,9 +4,9 @@ A run of one to three words falls into one of a fixed number of buckets. A bucke
 than the corpus raises the weight of a document, and chance added to the weights makes the highest scores
 a weighted sample without replacement.
 
-Line ends part words, so a text is cut into lines. Lines repeat in a corpus (menus, notices, signatures),
-so each worker hashes the runs inside equal lines once and multiplies by their occurrences; only the runs
-that cross a line end are added text by text.
+Line ends part words, so texts are cut into lines. Lines repeat in a corpus (menus, notices, signatures), so
+the runs inside equal lines of a block of texts are hashed once and multiplied by their occurrences; only the
+runs that cross a line end are added text by text.
 """
 
 from __future__ import annotations
