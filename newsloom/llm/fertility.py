@@ -2,14 +2,13 @@
 
 Junk breaks into more and rarer tokens than prose of its language, or into the same few again and again.
 Characters per token, the share of byte tokens and the entropy of the tokens are compared with stated
-limits for any text, and with narrower bands that the corpus sets for each language with enough texts.
+limits for any text, and with narrower bands that the corpus sets for each language and script.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from functools import lru_cache
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +26,12 @@ WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 5
 # Plain rules: a text of fewer words, or with a larger percentage of repeated words, fails at once.
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
-# Bands are twice as wide as the usual fence for far outliers, so that unusual but clean prose stays.
-BAND_WIDTH = 6.0
-LEAST_GROUP = 100
-# Most symbols to a word, and most words equal to the one before, in clean text; one more is always allowed.
-MOST_SYMBOLS, MOST_SAME_WORDS = 0.2, 0.2
+# Tokens over which entropy is taken, so that it doesn't depend on the length of a text.
+ENTROPY_TOKENS = 64
+# Half the width of a band in standard deviations, and the number of texts at which it is twice as wide as
+# the texts alone would make it.
+BAND_WIDTH, DOUBLE_WIDTH_TEXTS = 3.0, 20
+GROUP = ["band_lang", "other_script"]
 GROUP_PARTS = 64
 # First bytes of UTF-8 letters from Greek on. Vocabularies have few pieces for many of these scripts.
 OTHER_SCRIPTS = bytes([*range(0xCE, 0xE2), *range(0xE3, 0xEE)])
@@ -39,7 +39,7 @@ OTHER_SCRIPTS = bytes([*range(0xCE, 0xE2), *range(0xE3, 0xEE)])
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 MEASURE_SCHEMA = (
     "doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " word_bytes long, n_other_script long, n_same_words long, n_tokens long, chars_per_token double, byte_share double, entropy double"
+    " word_bytes long, n_other_script long, n_tokens long, chars_per_token double, byte_share double, entropy double"
 )
 
 
@@ -107,12 +107,16 @@ def text_counts(data: bytes, words: list[bytes]) -> tuple[int, int, int, int, in
 
 def token_measures(ids: np.ndarray, n_chars: int, is_byte: np.ndarray) -> tuple[float, float, float] | tuple[None, None, None]:
     """Characters per token, share of byte tokens, and token entropy from 0 (all alike) to 1 (all
-    different); nulls for fewer than two tokens."""
-    if len(ids) < 2:
+    different), the mean over even windows of about ENTROPY_TOKENS tokens; nulls for fewer than two tokens."""
+    n = len(ids)
+    if n < 2:
         return None, None, None
-    _, counts = np.unique(ids, return_counts=True)
-    share = counts / len(ids)
-    return n_chars / len(ids), float(is_byte[ids].mean()), float(-(share * np.log(share)).sum() / np.log(len(ids)))
+    windows = max(1, round(n / ENTROPY_TOKENS))
+    window = np.arange(n) * windows // n
+    sizes = np.bincount(window)
+    found, counts = np.unique(window * len(is_byte) + ids, return_counts=True)
+    repeats = np.bincount(found // len(is_byte), counts * np.log(counts)) / sizes
+    return n_chars / n, float(is_byte[ids].mean()), float((1 - repeats / np.log(sizes)).mean())
 
 
 def measure_documents(docs: DataFrame, path: str | None = None, carry: bool = False) -> DataFrame:
@@ -133,8 +137,8 @@ def measure_documents(docs: DataFrame, path: str | None = None, carry: bool = Fa
                 for d, w, ids in zip(data, words, vocab.encode(words)):
                     counts = text_counts(d, w)
                     other = len(d) - len(d.translate(None, OTHER_SCRIPTS))
-                    rows.append((*counts, sum(map(len, w)), other, sum(map(eq, w, w[1:])), len(ids), *token_measures(ids, counts[1], vocab.is_byte)))
-            columns = [pa.array(c, pa.int64() if k < 9 else pa.float64()) for k, c in enumerate(zip(*rows))]
+                    rows.append((*counts, sum(map(len, w)), other, len(ids), *token_measures(ids, counts[1], vocab.is_byte)))
+            columns = [pa.array(c, pa.int64() if k < 8 else pa.float64()) for k, c in enumerate(zip(*rows))]
             if rows:
                 columns = [*map(batch.column, names[:3]), *columns, *map(batch.column, carried)]
                 yield pa.RecordBatch.from_arrays(columns, names + carried)
@@ -151,60 +155,68 @@ def stated_limits() -> dict[str, tuple[Column, Column]]:
     """Least and greatest value of each measure in clean text of any language, wider for short texts.
 
     Prose in Latin letters has more than 1.5 bytes to a token, numbers and random characters have fewer. In
-    other scripts a letter may take a token for each of its bytes. Entropy is limited in nats, since its
-    share of the possible falls with length.
+    other scripts a letter may take a token for each of its bytes, of which the first ones repeat.
     """
-    n, log_n = F.greatest("n_tokens", F.lit(2)), F.log(F.greatest("n_tokens", F.lit(2)))
-    other = 2 * F.col("n_other_script") > F.col("word_chars")
+    n = F.greatest("n_tokens", F.lit(1))
     latin_least = (1.5 - 4 / F.sqrt(n)) * F.col("word_chars") / F.greatest("word_bytes", F.lit(1))
     return {
-        "chars_per_token": (F.when(other, 0.2).otherwise(latin_least), F.lit(float("inf"))),
-        "byte_share": (F.lit(0.0), F.when(other, 1.0).otherwise(0.2 + 8 / n)),
-        "entropy": (F.least(F.lit(0.5), 2.2 / log_n), 8 / log_n),
+        "chars_per_token": (F.when(F.col("other_script"), 0.2).otherwise(latin_least), F.lit(float("inf"))),
+        "byte_share": (F.lit(0.0), F.when(F.col("other_script"), 1.0).otherwise(0.2 + 8 / n)),
+        "entropy": (F.when(F.col("other_script"), 0.65).otherwise(0.775) - 1 / F.sqrt(n), F.lit(1.0)),
     }
 
 
-def least_reach() -> dict[str, Column]:
-    """How far a band reaches beyond its quartiles at least, so that many like texts don't narrow it to
-    nothing and a few characters without a piece of their own, of up to four bytes each, don't decide."""
-    n = F.greatest("n_tokens", F.lit(1))
+def least_reach() -> dict[str, tuple[float, Column]]:
+    """For each measure the least deviation of a single token, which chance alone causes, and how far clean
+    texts of one language lie apart whatever their length, as their subjects and styles differ."""
     return {
-        "chars_per_token": 0.4 * F.col("chars_per_token_quartiles")[0] + 3 / F.sqrt(n),
-        "byte_share": 0.1 + 8 / n,
-        "entropy": 0.15 + 1 / F.sqrt(n),
+        "chars_per_token": (0.9, 0.25 * F.col("chars_per_token_middle")),
+        "byte_share": (0.0, 0.1 + 8 / F.greatest("n_tokens", F.lit(1))),
+        "entropy": (0.2, F.lit(0.02)),
     }
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group. Most texts may be of one group, so each is dealt out in parts."""
+    part = F.pmod(F.xxhash64("text_hash", "n_tokens", "doc_id"), F.lit(GROUP_PARTS)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("band_part")
+    joined = rows.withColumn("band_part", part).join(groups.select("*", copies), [*GROUP, "band_part"], "left")
+    return joined.drop("band_part")
+
+
 def judge_documents(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
-    ``base_failed`` marks texts that are too short or repeat themselves. Any other document must lie within
-    the stated limits, also of symbols and of words said twice in a row. Those of one language and similar length also form a group, as short texts vary more.
-    If a group has LEAST_GROUP distinct texts or more, each measure has a band that reaches BAND_WIDTH times
-    the distance of its quartiles beyond them, and a document outside any band is not kept. Copies of a text
-    count once in the quartiles. Documents without a language are a language of their own.
+    ``base_failed`` marks texts that are too short or repeat themselves. Any other document is kept if each
+    token measure lies within the stated limits and within the band of its language and script.
+
+    A band lies around the median. The mean over n tokens varies by the deviation of one token over the root
+    of n, so quartiles of the distance times that root give a deviation for texts of every length. A band
+    reaches BAND_WIDTH of them to both sides, and further the fewer texts it rests on. Copies of a text
+    count once. Documents without a language are a language of their own.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumns({
         "base_failed": failed,
         "band_lang": F.coalesce("lang", F.lit("")),
-        "band_length": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
+        "other_script": 2 * F.col("n_other_script") > F.col("word_chars"),
     })
-    quartiles = [F.percentile_approx(m, [0.25, 0.75]).alias(f"{m}_quartiles") for m in MEASURES]
-    texts = judged.filter(~F.col("base_failed")).dropDuplicates(["band_lang", "band_length", "text_hash"])
-    bands = texts.groupBy("band_lang", "band_length").agg(F.count("*").alias("group_size"), *quartiles)
-    outside = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words") + 1) | (F.col("n_same_words") > MOST_SAME_WORDS * F.col("n_words") + 1)
-    limits, reaches = stated_limits(), least_reach()
+    texts = judged.filter(~F.col("base_failed")).dropDuplicates([*GROUP, "text_hash"])
+    texts = materialize(texts.select(*GROUP, "text_hash", "n_tokens", "doc_id", *MEASURES))
+    middles = [F.percentile_approx(m, 0.5).alias(f"{m}_middle") for m in MEASURES]
+    groups = materialize(texts.groupBy(*GROUP).agg(F.count("*").alias("n_texts"), *middles))
+    distances = [F.percentile_approx((F.col(m) - F.col(f"{m}_middle")) * F.sqrt("n_tokens"), [0.25, 0.75]).alias(f"{m}_quartiles") for m in MEASURES]
+    spreads = _with_group(texts, groups).groupBy(*GROUP).agg(*distances)
+    joined = _with_group(judged, groups.join(spreads, GROUP))
+    outside, limits, reaches = F.lit(False), stated_limits(), least_reach()
     for measure in MEASURES:
-        low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
-        reach = F.greatest(BAND_WIDTH * (high - low), reaches[measure])
-        for least, most in (limits[measure], (low - reach, high + reach)):
+        least_deviation, apart = reaches[measure]
+        quartiles, middle = F.col(f"{measure}_quartiles"), F.col(f"{measure}_middle")
+        # The quartiles of a normal distribution are 1.349 standard deviations apart.
+        deviation = F.greatest(F.lit(least_deviation), (quartiles[1] - quartiles[0]) / 1.349)
+        reach = (BAND_WIDTH * deviation / F.sqrt(F.greatest("n_tokens", F.lit(1))) + apart) * (1 + DOUBLE_WIDTH_TEXTS / F.col("n_texts"))
+        for least, most in (limits[measure], (middle - reach, middle + reach)):
             outside = outside | F.coalesce(~F.col(measure).between(least, most), F.lit(False))
-    # Most texts may share one language and length, so each group is dealt out in parts that get its bands.
-    part = F.pmod(F.xxhash64("doc_id", "n_tokens", "word_chars"), F.lit(GROUP_PARTS)).cast("int")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("band_part")
-    bands = bands.filter(F.col("group_size") >= LEAST_GROUP).select("*", copies)
-    joined = judged.withColumn("band_part", part).join(bands, ["band_lang", "band_length", "band_part"], "left")
     return joined.select(*measured.columns, "base_failed", (~F.col("base_failed") & ~outside).alias("kept"))
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.llm import fertility, log_bilinear, pii, simhash
+from newsloom.session import materialize
 
 # Made up for the test: pieces of addresses and numbers that form valid and broken personal data.
 PIECES = [*"aB1234567890.....@@@--- +()%_x", "12", "255", "0003", "4111 1111 1111 1111 ", "a@b.co", " +1 555"]
@@ -181,6 +182,76 @@ def test_junk_is_rejected_at_any_table_size(spark):
     assert kept_ids(spark, [*junk, *prose]) == set(range(6, 306))
 
 
+def test_source_code_and_tables_are_kept(spark):
+    rng = random.Random(10)
+    # Made up for the test: a C function, a table of towns, and prose in several scripts.
+    code = (
+        "static int read_all(FILE *f, char *buf, size_t n) { size_t k = 0; while (k < n && !feof(f)) "
+        "{ k += fread(buf + k, 1, n - k, f); } return k == n ? 0 : -1; }"
+    )
+    towns = [("London", 8982, "Thames"), ("Paris", 2161, "Seine"), ("Rome", 2873, "Tiber"), ("Vienna", 1897, "Danube"), ("Prague", 1309, "Vltava")]
+    table = "town people river\n" + "\n".join(f"{town}   {people}   {river}" for town, people, river in towns)
+    greek = "Το παλιό σπίτι στο τέλος του δρόμου ήταν άδειο για χρόνια και κανείς δεν ήξερε σε ποιον ανήκει"
+    assert kept_ids(spark, [code, table, greek]) == {0, 1, 2}
+    texts = [code, table, greek, *[invented_prose(rng, 150) for _ in range(200)]]
+    assert {0, 1, 2} <= kept_ids(spark, texts)
+
+
+def plainly_kept(rows):
+    """The verdict on measured rows, one after another."""
+    def passed(r):
+        return r.n_words >= 10 and 100 * r.n_repeat_words <= 20 * r.n_words
+
+    def group(r):
+        return r.lang or "", 2 * r.n_other_script > r.word_chars
+
+    def at(values, share):
+        return sorted(values)[max(0, int(np.ceil(share * len(values))) - 1)]
+
+    bands = {}
+    for key in {group(r) for r in rows if passed(r)}:
+        texts = list({r.text_hash: r for r in rows if passed(r) and group(r) == key}.values())
+        for measure in fertility.MEASURES:
+            middle = at([r[measure] for r in texts], 0.5)
+            distances = [(r[measure] - middle) * r.n_tokens**0.5 for r in texts]
+            bands[key, measure] = middle, (at(distances, 0.75) - at(distances, 0.25)) / 1.349, len(texts)
+    verdicts = []
+    for r in rows:
+        kept, other, root = passed(r), group(r)[1], r.n_tokens**0.5
+        if kept:
+            limits = {
+                "chars_per_token": (0.2 if other else (1.5 - 4 / root) * r.word_chars / r.word_bytes, np.inf),
+                "byte_share": (0, 1 if other else 0.2 + 8 / r.n_tokens),
+                "entropy": ((0.65 if other else 0.775) - 1 / root, 1),
+            }
+            for measure, (least, most) in limits.items():
+                middle, deviation, n_texts = bands[group(r), measure]
+                chance = {"chars_per_token": 0.9, "byte_share": 0, "entropy": 0.2}[measure]
+                apart = {"chars_per_token": 0.25 * middle, "byte_share": 0.1 + 8 / r.n_tokens, "entropy": 0.02}[measure]
+                reach = (3 * max(chance, deviation) / root + apart) * (1 + 20 / n_texts)
+                kept = kept and max(least, middle - reach) <= r[measure] <= min(most, middle + reach)
+        verdicts.append(kept)
+    return verdicts
+
+
+def test_verdicts_equal_plain_version(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([(None, None, None), (-1, "", "en"), (-2, "я " * 30, None), (-2, "one two three four five six seven eight nine ten", None)], docs.schema)
+    measured = materialize(fertility.measure_documents(docs.unionByName(odd)))
+    rows = fertility.judge_documents(measured).collect()
+    expected = plainly_kept(rows)
+    assert [r.kept for r in rows] == expected and 0 < sum(expected) < sum(not r.base_failed for r in rows)
+
+
+def test_entropy_is_the_mean_over_windows():
+    ids = np.random.default_rng(3).integers(0, 40, 1000)
+    shares = []
+    for part in np.split(ids, np.flatnonzero(np.diff(np.arange(1000) * 16 // 1000)) + 1):
+        p = np.array(list(Counter(part.tolist()).values())) / len(part)
+        shares.append(-(p * np.log(p)).sum() / np.log(len(part)))
+    assert fertility.token_measures(ids, 3000, np.zeros(40, bool)) == pytest.approx((3.0, 0.0, np.mean(shares)))
+
+
 def test_scores_equal_counts_and_model_beats_them(spark, monkeypatch):
     rng = random.Random(6)
     rows = []
