@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.llm.pieces import PieceMemory, blocks, cut_at_spaces
 from newsloom.llm.vocabularies import BYTE_BPE, vocabulary_file
@@ -33,7 +34,7 @@ SPLIT = regex.compile(
 TREE_CELLS = 1 << 20
 
 
-def _letters_of_bytes() -> dict[str, int]:
+def letters_of_bytes() -> dict[str, int]:
     """The letter that stands for each byte in a vocabulary file: printable ones for themselves, the
     others take letters from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -47,7 +48,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        letters = _letters_of_bytes()
+        letters = letters_of_bytes()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, number in vocab.items():
@@ -155,11 +156,11 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
     A null text counts as empty and has no tokens; repeated rows and null ids give a row each; an empty
-    table gives an empty table. Other columns of ``docs`` are not read. ``path`` names the vocabulary
+    table gives an empty table. Columns named in ``keep`` follow; others are not read. ``path`` names the vocabulary
     file, by default the one in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary_file(path, BYTE_BPE)
@@ -174,11 +175,13 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
                     "doc_id": pa.array(numbers[start : start + len(block)], pa.int64()),
                     "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                     "token_ids": pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32())),
+                    **{name: batch.column(name).slice(start, len(block)) for name in keep},
                 })
                 start += len(block)
 
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return chosen.mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>")
+    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    schema = StructType.fromDDL("doc_id long, n_tokens long, token_ids array<int>")
+    return chosen.mapInArrow(encode, StructType([*schema.fields, *[docs.schema[name] for name in keep]]))
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ the token ids. Spark's own writer commits the files, so a lost executor leaves n
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsloom.llm.bpe import letters_of_bytes
 from newsloom.llm.pieces import PieceMemory, blocks, cut_at_spaces
 from newsloom.llm.vocabularies import BYTE_BPE, vocabulary_file
 from newsloom.session import scratch_path
@@ -29,6 +31,9 @@ END_ID = 2
 # Text bytes that go into one file; its ids take about as many bytes again.
 FILE_BYTES = 32 << 20
 NO_DOCUMENT_ID = 128
+# A line end, a word in Latin letters with the space before it, and marks (no apostrophe); byte-level
+# vocabularies join none of the three.
+PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
 INDEX_SCHEMA = "file string, offset long, n_bytes long, doc_id long, n_tokens long, ids_crc32 long"
 
 
@@ -64,7 +69,11 @@ def unframe(data: bytes, offset: int = 0) -> tuple[int | None, np.ndarray, int]:
 
 
 class LibraryEncoder:
-    """The tokenizers library, called once for each distinct piece of text."""
+    """The tokenizers library, called once for each distinct piece of text.
+
+    Plain words go straight to the library's merging model, as there is nothing to split, which takes half
+    the time. All other pieces take the library's whole way.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -75,11 +84,36 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model = self.tokenizer.model
+        # The vocabulary writes each byte as a letter, most letters of ASCII as themselves.
+        self.letters = {byte: letter for letter, byte in letters_of_bytes().items()}
         self._pieces = PieceMemory(self._encode_pieces)
 
+    def _merge(self, word: str) -> bytes:
+        if word.isascii() and word != "\n":
+            written = word.replace(" ", self.letters[32])
+        else:
+            written = word.encode().decode("latin-1").translate(self.letters)
+        found = self.model.tokenize(written)
+        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
+        known, words = self._pieces.known, {}
+        found, others = [b""] * len(pieces), []
+        for at, piece in enumerate(pieces):
+            plain = PLAIN_WORD.fullmatch(piece)
+            if plain is None or piece in self.special:
+                others.append(at)
+                continue
+            for part in plain.groups():
+                if part:
+                    ids = known.get(part) or words.get(part)
+                    if ids is None:
+                        ids = words[part] = self._merge(part)
+                    found[at] += ids
+        for at, x in zip(others, self.tokenizer.encode_batch_fast([pieces[at] for at in others], add_special_tokens=False)):
+            found[at] = struct.pack(f"<{len(x)}I", *x.ids)
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._pieces.encode([cut_at_spaces(text, self.special) for text in texts])
@@ -143,22 +177,29 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     return _files(spark, folder).mapInArrow(scan, INDEX_SCHEMA)
 
 
-def write_index(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
-    """Scan the record files of ``folder`` once and write their offset index as Parquet.
+def with_starts(records: DataFrame) -> DataFrame:
+    """``records`` (``file``, ``offset``, ``n_tokens``) with ``start``, the number of token ids in all records before.
 
-    Beside the place and content of a record the index has ``start``, the number of token ids in all
-    records before it. Only one small row per file is ordered in one task.
+    Files follow each other by their part number, which has more digits from the 100,000th file on. Only one
+    small row per file is ordered in one task.
     """
-    scratch = scratch_path(spark, "record-scan")
-    scan_records(spark, folder).write.parquet(scratch)
-    records = spark.read.parquet(scratch)
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = records.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     inside = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     index = records.withColumn("within", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(files, "file")
-    index = index.withColumn("start", F.col("before") + F.col("within")).drop("before", "within")
-    index.write.parquet(index_folder)
+    return index.withColumn("start", F.col("before") + F.col("within")).drop("before", "within")
+
+
+def write_index(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
+    """Scan the record files of ``folder`` once and write their offset index as Parquet.
+
+    Beside the place and content of a record the index has its ``start`` (see :func:`with_starts`).
+    """
+    scratch = scratch_path(spark, "record-scan")
+    scan_records(spark, folder).write.parquet(scratch)
+    with_starts(spark.read.parquet(scratch)).write.parquet(index_folder)
     return spark.read.parquet(index_folder)
 
 

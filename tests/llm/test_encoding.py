@@ -63,6 +63,26 @@ def test_records_hold_the_library_ids(spark, path, texts):
     assert {r.doc_id: len(r.token_ids) for r in picked} == {k: found[k].n_tokens for k in (3, 50)}
 
 
+def test_library_encoder_equals_whole_texts(path, texts):
+    rng = random.Random(4)
+    words = ["Word", "word", "Größe", "naïve", "ſ", "don't", "x,", "x.,", "one!", "ŵ?", "a:b", "İ", "ª", "×", "Ж", "12", "<|endoftext|>"]
+    sentences = [" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(2000)]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch([*texts, *sentences], add_special_tokens=False)]
+    assert [ids.tolist() for ids in records.LibraryEncoder(path).encode([*texts, *sentences])] == expected
+
+
+def test_files_follow_by_part_number(spark):
+    names = ["part-99999-a.txt", "part-100000-a.txt", "part-00002-a.txt", "part-100001-a.txt", "part-10001-a.txt"]
+    rows = spark.createDataFrame([(name, offset, 1 + k) for k, name in enumerate(names) for offset in (0, 50)], "file string, offset long, n_tokens long")
+    starts = {(r.file, r.offset): r.start for r in records.with_starts(rows).collect()}
+    expected, start = {}, 0
+    for k in (2, 4, 0, 1, 3):
+        for offset in (0, 50):
+            expected[names[k], offset] = start
+            start += 1 + k
+    assert starts == expected
+
+
 def test_damaged_record_is_noticed():
     data = bytearray(records.frame(7, np.array([1, 2, 3]), 2))
     assert records.unframe(bytes(data))[0] == 7
