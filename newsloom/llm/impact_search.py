@@ -19,8 +19,6 @@ from newsloom.operators.topk import top_k_per_group
 from newsloom.sources.tables import read_table
 
 SCALE = 1024
-# Larger components take no part: their products would not fit exact arithmetic.
-LARGEST_COMPONENT = 1 << 24
 BLOCK_VECTORS = 1 << 14
 # Queries that go to all workers at a time; this bounds what the driver holds and sends.
 BLOCK_QUERIES = 2048
@@ -30,15 +28,19 @@ ROUNDS = (0.5, 0.3, 0.2, 0.1, 0.05, 0.0)
 
 
 class ImpactIndex:
-    """Posting lists of a block of integer vectors (rows of ``values``) with their ids."""
+    """Posting lists of a block of vectors (rows of ``values``, whole numbers as doubles) with their ids.
+
+    Sums of impacts may be rounded, so bounds allow for that; the scores of possible members are exact.
+    """
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
         # Lists for the values come first, then those for their negatives, so impacts are never negative.
         both = np.concatenate([values.T, -values.T])
         self.low = both.min(axis=1, keepdims=True)
-        self.step = np.maximum(1, -(-(both.max(axis=1, keepdims=True) - self.low + 1) // LEVELS))
-        levels = (both - self.low) // self.step
+        self.step = np.maximum(1, np.ceil((both.max(axis=1, keepdims=True) - self.low + 1) / LEVELS))
+        levels = np.minimum((both - self.low) // self.step, LEVELS - 1).astype(np.int64)
+        self.largest = np.abs(values).max(axis=0)
         self.rows = np.argsort(-levels, axis=1, kind="stable")
         self.levels = np.take_along_axis(levels, self.rows, axis=1)
         #: For each list and level, how many postings have at least that level.
@@ -52,6 +54,7 @@ class ImpactIndex:
         sums = np.where(self.ids == query_id, -np.inf, 0.0)
         possible = np.flatnonzero(sums == 0)
         done = np.zeros(len(lists), np.int64)
+        rounding = unit.sum() * LEVELS * (len(lists) + 4) * 2.0**-50
         highest = (unit * self.levels[lists, 0]).max(initial=0)
         for part in ROUNDS:
             if len(possible) <= k:
@@ -66,19 +69,28 @@ class ImpactIndex:
             # levels below those added.
             missing = np.where(done < len(self.ids), least, 1) * unit
             proven = np.partition(sums[possible], -k)[-k]
-            possible = possible[sums[possible] + missing.sum() >= proven]
-        scores = self.values[possible] @ query
+            possible = possible[sums[possible] + missing.sum() + rounding >= proven]
+        scores = self._scores(possible, query)
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible][best], scores[best]
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products. Those that no 64-bit integer holds become the nearest one that does."""
+        if self.largest @ np.abs(query) < 2.0**62:
+            return self.values[rows].astype(np.int64) @ query.astype(np.int64)
+        whole = [int(x) for x in query.tolist()]
+        exact = [sum(int(x) * y for x, y in zip(row, whole)) for row in self.values[rows].tolist()]
+        return np.array([min(max(score, -(1 << 63)), (1 << 63) - 1) for score in exact], np.int64)
+
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and integer vectors of a batch, for each length of vector."""
+    """Ids and scaled vectors of a batch, for each length of vector."""
     ids, vectors = batch.column("vec_id").to_numpy(zero_copy_only=False), batch.column("vector")
     lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
     for length in np.unique(lengths).tolist():
         chosen = np.flatnonzero(lengths == length)
-        yield ids[chosen], vectors.take(pa.array(chosen)).flatten().to_numpy(zero_copy_only=False).reshape(len(chosen), length)
+        values = vectors.take(pa.array(chosen)).flatten().to_numpy(zero_copy_only=False)
+        yield ids[chosen], np.floor(values * SCALE).reshape(len(chosen), length)
 
 
 def _blocks(batches, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,17 +111,16 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     ``embedding``) that ``is_query`` selects, the ``k`` other rows of highest inner product.
 
     Components x count as floor(1024 * x). Vectors that are null or empty, or have a component that is
-    null, not finite or at least 2**24 after scaling, and rows without an id take no part; vectors are
-    compared with those of their own length. Ties go to the smaller id. Rows that repeat an id are all
+    null or not finite (also after scaling), and rows without an id take no part; vectors are
+    compared with those of their own length. Ties go to the smaller id. A score that no 64-bit
+    integer holds is given as the nearest one, and the order among those is open. Rows that repeat an id are all
     candidates of other queries, and each repeated query row counts once.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-    fits = F.forall(
-        "embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST_COMPONENT / SCALE, F.lit(False)) & ~F.isnan(x.cast("double"))
-    )
-    usable = vectors.filter(F.col("vec_id").isNotNull() & fits & (F.size("embedding") > 0))
-    chosen = usable.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-    queries = usable.filter(is_query).select(F.col("vec_id").cast("long"), scaled.alias("vector")).distinct()
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x * SCALE) < float("inf"), F.lit(False)))
+    usable = vectors.filter(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
+    chosen = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    queries = usable.filter(is_query).select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
 
     def search_all(block: list):
         shared = vectors.sparkSession.sparkContext.broadcast(block)
@@ -119,7 +130,7 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
                 index, found = ImpactIndex(ids, values), []
                 for query_id, query in shared.value:
                     if len(query) == values.shape[1]:
-                        near, scores = index.search(query_id, np.array(query), k)
+                        near, scores = index.search(query_id, np.floor(np.array(query) * SCALE), k)
                         found.append((np.full(len(near), query_id), near, scores))
                 if found:
                     columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)]

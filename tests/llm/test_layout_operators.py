@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newsloom.llm import chat, impact_search, mixing, sharding
+from newsloom.session import materialize
 
 
 def test_chat_is_read_back_as_written(spark):
@@ -96,6 +97,8 @@ def test_corpus_is_written_in_training_order(spark):
     order = mixing.training_order(mixing.word_tokens(docs)).orderBy("block", "place").collect()
     encoded = corpus_pipeline.encode_text(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
     assert [r.doc_id for r in encoded.collect()] == [r.doc_id for r in order]
+    read_back = materialize(encoded).repartition(5).orderBy("mix_block", "mix_place").collect()
+    assert [r.doc_id for r in read_back] == [r.doc_id for r in order]
 
 
 def test_search_equals_brute_force(spark):
@@ -113,3 +116,18 @@ def test_search_equals_brute_force(spark):
         best = sorted((k for k in range(600) if k != query), key=lambda k: (-scores[k], k))[:5]
         assert found[query] == [(k, scores[k]) for k in best]
     assert set(found) == set(range(0, 600, 10))
+
+
+@pytest.mark.parametrize("size", [40.0, 1e5, 6e5])
+def test_large_components_are_scored_exactly(spark, size):
+    rng = random.Random(11)
+    vectors = [(k, [rng.gauss(0, 1) * (size if k % 3 else 1) for _ in range(6)]) for k in range(300)]
+    vectors.append((300, [-v for v in vectors[4][1]]))
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    whole = {k: [int(np.floor(1024 * x)) for x in v] for k, v in vectors}
+    found = defaultdict(list)
+    for r in impact_search.best_matches(frame, F.col("vec_id") % 10 == 0, k=4).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    for query in range(0, 301, 10):
+        scores = {k: sum(a * b for a, b in zip(v, whole[query])) for k, v in whole.items() if k != query}
+        assert found[query] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:4]
