@@ -30,8 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in training order. Written files are not read back in order, so it is made last."""
-    return bpe.encode_documents(mixing.in_training_order(docs))
+    """Token ids of every document with its block and place in the training order, and written in that order.
+    Files need not be read back as they were written; the two columns restore it."""
+    return bpe.encode_documents(mixing.in_training_order(docs), keep=mixing.PLACES)
 
 
 STAGES = [

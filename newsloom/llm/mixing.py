@@ -23,6 +23,8 @@ STEPS_AT_ONCE, CUTS = 4, 5
 # Running sums are taken over about so many documents at a time.
 CELL_DOCUMENTS = 4096
 ORDER_BITS = 62
+# Columns that tell where a row stands in the training order.
+PLACES = ["mix_block", "mix_place"]
 
 
 def source_weights(
@@ -120,20 +122,20 @@ def word_tokens(docs: DataFrame) -> DataFrame:
 
 def placed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mixture reads it, once at least, and its ``mix_block`` and
-    ``mix_place`` in the training order."""
-    order = training_order(word_tokens(docs)).select(F.col("doc_id").alias("mix_id"), F.col("block").alias("mix_block"), F.col("place").alias("mix_place"))
-    return docs.join(order, docs["doc_id"].eqNullSafe(order["mix_id"])).drop("mix_id")
+    ``mix_place`` in the training order, which replace columns of those names."""
+    order = training_order(word_tokens(docs)).select("doc_id", F.col("block").alias("mix_block"), F.col("place").alias("mix_place"))
+    joined = docs.drop(*PLACES).alias("d").join(order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")))
+    return joined.select("d.*", *[f"o.{place}" for place in PLACES])
 
 
 def in_training_order(placed: DataFrame) -> DataFrame:
-    """Rows of :func:`placed_documents` sorted over all partitions, without their places."""
-    places = ["mix_block", "mix_place"]
-    return placed.repartitionByRange(*places).sortWithinPartitions(*places).drop(*places)
+    """Rows of :func:`placed_documents` sorted over all partitions."""
+    return placed.repartitionByRange(*PLACES).sortWithinPartitions(*PLACES)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mixture reads it, in training order."""
-    return in_training_order(placed_documents(docs))
+    return in_training_order(placed_documents(docs)).drop(*PLACES)
 
 
 def document_training_order(spark: SparkSession, root: str) -> DataFrame:

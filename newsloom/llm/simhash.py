@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from newsloom.llm.components import connected_components
 from newsloom.session import materialize
@@ -46,17 +47,24 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(set_bits * 2 > len(last)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: bool = False) -> DataFrame:
+    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row; a null text counts as empty.
+    With ``carry`` the column ``document`` holds the whole row."""
+    carried = ["document"] if carry else []
+    schema = StructType.fromDDL("doc_id long, bits long")
 
     def compute(batches):
         for batch in batches:
             values = [fingerprint(text or "", shingle_words) for text in batch.column("text").to_pylist()]
             bits = np.array(values, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "bits": pa.array(bits, pa.int64())})
+            columns = [batch.column("doc_id"), pa.array(bits, pa.int64()), *map(batch.column, carried)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "bits", *carried])
 
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return chosen.mapInArrow(compute, "doc_id long, bits long")
+    chosen = [F.col("doc_id").cast("long"), F.col("text").cast("string")]
+    if carry:
+        chosen.append(F.struct(*docs.columns).alias("document"))
+        schema = StructType([*schema.fields, StructField("document", docs.schema)])
+    return docs.select(*chosen).mapInArrow(compute, schema)
 
 
 def segment_layout(max_distance: int) -> tuple[int, int]:
@@ -127,7 +135,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     marked = materialize(fingerprints(docs, shingle_words))
     nodes = marked.filter("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("node"))
-    # One id can stand for several fingerprints if it repeats with other texts; those belong together.
     nodes = materialize(nodes)
     found = connected_components(near_pairs(nodes, max_distance))
     linked = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
@@ -137,15 +144,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates: one with the smallest id, null ids last.
 
-    A row that repeats the id of a kept document is dropped too. Rows without an id can't be told apart
-    by it and stay.
+    Every row is judged by its own fingerprint, so an id that stands for two different texts keeps both.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    marked = fingerprints(docs, shingle_words, carry=True).withColumn("row", F.monotonically_increasing_id())
+    marked = materialize(marked)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    nodes = materialize(marked.groupBy(F.col("bits").alias("node")).agg(first))
+    found = connected_components(near_pairs(nodes.select("node", F.col("node").alias("bits")), max_distance))
+    groups = nodes.join(found, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
+    kept = groups.agg(F.min("first").alias("first")).select(F.col("first.row").alias("row"))
+    return marked.join(kept, "row", "left_semi").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[1], rows[2], rows[4]], key=repr)
 
 
+def test_an_id_on_two_texts_keeps_the_unique_one(spark):
+    rows = [(2, "a b c d"), (5, "a b c d"), (5, "quite another text here"), (None, "A b c d"), (None, None), (None, "")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept if r.text} == {rows[0], rows[2]} and len(kept) == 3
+
+
 def test_text_counts_equal_brute_force():
     rng = random.Random(4)
     for _ in range(500):
