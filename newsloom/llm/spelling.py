@@ -4,6 +4,9 @@ A word's letters, without their order, form a multiset. One replaced letter chan
 added or missing letter changes one. The alphabet is dealt into parts, so two near words agree in all
 parts but two, or but one. What is left of the letters after leaving out each choice of parts is an exact
 signature: near words share at least one. Words meet in an equi-join on signatures and are then compared.
+
+Tables of words grow with the corpus, and one of signatures has many rows for each word of a small file. Joins
+of them have the hint ``merge``, so that none is collected by the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -66,8 +69,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     one_edit = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
     half_alike = (F.col("a.head") == F.col("b.head")) | (F.col("a.tail") == F.col("b.tail"))
     chosen = [F.struct("a.word", "a.n").alias("a"), F.struct("b.word", "b.n").alias("b")]
-    replaced = even.alias("a").join(even.alias("b"), met & (F.col("a.word") < F.col("b.word")) & half_alike & one_edit)
-    added = short.alias("a").join(long.alias("b"), met & one_edit)
+    replaced = even.alias("a").join(even.alias("b").hint("merge"), met & (F.col("a.word") < F.col("b.word")) & half_alike & one_edit)
+    added = short.alias("a").join(long.alias("b").hint("merge"), met & one_edit)
     pairs = replaced.select(*chosen).unionByName(added.select(*chosen)).distinct()
     both = F.explode(F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
     return pairs.select(both).select("p.a.word", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
@@ -79,7 +82,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     ends = materialize(forms.select("word", F.coalesce("form", "word").alias("root")))
     while True:
         onward = ends.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = materialize(ends.join(onward, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")))
+        step = materialize(ends.join(onward.hint("merge"), "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")))
         if step.filter("moved").isEmpty():
             return ends
         ends = step.drop("moved")
@@ -96,12 +99,12 @@ def group_spellings(words: DataFrame, least_length: int = LEAST_LENGTH, least_co
     best = F.min(F.struct((-F.col("near_n")).alias("below"), "near")).alias("best")
     near = near_words(vocabulary).groupBy("word").agg(F.count("*").alias("n_near"), best)
     is_form = -F.col("best.below") >= ratio * F.col("n")
-    forms = vocabulary.join(near, "word", "left").select(
+    forms = vocabulary.join(near.hint("merge"), "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, -F.col("best.below")).alias("form_n"),
     )
     forms = materialize(forms)
-    return forms.join(follow_forms(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(follow_forms(forms).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")
 
 
 def document_spellings(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,11 @@ def test_groups_equal_a_comparison_of_all_words(spark):
     assert len(found) == len(expected) and set(found) == expected
     assert any(form and form != root for _, form, root, *_ in expected)
     assert spelling.group_spellings(spelling.word_occurrences(docs.limit(0))).count() == 0
+
+
+def test_words_are_never_broadcast(spark):
+    vocabulary = spark.createDataFrame([("letters", 9), ("leters", 5), ("lettres", 5)], "word string, n long")
+    words = spark.createDataFrame([("letters",)] * 30 + [("leters",)] * 5, "word string")
+    for found in (spelling.near_words(vocabulary), spelling.group_spellings(words)):
+        assert found.count() == 2
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
