@@ -1,7 +1,8 @@
 """Discussion threads kept up to date: each batch of messages joins, extends or connects the threads so far.
 
 The threads of earlier batches take part as one node each, so the rounds of the component search run over what
-a batch connects and not over the whole archive.
+a batch connects and not over the whole archive. Tables of messages are joined with the hint ``merge``, so the
+driver never collects them to be broadcast.
 """
 
 from __future__ import annotations
@@ -42,20 +43,20 @@ def add_batch(threads: Threads, messages: DataFrame, batch: int) -> Threads:
 
     Messages with an id that is known add nothing. A thread is named by its smallest id.
     """
-    fresh = dedupe.new_messages(dedupe.first_copies(messages.select(*NODE, *ORDER, "refs"), ORDER), threads.members)
+    fresh = dedupe.new_messages(dedupe.first_copies(messages.select(*NODE, *ORDER, "refs"), ORDER), threads.members.hint("merge"))
     fresh = materialize(fresh.select(*NODE, "refs"))
     started = fresh.select(*NODE, F.lit(batch).alias("batch"), F.col("msg_id").alias("thread_id"))
     members = materialize(threads.members.unionByName(started))
     edges = materialize(fresh.select(*NODE, F.explode("refs").alias("ref_msg_id")).distinct().unionByName(threads.waiting))
     # Edges between messages become edges between the threads that they are in so far.
-    asked = members.select("newsgroup", F.col("msg_id").alias("ref_msg_id"), F.col("thread_id").alias("_to"))
-    found = edges.join(asked, ["newsgroup", "ref_msg_id"]).join(members.select(*NODE, "thread_id"), NODE)
+    asked = members.select("newsgroup", F.col("msg_id").alias("ref_msg_id"), F.col("thread_id").alias("_to")).hint("merge")
+    found = edges.join(asked, ["newsgroup", "ref_msg_id"]).join(members.select(*NODE, "thread_id").hint("merge"), NODE)
     links = materialize(
         found.filter(F.col("thread_id") != F.col("_to")).select("newsgroup", F.col("thread_id").alias("msg_id"), F.col("_to").alias("ref_msg_id")).distinct()
     )
     touched = links.select(*NODE).unionByName(links.select("newsgroup", F.col("ref_msg_id").alias("msg_id")))
     joined = components(touched, links).select("newsgroup", F.col("msg_id").alias("thread_id"), F.col("thread_id").alias("_joined"))
-    renamed = members.join(joined, ["newsgroup", "thread_id"], "left")
+    renamed = members.join(joined.hint("merge"), ["newsgroup", "thread_id"], "left")
     return Threads(
         materialize(renamed.select(*NODE, "batch", F.coalesce("_joined", "thread_id").alias("thread_id"))),
         materialize(edges.join(asked, ["newsgroup", "ref_msg_id"], "left_anti").select(*NODE, "ref_msg_id")),
@@ -70,7 +71,7 @@ def thread_history(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
         earlier, threads = threads, add_batch(threads, messages, number)
     sizes = threads.members.groupBy("newsgroup", "thread_id").agg(F.count(F.lit(1)).alias("thread_size"))
     before = earlier.members.select(*NODE, F.col("thread_id").alias("earlier_thread_id"))
-    joined = threads.members.join(sizes, ["newsgroup", "thread_id"]).join(before, NODE, "left")
+    joined = threads.members.join(sizes.hint("merge"), ["newsgroup", "thread_id"]).join(before.hint("merge"), NODE, "left")
     return joined.select(*NODE, "batch", "earlier_thread_id", "thread_id", "thread_size")
 
 

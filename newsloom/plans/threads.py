@@ -3,7 +3,9 @@ references that point outside the archive.
 
 Graph jobs iterate joins over edge and label tables keyed by ``(newsgroup, msg_id)``; each round
 is a distributed join and aggregation, and the loop only reads back one changed-row count. Lineage is
-cut every round with a reliable checkpoint in the shared checkpoint folder.
+cut every round with a reliable checkpoint in the shared checkpoint folder. Written ids take far less room than
+ids in memory, so joins of components have the hint ``merge``: else the driver would collect tables to broadcast
+in every round.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def edges_within(messages: DataFrame) -> DataFrame:
         *NODE, (F.col("_pos") + 1).alias("ref_pos"), "ref_msg_id"
     )
     nodes = messages.select("newsgroup", F.col("msg_id").alias("ref_msg_id"))
-    return edges.join(nodes, ["newsgroup", "ref_msg_id"], "left_semi")
+    return edges.join(nodes.hint("merge"), ["newsgroup", "ref_msg_id"], "left_semi")
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -46,13 +48,13 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     und = materialize(und)
     labels = und.select("newsgroup", "a").distinct().withColumn("label", F.col("a"))
     while True:
-        via = und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "_nl"), ["newsgroup", "b"])
+        via = und.join(labels.select("newsgroup", F.col("a").alias("b"), F.col("label").alias("_nl")).hint("merge"), ["newsgroup", "b"])
         best = via.groupBy("newsgroup", "a").agg(F.min("_nl").alias("_best"))
-        step = labels.join(best, ["newsgroup", "a"], "left").select(
+        step = labels.join(best.hint("merge"), ["newsgroup", "a"], "left").select(
             "newsgroup", "a", F.least("label", "_best").alias("label"), F.col("label").alias("_old")
         )
         jump = step.select("newsgroup", F.col("a").alias("label"), F.col("label").alias("_jump"))
-        step = step.join(jump, ["newsgroup", "label"], "left").select(
+        step = step.join(jump.hint("merge"), ["newsgroup", "label"], "left").select(
             "newsgroup", "a", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old"
         )
         step = materialize(step)
@@ -61,7 +63,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     linked = labels.select("newsgroup", F.col("a").alias("msg_id"), F.col("label").alias("_label"))
-    found = nodes.select(*NODE).distinct().join(linked, NODE, "left")
+    found = nodes.select(*NODE).distinct().join(linked.hint("merge"), NODE, "left")
     return found.select(*NODE, F.coalesce("_label", "msg_id").alias("thread_id"))
 
 
@@ -69,7 +71,7 @@ def threads(messages: DataFrame) -> DataFrame:
     """Every message of the set with its thread id and thread size."""
     labels = components(messages, edges_within(messages))
     sizes = labels.groupBy("newsgroup", "thread_id").agg(F.count(F.lit(1)).alias("thread_size"))
-    return labels.join(sizes, ["newsgroup", "thread_id"]).select("newsgroup", "msg_id", "thread_id", "thread_size")
+    return labels.join(sizes.hint("merge"), ["newsgroup", "thread_id"]).select("newsgroup", "msg_id", "thread_id", "thread_size")
 
 
 def thread_components(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from newsloom.plans import group_profiles, thread_updates
+from newsloom.plans import group_profiles, thread_updates, threads
 
 
 def plain_threads(edges, ids):
@@ -141,3 +141,13 @@ def test_mbox_files_are_numbered_in_the_batch_that_brings_them(spark, tmp_path):
     assert sorted(map(tuple, streamed.select(*whole.columns).collect())) == sorted(map(tuple, whole.collect()))
     contents = {(r.source_name.rsplit("/", 1)[-1], r.position): bytes(r.content) for r in message_contents(streamed).collect()}
     assert contents["a.mbox.gz", 40] == b"Subject: a.mbox.gz 39\n\nbody \xe9\n>From quoted" and len(contents) == 46
+
+
+def test_threads_are_never_broadcast(spark):
+    schema = "newsgroup string, msg_id string, source_name string, position long, references string, refs array<string>"
+    batches = [spark.createDataFrame([("g", f"m{k}", "s", k, None, [f"m{k + 1}"])], schema) for k in (1, 2)]
+    found = thread_updates.thread_history(spark, batches)
+    nodes, edges = (spark.createDataFrame([("g", "m1", "m2")], "newsgroup string, msg_id string, ref_msg_id string") for _ in range(2))
+    for rows in (found, threads.components(nodes, edges), threads.edges_within(batches[0])):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {(r.msg_id, r.thread_id, r.thread_size) for r in found.collect()} == {("m1", "m1", 2), ("m2", "m1", 2)}
