@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.lookup import broadcast_if_small
@@ -19,6 +19,8 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 MATCHES = 10
 # Searches are sent to all tasks up to this number of words.
 MOST_SENT_WORDS = 1_000_000
+# Words shared by a search and a message that one task adds up, on average.
+SHARED_WORDS_A_TASK = 1_000_000
 # Marks the ids of records without a usable one. It is the last character there is, so they sort last.
 NO_ID = "\U0010ffff"
 
@@ -30,16 +32,23 @@ def bucket_of(word: str) -> Column:
 def write_index(messages: DataFrame, folder: str) -> None:
     """Index the words of ``messages`` (``newsgroup, msg_id, text``; ids are unique in a newsgroup) under ``folder``.
 
-    ``postings`` has a row per word and message with the word's count ``f`` and the message's ``length`` in
-    words, sorted by word within its bucket. ``words`` has how many messages use each word, and ``size`` the
-    number of messages and their mean length.
+    ``messages`` gives each message a number. ``postings`` has a row per word and message number with the word's
+    count ``f`` and the message's ``length`` in words, sorted by word within its bucket. ``words`` has how many
+    messages use each word, and ``size`` the number of messages and their mean length.
     """
-    counted = materialize(messages.select(*NODE, words_of(F.coalesce("text", F.lit(""))).alias("words")))
+    sorted_words = F.array_sort(words_of(F.coalesce("text", F.lit("")))).alias("words")
+    counted = materialize(messages.select(F.monotonically_increasing_id().alias("message"), *NODE, sorted_words))
+    counted.select("message", *NODE).write.parquet(f"{folder}/messages")
     length = F.size("words").cast("long")
     counted.agg(F.count(F.lit(1)).alias("messages"), F.avg(length).alias("mean_length")).write.parquet(f"{folder}/size")
-    # A message's words are in one task, so its counts are complete before they are sent on.
-    postings = counted.select(*NODE, length.alias("length"), F.explode("words").alias("word")).groupBy("word", *NODE, "length").agg(F.count(F.lit(1)).alias("f"))
-    dealt = postings.select(bucket_of("word"), "word", *NODE, "f", "length").hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
+    # Equal words of a message stand together, so they are counted from where each begins, without a shuffle.
+    begins = F.transform("words", lambda word, at: F.when(F.coalesce(word != F.get("words", at - 1), F.lit(True)), at))
+    begun = counted.select("message", length.alias("length"), "words", F.array_compact(begins).alias("begins"))
+    uses = F.transform("begins", lambda at, k: F.struct(
+        F.get("words", at).alias("word"), (F.coalesce(F.get("begins", k + 1), F.size("words")) - at).cast("long").alias("f")
+    ))
+    postings = begun.select("message", "length", F.inline(uses))
+    dealt = postings.select(bucket_of("word"), "word", "message", "f", "length").hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
     dealt.write.partitionBy("bucket").parquet(f"{folder}/postings")
     written = messages.sparkSession.read.schema(dealt.schema).parquet(f"{folder}/postings")
     written.groupBy("word").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/words")
@@ -50,19 +59,31 @@ def find_messages(searches: DataFrame, folder: str, matches: int = MATCHES) -> D
 
     A message scores for each distinct word that it shares with the search: more for rare words, less and
     less for repeats, and less in long messages. Equal scores go by newsgroup and id.
+
+    The searched words of a message meet in one task, which scores it for all searches and passes on the best
+    of its messages only: most messages share some word with most searches.
     """
     spark = searches.sparkSession
     wanted = searches.select("search", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     known = wanted.join(spark.read.parquet(f"{folder}/words"), "word")
-    terms = broadcast_if_small(materialize(known.select("search", "word", "n", bucket_of("word"))), MOST_SENT_WORDS)
+    terms = materialize(known.select("search", "word", "n", bucket_of("word")))
+    blocks = 1 + (terms.agg(F.sum("n")).first()[0] or 0) // SHARED_WORDS_A_TASK
+    terms = broadcast_if_small(terms, MOST_SENT_WORDS)
     size = spark.read.parquet(f"{folder}/size").first()
     rarity = F.log(1 + (size.messages - F.col("n") + 0.5) / (F.col("n") + 0.5))
     norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(size.mean_length))
-    found = spark.read.schema("word string, newsgroup string, msg_id string, f long, length long, bucket int").parquet(f"{folder}/postings")
-    scored = found.join(terms, ["bucket", "word"]).groupBy("search", *NODE).agg(
+    found = spark.read.schema("word string, message long, f long, length long, bucket int").parquet(f"{folder}/postings")
+    searched = found.join(terms, ["bucket", "word"], "left_semi").select(
+        F.pmod(F.xxhash64("message"), F.lit(blocks)).alias("block"), "message", "word", "f", "length"
+    )
+    scored = searched.repartition(blocks, "block").join(terms.drop("bucket"), "word").groupBy("search", "block", "message").agg(
         F.round(F.sum(rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + norm)), 6).alias("score")
     )
-    ranked = top_k_per_group(scored, ["search"], [F.desc("score"), F.asc("newsgroup"), F.asc("msg_id")], matches, salt_col="msg_id")
+    # Equal scores all stay until their messages have names to go by.
+    in_block = F.rank().over(Window.partitionBy("search", "block").orderBy(F.desc("score")))
+    best = scored.withColumn("_place", in_block).filter(F.col("_place") <= matches)
+    named = best.join(spark.read.parquet(f"{folder}/messages").hint("merge"), "message")
+    ranked = top_k_per_group(named, ["search"], [F.desc("score"), F.asc("newsgroup"), F.asc("msg_id")], matches, salt_col="msg_id")
     return ranked.select("search", F.col("rank").cast("int").alias("rank"), *NODE, "score")
 
 

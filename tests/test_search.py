@@ -35,3 +35,16 @@ def test_best_messages_equal_plain_scores(spark, tmp_path):
                 scored.append((-round(score, 6), group, msg_id))
         expected += [(name, rank, group, msg_id, -score) for rank, (score, group, msg_id) in enumerate(sorted(scored)[:10], start=1)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_scores_are_not_shuffled_for_every_search_and_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "SHARED_WORDS_A_TASK", 50)
+    messages = [("a.g", f"m{k:03}", "the same words") for k in range(200)] + [("a.g", "n", "other words")]
+    search.write_index(spark.createDataFrame(messages, "newsgroup string, msg_id string, text string"), str(tmp_path))
+    searches = spark.createDataFrame([("s1", "the same"), ("s2", "words")], "search string, text string")
+    found = search.find_messages(searches, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(search#\d+, (newsgroup|block|message)", plan)
+    best = {(r.search, r["rank"]): r.msg_id for r in found.collect()}
+    assert [best["s1", k] for k in range(1, 11)] == [f"m{k:03}" for k in range(10)]
+    assert len(best) == 20 and best["s2", 1] == "n"
