@@ -26,7 +26,8 @@ def stream_mbox_files(spark: SparkSession, folder: str, glob: str = "*.mbox.gz",
         # Written before it is numbered, because chunks have their order only as they are read.
         chunks = f"{work}/chunks/batch_id={batch_id}"
         batch.withColumn("_seq", F.monotonically_increasing_id()).write.mode("overwrite").parquet(chunks)
-        numbered_records(spark.read.parquet(chunks)).write.mode("overwrite").parquet(f"{work}/records/batch_id={batch_id}")
+        landed = spark.read.parquet(chunks)
+        numbered_records(landed, landed.select("file_path").distinct().count()).write.mode("overwrite").parquet(f"{work}/records/batch_id={batch_id}")
 
     run_batches(mbox_chunks(reader, folder, glob), f"{work}/checkpoint", land)
     return spark.read.parquet(f"{work}/records").drop("batch_id")

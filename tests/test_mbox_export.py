@@ -8,6 +8,7 @@ import mailbox
 
 from newsloom.plans.export_jobs import read_back
 from newsloom.sinks.mbox import write_mbox_files
+from newsloom.sources.mbox import read_mbox_files
 from tests.helpers import zones
 
 
@@ -34,3 +35,16 @@ def test_messages_come_back_as_they_were(spark, tmp_path):
     plain.write_bytes(gzip.decompress((folder / "comp.lang.c++.19990101.mbox.gz").read_bytes()))
     message = next(iter(mailbox.mbox(plain)))
     assert message.get_payload(decode=True).decode() == rows[0][6] and message["Message-ID"] == "<1@x>"
+
+
+def test_messages_are_numbered_where_they_are_read(spark, tmp_path):
+    for name in ("a", "b"):  # made up for the test
+        (tmp_path / f"{name}.mbox.gz").write_bytes(gzip.compress(b"From x\n\none\nFrom x\n\ntwo\n"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = read_mbox_files(spark, str(tmp_path))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.file_path[-9:-8], r.position) for r in found.collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
